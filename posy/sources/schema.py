@@ -9,6 +9,8 @@ Money is DECIMAL(18,2); times are timestamps without a zone.
 
 from __future__ import annotations
 
+import re
+
 SHOP_SCHEMAS: dict[str, str] = {
     "bunch_flowers": (
         "id_bflower STRING, name_code STRING, price DECIMAL(18,2), description STRING, "
@@ -70,4 +72,5 @@ KEY_COL: dict[str, str] = {name: SHOP_SCHEMAS[name].split(" ", 1)[0] for name in
 
 def column_names(table: str) -> list[str]:
     """Column names of ``table`` in declared order."""
-    return [part.strip().split(" ", 1)[0] for part in SHOP_SCHEMAS[table].split(",")]
+    parts = re.split(r",(?![^()]*\))", SHOP_SCHEMAS[table])
+    return [part.strip().split(" ", 1)[0] for part in parts]

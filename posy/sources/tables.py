@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posy.sources.schema import SHOP_SCHEMAS
+from posy.sources.schema import SHOP_SCHEMAS, column_names
 
 
 class ShopTables:
@@ -43,7 +43,7 @@ class ShopTables:
         for name, data in rows.items():
             data = list(data)
             if data and isinstance(data[0], dict):
-                cols = [c.strip().split(" ", 1)[0] for c in SHOP_SCHEMAS[name].split(",")]
+                cols = column_names(name)
                 data = [tuple(r.get(c) for c in cols) for r in data]
             frames[name] = spark.createDataFrame(data, SHOP_SCHEMAS[name])
         return cls(spark, None, frames)
