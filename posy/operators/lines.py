@@ -29,6 +29,20 @@ def distinct_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.select(*cols).dropDuplicates([LINE_ID])
 
 
+def lines_by_bill(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Lines that name a bill, each once, hash-partitioned by bill id.
+
+    Aggregates and joins keyed by bill id reuse this partitioning, so the line
+    table goes through one exchange for both the de-duplication and the work
+    keyed by bill.
+    """
+    cols = list(dict.fromkeys([LINE_ID, BILL_OF_LINE, *columns]))
+    return (lines.where(F.col(BILL_OF_LINE).isNotNull())
+            .select(*cols)
+            .repartition(BILL_OF_LINE)
+            .dropDuplicates([BILL_OF_LINE, LINE_ID]))
+
+
 def lines_with_bills(lines: DataFrame, bills: DataFrame, line_columns: Sequence[str],
                      bill_columns: Sequence[str]) -> DataFrame:
     """Each line (once) whose bill exists in ``bills``, with ``bill_columns``.
@@ -37,10 +51,6 @@ def lines_with_bills(lines: DataFrame, bills: DataFrame, line_columns: Sequence[
     id_bill_flower (unique).  Output: the line id, ``line_columns``, bill_id_flower
     and ``bill_columns``.
     """
-    cols = list(dict.fromkeys([LINE_ID, BILL_OF_LINE, *line_columns]))
-    left = (lines.where(F.col(BILL_OF_LINE).isNotNull())
-            .select(*cols)
-            .repartition(BILL_OF_LINE)
-            .dropDuplicates([BILL_OF_LINE, LINE_ID]))
+    left = lines_by_bill(lines, line_columns)
     right = bills.select(F.col("id_bill_flower").alias("_bill_key"), *bill_columns)
     return left.join(right, left[BILL_OF_LINE] == right["_bill_key"], "inner").drop("_bill_key")
