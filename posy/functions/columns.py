@@ -44,10 +44,15 @@ def line_value(price: str = "price", amount: str = "amount") -> Column:
     return F.col(price) * F.col(amount)
 
 
+def strip(text: Column | str) -> Column:
+    """Text without surrounding white space (tabs and line breaks included)."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def email_key(email: Column | str) -> Column:
     """Email compared without surrounding white space or letter case."""
-    email = F.col(email) if isinstance(email, str) else email
-    return F.lower(F.trim(email))
+    return F.lower(strip(email))
 
 
 def number_text(value: Column | str, scale: int = 2) -> Column:
