@@ -78,7 +78,11 @@ def parsed_requests(shop_requests: DataFrame) -> DataFrame:
     (null when valid).  Copies share request_id and are identical, so one is
     kept; the body is parsed after that.
     """
-    once = shop_requests.dropDuplicates(["request_id"])
+    return parsed_requests_from_once(shop_requests.dropDuplicates(["request_id"]))
+
+
+def parsed_requests_from_once(once: DataFrame) -> DataFrame:
+    """:func:`parsed_requests` for a log already holding each request once (e.g. a stream)."""
     parsed = once.withColumn("v", F.try_parse_json("body")).withColumn(
         "_object", F.col("v").isNotNull() & F.ltrim(F.col("body")).startswith("{"))
     rule = F.lit(None).cast("boolean")
