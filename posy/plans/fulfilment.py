@@ -252,3 +252,11 @@ FROM draws JOIN rows_ ON rows_.material = draws.material AND rows_.id = draws.id
 
 DEPLETE_STOCK_SQL = _deplete_sql(False)
 DEPLETE_STOCK_WITH_ACCESSORIES_SQL = _deplete_sql(True)
+
+
+def apply_deplete_stock(spark: SparkSession, tables, accessories: bool = False) -> dict[str, DataFrame]:
+    """New material tables after every bill in send state 1 drew its lines once."""
+    t = ShopTables.of(spark, tables)
+    lines = _fulfilled_lines(t)
+    new = apply_draws(t, material_draws(t, lines, lines, accessories=accessories))
+    return new if accessories else {k: v for k, v in new.items() if k != "accessories"}
