@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from posy.operators.changes import last_per_key, update_by_key
 from posy.operators.lines import lines_with_bills
-from posy.operators.stock import tier_counts
 from posy.functions.columns import bouquets
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE, field, parsed_requests
 from posy.sources.tables import ShopTables
@@ -121,17 +120,22 @@ def apply_draws(t: ShopTables, draws: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def _before_after(t: ShopTables, draws: DataFrame) -> DataFrame:
+def material_rows(t: ShopTables) -> DataFrame:
+    """All material rows in one frame: material, id, amount, ratio (1 for accessories), live."""
     rows = None
-    for material, (key, amount, ratio, _deleted) in MATERIALS.items():
-        table = getattr(t, material).select(F.lit(material).alias("_m"), F.col(key).alias("_id"),
-                                            F.col(amount).alias("amount_before"),
-                                            (F.col(ratio) if ratio else F.lit(1)).alias("_ratio"))
-        rows = table if rows is None else rows.unionByName(table)
+    for material, (key, amount, ratio, deleted) in MATERIALS.items():
+        part = getattr(t, material).select(
+            F.lit(material).alias("material"), F.col(key).alias("id"), F.col(amount).alias("amount"),
+            (F.col(ratio) if ratio else F.lit(1)).alias("ratio"), F.col(deleted).isNull().alias("live"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
+def _before_after(t: ShopTables, draws: DataFrame) -> DataFrame:
+    rows = material_rows(t).withColumnRenamed("material", "_m").withColumnRenamed("id", "_id")
     joined = draws.join(rows, (draws["material"] == rows["_m"]) & (draws["id"] == rows["_id"]))
-    return joined.select("material", "id", "draws", "amount_before",
-                         (F.col("amount_before").cast("bigint") - F.col("draws") * F.col("_ratio"))
-                         .alias("amount_after"))
+    return joined.select("material", "id", "draws", F.col("amount").alias("amount_before"),
+                         (F.col("amount").cast("bigint") - F.col("draws") * F.col("ratio")).alias("amount_after"))
 
 
 def _fulfilled_lines(t: ShopTables) -> DataFrame:
@@ -179,14 +183,9 @@ def apply_fulfilment(spark: SparkSession, tables) -> FulfilmentResult:
     """Apply staff bill updates and deplete stock for every request setting send state 1."""
     t = ShopTables.of(spark, tables)
     draws = fulfilment_draws(t)
+    summary = _before_after(t, draws).select("material", "id", F.col("draws").alias("depletions"),
+                                             F.col("amount_after").cast("int").alias("amount"))
     materials = apply_draws(t, draws)
-    new_amounts = None
-    for material, (key, amount, _ratio, _deleted) in MATERIALS.items():
-        part = materials[material].select(F.lit(material).alias("_m"), F.col(key).alias("_id"),
-                                          F.col(amount).alias("amount"))
-        new_amounts = part if new_amounts is None else new_amounts.unionByName(part)
-    summary = (draws.join(new_amounts, (draws["material"] == new_amounts["_m"]) & (draws["id"] == new_amounts["_id"]))
-               .select("material", "id", F.col("draws").alias("depletions"), "amount"))
     return FulfilmentResult(summary=summary, bill_flower=apply_bill_payments(spark, t)[1], materials=materials)
 
 
@@ -198,16 +197,22 @@ def fulfil_bills(spark: SparkSession, tables) -> DataFrame:
 def stock_tiers_after_fulfilment(spark: SparkSession, tables) -> DataFrame:
     """Stock tiers of flowers, paper and banknote folds after the fulfilment requests."""
     t = ShopTables.of(spark, tables)
-    materials = apply_draws(t, fulfilment_draws(t))
-    parts = None
-    for material in ("flowers", "paper", "paper_money"):
-        key, amount, ratio, deleted = MATERIALS[material]
-        rows = materials[material].where(F.col(deleted).isNull() & (F.col(key) != 0))
-        tiers = tier_counts(rows, bouquets(amount, ratio), ("total", "available", "almost", "sold_out"))
-        tiers = tiers.select(F.lit(material).alias("material"), "*")
-        parts = tiers if parts is None else parts.unionByName(tiers)
-    return parts
-
+    draws = fulfilment_draws(t).withColumnRenamed("material", "_m").withColumnRenamed("id", "_id")
+    rows = material_rows(t).where(F.col("material") != "accessories")
+    after = (rows.join(draws, (rows["material"] == draws["_m"]) & (rows["id"] == draws["_id"]), "left")
+             .where(F.col("live") & (F.col("id") != 0))
+             .select("material", bouquets(F.col("amount") - F.coalesce(F.col("draws"), F.lit(0)) * F.col("ratio"),
+                                          "ratio").alias("_q")))
+    tiers = after.groupBy("material").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.sum(F.when(F.col("_q") > 3, 1).otherwise(0)).cast("bigint").alias("available"),
+        F.sum(F.when(F.col("_q").between(1, 3), 1).otherwise(0)).cast("bigint").alias("almost"),
+        F.sum(F.when(F.col("_q") == 0, 1).otherwise(0)).cast("bigint").alias("sold_out"))
+    # A material without live rows still gets its row: total 0, tiers null.
+    names = spark.createDataFrame([(m,) for m in ("flowers", "paper", "paper_money")], "material STRING")
+    return (names.join(tiers, "material", "left")
+            .select("material", F.coalesce(F.col("total"), F.lit(0)).alias("total"), "available", "almost",
+                    "sold_out"))
 
 UPDATE_BILL_PAYMENT_SQL = "WITH " + PARSED_REQUESTS_SQL_CTE + """,
 u AS (SELECT request_id, received_at, j->'flowerData'->>'id' AS id_bill_flower,
