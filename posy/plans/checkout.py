@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from posy.operators.changes import conform, stable_id
 from posy.plans.intake import cart_total, checkout_requests
+from posy.sources.requests import PARSED_REQUESTS_SQL_CTE
 from posy.sources.tables import ShopTables
 
 
@@ -143,3 +144,31 @@ def apply_checkout_custom(spark: SparkSession, tables) -> CheckoutResult:
 def checkout_custom(spark: SparkSession, tables) -> DataFrame:
     """Per pre-order checkout request: items, bundles created and the total."""
     return apply_checkout_custom(spark, tables).summary
+
+
+_CART_ITEMS_SQL = PARSED_REQUESTS_SQL_CTE + """,
+c AS (SELECT request_id, route, j->>'user_id' AS user_id, TRY_CAST(j->>'cart' AS JSON) AS cart FROM req WHERE is_valid),
+i AS (SELECT request_id, unnest(from_json(cart, '["json"]')) AS it FROM c),
+v AS (SELECT request_id,
+             TRY_CAST(trim(it->>'price') AS DECIMAL(20,6)) * TRY_CAST(trim(it->>'amount') AS DECIMAL(20,6)) AS x,
+             (json_type(it->'choose') = 'VARCHAR' AND it->>'choose' = '2') IS TRUE AS is_move,
+             it->>'id_product' AS id_product
+      FROM i),
+s AS (SELECT request_id, CASE WHEN COUNT(*) = COUNT(x) THEN SUM(x) END AS total,
+             COUNT(*) FILTER (WHERE NOT is_move) AS inserted,
+             COUNT(*) FILTER (WHERE is_move AND id_product IN (SELECT id_detail_flower FROM bill_detail_flower)) AS moved
+      FROM v GROUP BY request_id)
+"""
+
+CHECKOUT_PRODUCTS_SQL = "WITH " + _CART_ITEMS_SQL + """
+SELECT c.request_id, c.user_id, CAST(json_array_length(c.cart) AS BIGINT) AS items,
+       CAST(s.total AS DECIMAL(38,2)) AS total_payment, CAST(s.moved AS BIGINT) AS moved_lines,
+       CAST(s.inserted AS BIGINT) AS inserted_lines
+FROM c JOIN s ON s.request_id = c.request_id WHERE c.route = '/payment_insert_bill'
+"""
+
+CHECKOUT_CUSTOM_SQL = "WITH " + _CART_ITEMS_SQL + """
+SELECT c.request_id, c.user_id, CAST(json_array_length(c.cart) AS BIGINT) AS items,
+       CAST(json_array_length(c.cart) AS BIGINT) AS bundles, CAST(s.total AS DECIMAL(38,2)) AS total_payment
+FROM c JOIN s ON s.request_id = c.request_id WHERE c.route = '/payment_insert_preorderbill'
+"""

@@ -265,3 +265,43 @@ def apply_deplete_stock(spark: SparkSession, tables, accessories: bool = False)
     lines = _fulfilled_lines(t)
     new = apply_draws(t, material_draws(t, lines, lines, accessories=accessories))
     return new if accessories else {k: v for k, v in new.items() if k != "accessories"}
+
+
+_FULFILMENT_DRAWS_SQL = PARSED_REQUESTS_SQL_CTE + """,
+u AS (SELECT request_id, TRY_CAST(trim(j->>'choose') AS INTEGER) AS choose, j->'flowerData'->>'id' AS bill,
+             CASE WHEN (j->'flowerData'->'send_state') IS NULL OR json_type(j->'flowerData'->'send_state') = 'NULL'
+                  THEN 0 ELSE TRY_CAST(trim(j->'flowerData'->>'send_state') AS INTEGER) END AS send_state
+      FROM req WHERE route = '/update_billPayment' AND is_valid),
+d AS (SELECT DISTINCT id_detail_flower, bill_id_flower, id_bflower, id_create_bflower FROM bill_detail_flower),
+x AS (SELECT u.choose, d.id_bflower, d.id_create_bflower FROM u JOIN d ON d.bill_id_flower = u.bill WHERE u.send_state = 1),
+drawn AS (SELECT bf.id_flower AS f, bf.paper_id AS p, bf.paper_m_id AS m
+          FROM x JOIN bunch_flowers bf ON bf.id_bflower = x.id_bflower WHERE x.choose = 1
+          UNION ALL
+          SELECT df.flower_id, df.paper_id, df.pm_id
+          FROM x JOIN detail_flowers df ON df.id_df = x.id_create_bflower WHERE x.choose = 2),
+pairs AS (SELECT 'flowers' AS material, f AS id FROM drawn UNION ALL SELECT 'paper', p FROM drawn
+          UNION ALL SELECT 'paper_money', m FROM drawn),
+draws AS (SELECT material, id, COUNT(*) AS draws FROM pairs WHERE id > 0 GROUP BY material, id),
+rows_ AS (SELECT 'flowers' AS material, id_flower AS id, amount_flower AS amount, ratio_flower AS ratio,
+                 delete_up IS NULL AS live FROM flowers
+          UNION ALL SELECT 'paper', id_paper, amount_paper, ratio_paper, delete_up IS NULL FROM paper
+          UNION ALL SELECT 'paper_money', id_pm, amount_pm, ratio_pm, delete_at IS NULL FROM paper_money)
+"""
+
+FULFIL_BILLS_SQL = "WITH " + _FULFILMENT_DRAWS_SQL + """
+SELECT draws.material, draws.id, draws.draws AS depletions, CAST(rows_.amount - draws.draws * rows_.ratio AS INTEGER) AS amount
+FROM draws JOIN rows_ ON rows_.material = draws.material AND rows_.id = draws.id
+"""
+
+STOCK_TIERS_AFTER_FULFILMENT_SQL = "WITH " + _FULFILMENT_DRAWS_SQL + """,
+q AS (SELECT rows_.material,
+             floor((rows_.amount - COALESCE(draws.draws, 0) * rows_.ratio)::DOUBLE / NULLIF(rows_.ratio, 0)) AS q
+      FROM rows_ LEFT JOIN draws ON draws.material = rows_.material AND draws.id = rows_.id
+      WHERE rows_.live AND rows_.id <> 0),
+m AS (SELECT * FROM (VALUES ('flowers'), ('paper'), ('paper_money')) v(material))
+SELECT m.material, COUNT(q.material) AS total,
+       CAST(SUM(CASE WHEN q.q > 3 THEN 1 WHEN q.material IS NOT NULL THEN 0 END) AS BIGINT) AS available,
+       CAST(SUM(CASE WHEN q.q BETWEEN 1 AND 3 THEN 1 WHEN q.material IS NOT NULL THEN 0 END) AS BIGINT) AS almost,
+       CAST(SUM(CASE WHEN q.q = 0 THEN 1 WHEN q.material IS NOT NULL THEN 0 END) AS BIGINT) AS sold_out
+FROM m LEFT JOIN q ON q.material = m.material GROUP BY m.material
+"""

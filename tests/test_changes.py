@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from posy.plans import accounts, carts, deletes, fulfilment
+from posy.plans import accounts, carts, checkout, deletes, fulfilment
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -18,6 +18,10 @@ CASES = [
     (fulfilment.deplete_stock_with_accessories, fulfilment.DEPLETE_STOCK_WITH_ACCESSORIES_SQL),
     (deletes.admin_soft_deletes, deletes.ADMIN_SOFT_DELETES_SQL),
     (deletes.soft_delete_cascade, deletes.SOFT_DELETE_CASCADE_SQL),
+    (fulfilment.fulfil_bills, fulfilment.FULFIL_BILLS_SQL),
+    (fulfilment.stock_tiers_after_fulfilment, fulfilment.STOCK_TIERS_AFTER_FULFILMENT_SQL),
+    (checkout.checkout_products, checkout.CHECKOUT_PRODUCTS_SQL),
+    (checkout.checkout_custom, checkout.CHECKOUT_CUSTOM_SQL),
 ]
 
 
