@@ -23,6 +23,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "best_sellers": catalog.best_sellers,
     "best_seller_row_count": catalog.best_seller_row_count,
     "best_sellers_paid": catalog.best_sellers_paid,
+    "best_sellers_paid_approx": catalog.best_sellers_paid_approx,
     "product_images": catalog.product_images,
     "product_detail": catalog.product_detail,
     "product_record": catalog.product_record,

@@ -15,7 +15,7 @@ against).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.functions.columns import bouquets, visible_product
@@ -267,6 +267,49 @@ ORDER BY total_sold DESC, id LIMIT 20
 """
 
 
+# Paid bills to sample for the approximate best sellers.  With per-bill units
+# bounded by a few dozen, ten million sampled bills keep each product's estimate
+# within about 0.3% of all paid units at four standard deviations.
+APPROX_SAMPLED_BILLS = 10_000_000
+_HASH_BUCKETS = 1 << 20
+
+
+def best_sellers_paid_approx(spark: SparkSession, tables, sampled_bills: int = APPROX_SAMPLED_BILLS) -> DataFrame:
+    """Top 20 visible products by paid units, estimated from a hash sample of bills.
+
+    Bills are kept when a hash of their id falls below the sampling rate; lines
+    are filtered by the same hash of their bill id before any shuffle, so only
+    the sample is exchanged and joined.  Copies of a line share its bill, so
+    removing repeated deliveries stays exact within the sample.  Units are
+    scaled by the inverse rate.  The rate comes from a count of paid bills:
+    when there are fewer than ``sampled_bills`` the rate is 1 and the result is
+    exact.  name, price and url_image are always exact.
+    """
+    t = ShopTables.of(spark, tables)
+    paid = t.bill_flower.where(F.col("status") == 1)
+    n_paid = paid.select("id_bill_flower").count()
+    rate = 1.0 if n_paid <= sampled_bills else sampled_bills / n_paid
+    cut = int(rate * _HASH_BUCKETS)
+
+    def sampled(col: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(_HASH_BUCKETS)) < F.lit(cut)
+
+    lines = t.bill_detail_flower.where(F.col("id_bflower").isNotNull())
+    if rate < 1.0:
+        paid = paid.where(sampled("id_bill_flower"))
+        lines = lines.where(sampled("bill_id_flower"))
+    units = (lines_with_bills(lines, paid, ["id_bflower", "amount"], [])
+             .groupBy("id_bflower").agg(F.sum("amount").alias("units"))
+             .withColumnRenamed("id_bflower", "_unit_product"))
+    scale = F.lit(cut / _HASH_BUCKETS if rate < 1.0 else 1.0)
+    products = with_images(t.bunch_flowers.where(visible_product()), t.image_all)
+    estimate = F.round(F.coalesce(F.col("units"), F.lit(0)) / scale).cast("bigint")
+    return (products.join(units, products["id_bflower"] == units["_unit_product"], "left")
+            .select(F.col("id_bflower").alias("id"), F.col("name_code").alias("name"), "price",
+                    F.col("live_url").alias("url_image"), estimate.alias("total_sold"))
+            .orderBy(F.desc("total_sold"), "id").limit(20))
+
+
 def product_images(spark: SparkSession, tables) -> DataFrame:
     """Gallery rows of every visible product: each live image, or one empty row."""
     t = ShopTables.of(spark, tables)

@@ -35,3 +35,31 @@ CASES = [
 def test_matches_sql(spark, request, folder, query, sql):
     path = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, path), sql, path)
+
+
+
+
+def test_approx_best_sellers_is_exact_below_the_sample_size(spark, sf001):
+    approx = [tuple(r) for r in c.best_sellers_paid_approx(spark, sf001).collect()]
+    exact = [tuple(r) for r in c.best_sellers_paid(spark, sf001).collect()]
+    assert approx == exact
+
+
+def test_approx_best_sellers_meets_its_error_bound_when_sampling(spark, sf001):
+    import duckdb
+    from tests.oracle import duck_rows
+    # Exact paid units of every visible product and their total U.
+    _, rows = duck_rows(c.BEST_SELLERS_PAID_SQL.replace("LIMIT 20", ""), sf001)
+    exact = {r[0]: r[4] for r in rows}
+    total = sum(exact.values())
+    # Force sampling: about half of the paid bills.
+    n_paid = duckdb.sql(f"SELECT count(*) FROM '{sf001}/bill_flower.parquet' WHERE status = 1").fetchall()[0][0]
+    got = {r.id: r.total_sold for r in c.best_sellers_paid_approx(spark, sf001, sampled_bills=n_paid // 2).collect()}
+    assert len(got) == 20
+    # Sampling half of a small table: the error is checked against a looser bound
+    # than the one stated for ten-million-bill samples.
+    for pid, est in got.items():
+        assert abs(est - exact[pid]) <= 0.05 * total
+    twentieth = sorted(exact.values(), reverse=True)[19]
+    must = {p for p, u in exact.items() if u > twentieth + 0.05 * total}
+    assert must <= set(got)
