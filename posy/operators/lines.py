@@ -1,8 +1,8 @@
 """Order lines without repeated deliveries, alone or joined to their bills.
 
 The line table may hold a row twice (identical copies, same id_detail_flower).
-Every figure counts a line once, so lines are de-duplicated on their id after
-projecting only the columns a job needs (less data through the shuffle).
+Every figure counts a line once, so lines are de-duplicated after projecting
+only the columns a job needs (less data through the shuffle).
 
 When a job also needs each line's bill, the lines are hash-partitioned by bill
 id once: copies of a line share its bill, so the de-duplication on
@@ -24,9 +24,14 @@ BILL_OF_LINE = "bill_id_flower"
 
 
 def distinct_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Lines with ``columns`` (plus the line id), each line once."""
+    """Lines with ``columns`` (plus the line id), each line once.
+
+    Rows sharing a line id are identical copies, so a plain ``distinct`` over the
+    projected columns keeps one per line; grouping on all columns needs no
+    aggregation buffer and stays a hash aggregate.
+    """
     cols = list(dict.fromkeys([LINE_ID, *columns]))
-    return lines.select(*cols).dropDuplicates([LINE_ID])
+    return lines.select(*cols).distinct()
 
 
 def lines_by_bill(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,7 +45,7 @@ def lines_by_bill(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (lines.where(F.col(BILL_OF_LINE).isNotNull())
             .select(*cols)
             .repartition(BILL_OF_LINE)
-            .dropDuplicates([BILL_OF_LINE, LINE_ID]))
+            .distinct())
 
 
 def lines_with_bills(lines: DataFrame, bills: DataFrame, line_columns: Sequence[str],

@@ -167,8 +167,7 @@ CATALOG_COUNT_SQL = "SELECT COUNT(*) AS total FROM bunch_flowers WHERE delete_up
 
 def _units_all_lines(t: ShopTables) -> DataFrame:
     """Units and distinct line count per product over every line, once per line."""
-    return (distinct_lines(t.bill_detail_flower, ["id_bflower", "amount"])
-            .where(F.col("id_bflower").isNotNull())
+    return (distinct_lines(t.bill_detail_flower.where(F.col("id_bflower").isNotNull()), ["id_bflower", "amount"])
             .groupBy("id_bflower")
             .agg(F.sum("amount").alias("units"), F.count(F.lit(1)).alias("n_lines"))
             .withColumnRenamed("id_bflower", "_unit_product"))

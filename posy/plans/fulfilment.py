@@ -165,7 +165,7 @@ def fulfilment_draws(t: ShopTables) -> DataFrame:
     lines = (t.bill_detail_flower.where(F.col("bill_id_flower").isNotNull())
              .select("id_detail_flower", "bill_id_flower", "id_bflower", "id_create_bflower")
              .join(reqs.select("_bill").distinct(), F.col("bill_id_flower") == F.col("_bill"), "left_semi")
-             .dropDuplicates(["id_detail_flower"]))
+             .distinct())
     per_request = lines.join(reqs, lines["bill_id_flower"] == reqs["_bill"])
     product_lines = per_request.where(F.col("choose") == 1).select("id_bflower")
     custom_lines = per_request.where(F.col("choose") == 2).select("id_create_bflower")

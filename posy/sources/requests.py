@@ -75,10 +75,11 @@ def parsed_requests(shop_requests: DataFrame) -> DataFrame:
     """Each request once, with its body as VARIANT ``v``, ``is_valid`` and ``reason``.
 
     Columns: request_id, received_at, route, user_id, body, v, is_valid, reason
-    (null when valid).  Copies share request_id and are identical, so one is
-    kept; the body is parsed after that.
+    (null when valid).  Copies share request_id and are identical, so a plain
+    ``distinct`` keeps one (a hash aggregate with no buffer); the body is parsed
+    after that.
     """
-    return parsed_requests_from_once(shop_requests.dropDuplicates(["request_id"]))
+    return parsed_requests_from_once(shop_requests.distinct())
 
 
 def parsed_requests_from_once(once: DataFrame) -> DataFrame:
