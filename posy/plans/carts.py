@@ -60,15 +60,26 @@ class CartAddResult:
     bill_detail_flower: DataFrame
 
 
-def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart") -> CartAddResult:
+def open_cart_lines(t: ShopTables, open_bills: DataFrame) -> DataFrame:
+    """Lines (as stored, copies included) of the users' open bills."""
+    ids = open_bills.select(F.col("open_bill").alias("_ob"))
+    lines = t.bill_detail_flower
+    return lines.join(ids, lines["bill_id_flower"] == ids["_ob"], "left_semi")
+
+
+def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", open_bills: DataFrame | None = None,
+                      cart_lines: DataFrame | None = None) -> CartAddResult:
     """Apply per-key add-to-cart totals to the open carts.
 
     An existing line of the product in the user's open bill (deleted ones
     included) ends with the amount of its smallest-id match plus the added
     amount and keeps its price and text; otherwise a new line is inserted with
     the first request's price and text.  A user without an open bill gets one.
+    A caller applying many batches to one starting state (the stream) passes
+    the open bills and their lines, computed once.
     """
-    keys = totals.join(open_bill_per_user(t.bill_flower).withColumnRenamed("user_customers_id", "_u"),
+    open_bills = open_bills if open_bills is not None else open_bill_per_user(t.bill_flower)
+    keys = totals.join(open_bills.withColumnRenamed("user_customers_id", "_u"),
                        totals["cart_user"] == F.col("_u"), "left").drop("_u")
     keys = (keys.withColumn("created_bill", F.col("open_bill").isNull())
             .withColumn("bill_id", F.coalesce(F.col("open_bill"), stable_id(F.lit(batch), F.lit("bill"),
@@ -76,7 +87,7 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart") ->
     # Only lines of the batch's (bill, product) pairs can match: semi-join first,
     # then de-duplicate and pick the smallest-id line of each pair.
     wanted = keys.select(F.col("bill_id").alias("_wb"), F.col("id_bflower").alias("_wp"))
-    raw = t.bill_detail_flower
+    raw = cart_lines if cart_lines is not None else t.bill_detail_flower
     cand = raw.join(wanted, (raw["bill_id_flower"] == wanted["_wb"]) & (raw["id_bflower"] == wanted["_wp"]),
                     "left_semi")
     lines = distinct_lines(cand, ["bill_id_flower", "id_bflower", "amount", "price", "txt_send_flower"])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.operators.lines import distinct_lines
+from posy.session import ensure_checkpoint_dir
 from posy.sources.schema import EXPORTED_TABLES, KEY_COL, SHOP_SCHEMAS
 from posy.sources.tables import ShopTables
 
@@ -82,6 +83,7 @@ def load_shop_tables(spark: SparkSession, tables, out: str | None = None) -> Dat
     for name in EXPORTED_TABLES:
         classified = classify_rows(t.table(name), KEY_COL[name])
         if out is not None:
+            ensure_checkpoint_dir(spark)
             classified = classified.checkpoint()
             (classified.where(F.col("reason").isNull()).drop("copies", "reason")
              .write.mode("overwrite").parquet(f"{out}/{name}"))

@@ -13,6 +13,7 @@ running at scale and are set here in one place:
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,6 +58,16 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, setting a temporary one only for a local session without one."""
+    try:
+        return checkpoint_root(spark)
+    except ValueError:
+        if not (spark.sparkContext.master or "").startswith("local"):
+            raise
+        return checkpoint_root(spark, tempfile.mkdtemp(prefix="posy-ckpt-"))
+
+
 def run_folder(spark: SparkSession, job: str, fallback: str | None = None) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark, fallback)}/{job}/{uuid.uuid4().hex}"

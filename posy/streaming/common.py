@@ -12,13 +12,11 @@ latest batch.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posy.session import run_folder
+from posy.session import ensure_checkpoint_dir, run_folder
 from posy.sources.schema import SHOP_SCHEMAS
 
 
@@ -63,9 +61,4 @@ def fresh_run(spark: SparkSession, job: str) -> str:
     A local session without ``spark.checkpoint.dir`` gets a temporary folder;
     on a cluster the setting is required.
     """
-    try:
-        return run_folder(spark, job)
-    except ValueError:
-        if not (spark.sparkContext.master or "").startswith("local"):
-            raise
-        return run_folder(spark, job, tempfile.mkdtemp(prefix="posy-"))
+    return run_folder(spark, job, ensure_checkpoint_dir(spark))

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from posy.functions.columns import line_value, month_of
-from posy.plans.carts import CART_ADD_COLUMNS, apply_cart_totals, cart_key_totals
+from posy.plans.carts import (CART_ADD_COLUMNS, apply_cart_totals, cart_key_totals, open_bill_per_user,
+                              open_cart_lines)
 from posy.sources.requests import field, parsed_requests_from_once, quarantined_requests, typed_requests
 from posy.sources.tables import ShopTables
 from posy.streaming.common import all_rows, fresh_run, latest_per_key, table_stream, write_batch
@@ -104,9 +105,14 @@ def start_cart_stream(spark: SparkSession, source: str, start_tables, out: str,
                       field("$.amount", "decimal(38,6)").alias("amount"),
                       field("$.price", "decimal(18,2)").alias("price"), field("$.txt_send").alias("txt_send")))
     totals = cart_key_totals(parsed)
+    # The starting state does not change while the stream runs: find the open
+    # bills and their lines once and keep them for every micro-batch.
+    open_bills = open_bill_per_user(start.bill_flower).persist()
+    cart_lines = open_cart_lines(start, open_bills).persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = apply_cart_totals(start, batch, batch="cart-stream")
+        result = apply_cart_totals(start, batch, batch="cart-stream", open_bills=open_bills,
+                                   cart_lines=cart_lines)
         write_batch(result.summary.select(*CART_ADD_COLUMNS), batch_id, f"{out}/cart_lines")
 
     return _start(totals, handle, checkpoint, "update", available_now, trigger_interval)
