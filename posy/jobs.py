@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from posy.plans import (accounts, carts, catalog, checkout, deletes, fulfilment, intake, integrity, materials,
-                        orders)
+                        orders, replay)
 from posy.streaming import jobs as streams
 
 # Every query of (spark, tables) returning a DataFrame, by name.
@@ -84,6 +84,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "soft_delete_cascade": deletes.soft_delete_cascade,
     "load_shop_tables": integrity.load_shop_tables,
     "dangling_references": integrity.dangling_references,
+    "replay_requests": replay.replay_requests,
     "requests_stream_ingest": streams.requests_stream_ingest,
     "cart_stream": streams.cart_stream,
     "revenue_by_month_stream": streams.revenue_by_month_stream,
