@@ -80,6 +80,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "deplete_stock": fulfilment.deplete_stock,
     "deplete_stock_with_accessories": fulfilment.deplete_stock_with_accessories,
     "stock_tiers_after_fulfilment": fulfilment.stock_tiers_after_fulfilment,
+    "pending_material_demand": fulfilment.pending_material_demand,
     "admin_soft_deletes": deletes.admin_soft_deletes,
     "soft_delete_cascade": deletes.soft_delete_cascade,
     "load_shop_tables": integrity.load_shop_tables,

@@ -305,3 +305,45 @@ SELECT m.material, COUNT(q.material) AS total,
        CAST(SUM(CASE WHEN q.q = 0 THEN 1 WHEN q.material IS NOT NULL THEN 0 END) AS BIGINT) AS sold_out
 FROM m LEFT JOIN q ON q.material = m.material GROUP BY m.material
 """
+
+
+def pending_material_demand(spark: SparkSession, tables) -> DataFrame:
+    """Stock that paid, not yet sent orders will draw, against the stock there is.
+
+    Bills: status 1, live, send state 0.  Each distinct line draws as on
+    fulfilment (recipe or bundle; flowers, paper and banknote folds by their
+    ratio, accessories one unit).  One row per drawn material row: material,
+    id, draws, units_needed, amount (in stock), shortfall (units missing, 0
+    when the stock covers it).
+    """
+    t = ShopTables.of(spark, tables)
+    bills = (t.bill_flower.where((F.col("status") == 1) & F.col("delete_up").isNull() & (F.col("status_send") == 0))
+             .select("id_bill_flower"))
+    lines = lines_with_bills(t.bill_detail_flower, bills, ["id_bflower", "id_create_bflower"], [])
+    draws = material_draws(t, lines, lines, accessories=True)
+    rows = material_rows(t).withColumnRenamed("material", "_m").withColumnRenamed("id", "_id")
+    needed = F.col("draws") * F.col("ratio")
+    return (draws.join(rows, (draws["material"] == rows["_m"]) & (draws["id"] == rows["_id"]))
+            .select("material", "id", "draws", needed.alias("units_needed"), "amount",
+                    F.greatest(needed - F.coalesce(F.col("amount"), F.lit(0)), F.lit(0)).alias("shortfall")))
+
+
+PENDING_MATERIAL_DEMAND_SQL = """
+WITH d AS (SELECT DISTINCT l.id_detail_flower, l.id_bflower, l.id_create_bflower
+           FROM bill_detail_flower l JOIN bill_flower b ON b.id_bill_flower = l.bill_id_flower
+           WHERE b.status = 1 AND b.delete_up IS NULL AND b.status_send = 0),
+drawn AS (SELECT bf.id_flower AS f, bf.paper_id AS p, bf.paper_m_id AS m, bf.acc_id AS a
+          FROM d JOIN bunch_flowers bf ON bf.id_bflower = d.id_bflower
+          UNION ALL
+          SELECT df.flower_id, df.paper_id, df.pm_id, df.acc_id FROM d JOIN detail_flowers df ON df.id_df = d.id_create_bflower),
+pairs AS (SELECT 'flowers' AS material, f AS id FROM drawn UNION ALL SELECT 'paper', p FROM drawn
+          UNION ALL SELECT 'paper_money', m FROM drawn UNION ALL SELECT 'accessories', a FROM drawn),
+draws AS (SELECT material, id, COUNT(*) AS draws FROM pairs WHERE id > 0 GROUP BY material, id),
+rows_ AS (SELECT 'flowers' AS material, id_flower AS id, amount_flower AS amount, ratio_flower AS ratio FROM flowers
+          UNION ALL SELECT 'paper', id_paper, amount_paper, ratio_paper FROM paper
+          UNION ALL SELECT 'paper_money', id_pm, amount_pm, ratio_pm FROM paper_money
+          UNION ALL SELECT 'accessories', id_acc, amount_acc, 1 FROM accessories)
+SELECT draws.material, draws.id, draws.draws, draws.draws * rows_.ratio AS units_needed, rows_.amount,
+       greatest(draws.draws * rows_.ratio - COALESCE(rows_.amount, 0), 0) AS shortfall
+FROM draws JOIN rows_ ON rows_.material = draws.material AND rows_.id = draws.id
+"""

@@ -22,6 +22,7 @@ CASES = [
     (fulfilment.stock_tiers_after_fulfilment, fulfilment.STOCK_TIERS_AFTER_FULFILMENT_SQL),
     (checkout.checkout_products, checkout.CHECKOUT_PRODUCTS_SQL),
     (checkout.checkout_custom, checkout.CHECKOUT_CUSTOM_SQL),
+    (fulfilment.pending_material_demand, fulfilment.PENDING_MATERIAL_DEMAND_SQL),
 ]
 
 
