@@ -76,3 +76,12 @@ def conform(df: DataFrame, like: DataFrame) -> DataFrame:
     present = set(df.columns)
     return df.select(*[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
                        for f in like.schema.fields])
+
+
+def insert_rows(target: DataFrame, rows: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:
+    """``target`` with ``rows`` appended; a column ``rows`` lacks takes its default or null."""
+    filled = rows
+    for col, value in (defaults or {}).items():
+        if col not in rows.columns:
+            filled = filled.withColumn(col, F.lit(value))
+    return target.unionByName(conform(filled, target))

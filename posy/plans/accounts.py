@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.functions.columns import email_key
-from posy.operators.changes import conform, first_per_key, stable_id
+from posy.operators.changes import first_per_key, insert_rows, stable_id
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE, field, parsed_requests
 from posy.sources.tables import ShopTables
 
@@ -48,10 +48,10 @@ def apply_registrations(spark: SparkSession, tables) -> RegistrationResult:
                 .unionByName(held.select("request_id", "email_key",
                                          F.lit("email held by a live account").alias("reason"))))
     new_accounts = accepted.select(stable_id(F.lit("account"), "email_key").alias("id_uc"), "email", "fname",
-                                   "lname", "tel", F.lit(0).alias("role"))
+                                   "lname", "tel")
     return RegistrationResult(
         accepted=accepted, rejected=rejected,
-        user_customers=t.user_customers.unionByName(conform(new_accounts, t.user_customers)))
+        user_customers=insert_rows(t.user_customers, new_accounts, defaults={"role": 0}))
 
 
 def register_customers(spark: SparkSession, tables) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.functions.columns import whole_number
-from posy.operators.changes import conform, last_per_key, stable_id, update_by_key
+from posy.operators.changes import insert_rows, last_per_key, stable_id, update_by_key
 from posy.operators.lines import distinct_lines
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE, field, parsed_requests
 from posy.sources.tables import ShopTables
@@ -111,7 +111,7 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", ope
                          F.concat(F.lit("ORD"), F.unix_millis(F.col("create_up").cast("timestamp"))
                                   .cast("string")).alias("txt_id_order"),
                          F.col("user_id").alias("user_customers_id"), F.lit(0).alias("status"), "create_up"))
-    bill_flower = t.bill_flower.unionByName(conform(new_bills, t.bill_flower))
+    bill_flower = insert_rows(t.bill_flower, new_bills)
 
     updates = rows.where("matched").select(F.col("bill_id").alias("_b"), F.col("id_bflower").alias("_p"),
                                             F.col("amount").alias("_new_amount"))
@@ -126,7 +126,7 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", ope
     return CartAddResult(
         summary=rows.select(*CART_ADD_COLUMNS),
         bill_flower=bill_flower,
-        bill_detail_flower=kept.unionByName(conform(inserted, old)))
+        bill_detail_flower=insert_rows(kept, inserted))
 
 
 def apply_cart_adds(spark: SparkSession, tables, batch: str = "cart") -> CartAddResult:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posy.operators.changes import conform, stable_id
+from posy.operators.changes import insert_rows, stable_id
 from posy.plans.intake import cart_total, checkout_requests
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE
 from posy.sources.tables import ShopTables
@@ -104,9 +104,9 @@ def apply_checkout_products(spark: SparkSession, tables) -> CheckoutResult:
                          else F.col(c) for c in old.columns]))
     return CheckoutResult(
         summary=summary,
-        send_flowers=t.send_flowers.unionByName(conform(_address_rows(reqs), t.send_flowers)),
-        bill_flower=t.bill_flower.unionByName(conform(_bill_rows(reqs), t.bill_flower)),
-        bill_detail_flower=rewired.unionByName(conform(new_lines, old)))
+        send_flowers=insert_rows(t.send_flowers, _address_rows(reqs)),
+        bill_flower=insert_rows(t.bill_flower, _bill_rows(reqs)),
+        bill_detail_flower=insert_rows(rewired, new_lines))
 
 
 def checkout_products(spark: SparkSession, tables) -> DataFrame:
@@ -135,10 +135,10 @@ def apply_checkout_custom(spark: SparkSession, tables) -> CheckoutResult:
                           cart_total().alias("total_payment"))
     return CheckoutResult(
         summary=summary,
-        send_flowers=t.send_flowers.unionByName(conform(_address_rows(reqs), t.send_flowers)),
-        bill_flower=t.bill_flower.unionByName(conform(_bill_rows(reqs), t.bill_flower)),
-        bill_detail_flower=t.bill_detail_flower.unionByName(conform(lines, t.bill_detail_flower)),
-        detail_flowers=t.detail_flowers.unionByName(conform(bundles, t.detail_flowers)))
+        send_flowers=insert_rows(t.send_flowers, _address_rows(reqs)),
+        bill_flower=insert_rows(t.bill_flower, _bill_rows(reqs)),
+        bill_detail_flower=insert_rows(t.bill_detail_flower, lines),
+        detail_flowers=insert_rows(t.detail_flowers, bundles))
 
 
 def checkout_custom(spark: SparkSession, tables) -> DataFrame:

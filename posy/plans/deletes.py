@@ -78,7 +78,7 @@ def apply_soft_delete_cascade(spark: SparkSession, tables, bill_ids: DataFrame |
     """
     t = ShopTables.of(spark, tables)
     keys = (bill_ids if bill_ids is not None else cancelled_live_bills(t)).select("id_bill_flower").distinct()
-    ts = F.lit(stamp).cast("timestamp_ntz")
+    ts = F.lit(stamp.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     bills = t.bill_flower.join(keys, "id_bill_flower", "left_semi")
     lines = (distinct_lines(t.bill_detail_flower.where(F.col("bill_id_flower").isNotNull()),
                             ["bill_id_flower", "delete_up"])

@@ -23,7 +23,7 @@ def test_cart_adds_land_in_each_users_open_bill(spark, sf001):
 
 def test_cascade_stamps_exactly_the_summary_rows(spark, sf001):
     r = deletes.apply_soft_delete_cascade(spark, sf001)
-    stamp = F.lit(deletes.CASCADE_STAMP).cast("timestamp_ntz")
+    stamp = F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
     stamped_bills = r.tables["bill_flower"].where(F.col("delete_up") == stamp).count()
     stamped_lines = r.tables["bill_detail_flower"].where(F.col("delete_up") == stamp).select("id_detail_flower")
     counts = {row.table_name: row["count"] for row in r.summary.groupBy("table_name").count().collect()}
