@@ -35,3 +35,14 @@ CASES = [
 def test_matches_sql(spark, request, folder, query, sql):
     path = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, path), sql, path)
+
+
+def test_dashboard_summary_agrees_with_its_result_sets(spark, sf001):
+    sets = o.admin_dashboard_sets(spark, sf001)
+    summary = {r.result_set: (r.rows, r.value) for r in o.admin_dashboard(spark, sf001).collect()}
+    assert set(summary) == set(sets)
+    for name, df in sets.items():
+        assert summary[name][0] == df.count()
+    units = sum(r.total_amount for r in sets["units_per_product"].collect())
+    assert summary["units_per_product"][1] == units
+    assert summary["active_months"][1] is None
