@@ -42,7 +42,7 @@ def schema_problems(spark: SparkSession, path: str, table: str) -> list[str]:
 
 
 def classify_rows(df: DataFrame, key: str) -> DataFrame:
-    """Distinct rows of ``df`` with their copy count and verdict.
+    """Distinct rows of ``df`` with their copy count and the reason a row is set aside.
 
     Adds ``copies`` (rows equal to this one) and ``reason``: null for a good
     row, else why it is set aside.
