@@ -3,7 +3,9 @@
 ``load_shop_tables`` is the entry point of a pipeline run: it reads each
 exported table with its declared schema (a missing or mistyped column stops
 the run), keeps exact repeated rows once, sets aside bad rows with a reason,
-and writes the rest unchanged as typed tables.  A row is bad when its key is
+and writes the rest unchanged as typed tables (``<out>/<table>``), the bad
+rows to ``<out>/_quarantine/<table>`` and the classification of every distinct
+row to ``<out>/_load/<table>``.  A row is bad when its key is
 null or when another row shares its key but differs in some column (the key
 then names no single row, so all of them are set aside).
 
@@ -19,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.operators.lines import distinct_lines
-from posy.session import ensure_checkpoint_dir
 from posy.sources.schema import EXPORTED_TABLES, KEY_COL, SHOP_SCHEMAS
-from posy.sources.tables import ShopTables
+from posy.sources.tables import ShopTables, written
 
 
 def schema_problems(spark: SparkSession, path: str, table: str) -> list[str]:
@@ -83,8 +84,9 @@ def load_shop_tables(spark: SparkSession, tables, out: str | None = None) -> Dat
     for name in EXPORTED_TABLES:
         classified = classify_rows(t.table(name), KEY_COL[name])
         if out is not None:
-            ensure_checkpoint_dir(spark)
-            classified = classified.checkpoint()
+            # Every distinct row with its copy count and reason, written once;
+            # the typed table, the quarantine and the counts read it back.
+            classified = written(spark, classified, f"{out}/_load/{name}")
             (classified.where(F.col("reason").isNull()).drop("copies", "reason")
              .write.mode("overwrite").parquet(f"{out}/{name}"))
             (classified.where(F.col("reason").isNotNull())

@@ -8,9 +8,9 @@ it is checked out, a bill is paid before staff update it), which is the order
 the requests of one customer arrive in.  Within a route the batch job already
 applies requests in received order.
 
-After each step the changed tables are checkpointed into the cluster's
-checkpoint folder, so the plan of a later step does not carry the lineage of
-all earlier ones.
+After each step the changed tables are written to a run folder under the
+cluster's checkpoint folder and read back, so the plan of a later step does not
+carry the lineage of all earlier ones and every version is computed once.
 """
 
 from __future__ import annotations
@@ -19,31 +19,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.plans import accounts, carts, checkout, deletes, fulfilment
-from posy.session import ensure_checkpoint_dir
+from posy.session import ensure_checkpoint_dir, run_folder
 from posy.sources.schema import DELETED_COL, EXPORTED_TABLES
-from posy.sources.tables import ShopTables
+from posy.sources.tables import ShopTables, written
 
 
-def _fix(t: ShopTables, tables: dict[str, DataFrame]) -> ShopTables:
-    return t.with_tables(**{name: df.checkpoint() for name, df in tables.items() if df is not None})
+class _Versions:
+    """Writes each step's changed tables under one run folder and reads them back."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = run_folder(spark, "replay_requests", ensure_checkpoint_dir(spark))
+        self.step = 0
+
+    def fix(self, t: ShopTables, tables: dict[str, DataFrame | None]) -> ShopTables:
+        self.step += 1
+        new = {name: written(self.spark, df, f"{self.root}/{self.step:02d}/{name}")
+               for name, df in tables.items() if df is not None}
+        return t.with_tables(**new)
 
 
 def replay_snapshot(spark: SparkSession, tables) -> ShopTables:
     """The next snapshot: every route of the request log applied to ``tables``."""
-    ensure_checkpoint_dir(spark)
+    v = _Versions(spark)
     t = ShopTables.of(spark, tables)
-    t = _fix(t, {"user_customers": accounts.apply_registrations(spark, t).user_customers})
+    t = v.fix(t, {"user_customers": accounts.apply_registrations(spark, t).user_customers})
     r = carts.apply_cart_adds(spark, t, batch="replay")
-    t = _fix(t, {"bill_flower": r.bill_flower, "bill_detail_flower": r.bill_detail_flower})
-    t = _fix(t, {"bill_detail_flower": carts.apply_cart_line_updates(spark, t)[1]})
-    t = _fix(t, {"bill_detail_flower": carts.apply_cart_line_deletes(spark, t)[1]})
+    t = v.fix(t, {"bill_flower": r.bill_flower, "bill_detail_flower": r.bill_detail_flower})
+    t = v.fix(t, {"bill_detail_flower": carts.apply_cart_line_updates(spark, t)[1]})
+    t = v.fix(t, {"bill_detail_flower": carts.apply_cart_line_deletes(spark, t)[1]})
     for apply in (checkout.apply_checkout_products, checkout.apply_checkout_custom):
         c = apply(spark, t)
-        t = _fix(t, {"send_flowers": c.send_flowers, "bill_flower": c.bill_flower,
-                     "bill_detail_flower": c.bill_detail_flower, "detail_flowers": c.detail_flowers})
+        t = v.fix(t, {"send_flowers": c.send_flowers, "bill_flower": c.bill_flower,
+                      "bill_detail_flower": c.bill_detail_flower, "detail_flowers": c.detail_flowers})
     f = fulfilment.apply_fulfilment(spark, t)
-    t = _fix(t, {"bill_flower": f.bill_flower, **f.materials})
-    t = _fix(t, deletes.apply_admin_soft_deletes(spark, t).tables)
+    t = v.fix(t, {"bill_flower": f.bill_flower, **f.materials})
+    t = v.fix(t, deletes.apply_admin_soft_deletes(spark, t).tables)
     return t
 
 

@@ -71,3 +71,13 @@ class ShopTables:
         if name in SHOP_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+def written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet at ``path`` and return the table read back.
+
+    Used to cut a long lineage: later plans start from the written files, and
+    the rows are computed once (an eager checkpoint would compute them twice).
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
