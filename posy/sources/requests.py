@@ -76,23 +76,32 @@ def parsed_requests(shop_requests: DataFrame) -> DataFrame:
 
     Columns: request_id, received_at, route, user_id, body, v, is_valid, reason
     (null when valid).  Copies share request_id and are identical, so a plain
-    ``distinct`` keeps one (a hash aggregate with no buffer); the body is parsed
-    after that.
+    ``distinct`` keeps one (a hash aggregate with no buffer, on the partitioning
+    by request_id); the body is parsed after that.
     """
-    return parsed_requests_from_once(shop_requests.distinct())
+    # Parsing is CPU-heavy per row while the log is small in bytes, so the
+    # exchange gets an explicit partition count: adaptive execution would
+    # otherwise coalesce it by bytes into a few tasks.
+    parts = int(shop_requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parsed_requests_from_once(shop_requests.repartition(parts, "request_id").distinct())
 
 
 def parsed_requests_from_once(once: DataFrame) -> DataFrame:
     """:func:`parsed_requests` for a log already holding each request once (e.g. a stream)."""
-    parsed = once.withColumn("v", F.try_parse_json("body")).withColumn(
+    # The body is parsed once per request: ``v`` comes out of a one-element
+    # generator, so a later filter on validity cannot substitute the parse into
+    # its condition and parse the body again for every field it reads.
+    parsed = once.select("*", F.explode(F.array(F.try_parse_json("body"))).alias("v")).withColumn(
         "_object", F.col("v").isNotNull() & F.ltrim(F.col("body")).startswith("{"))
     rule = F.lit(None).cast("boolean")
     for route, ok in reversed(_route_rules()):
         rule = F.when(F.col("route") == route, F.coalesce(ok, F.lit(False))).otherwise(rule)
+    # The rule is evaluated once into its own column; the reason reads it twice.
+    parsed = parsed.withColumn("_rule", F.when(F.col("_object"), rule))
     reason = (F.when(F.col("v").isNull(), F.lit("body is not valid JSON"))
               .when(~F.col("_object"), F.lit("body is not a JSON object"))
-              .when(rule.isNull(), F.lit("unknown route"))
-              .when(~rule, F.lit("required field missing or invalid")))
+              .when(F.col("_rule").isNull(), F.lit("unknown route"))
+              .when(~F.col("_rule"), F.lit("required field missing or invalid")))
     return (parsed.withColumn("reason", reason)
             .withColumn("is_valid", F.col("reason").isNull())
             .select("request_id", "received_at", "route", "user_id", "body", "v", "is_valid", "reason"))
