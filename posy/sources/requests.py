@@ -76,14 +76,11 @@ def parsed_requests(shop_requests: DataFrame) -> DataFrame:
 
     Columns: request_id, received_at, route, user_id, body, v, is_valid, reason
     (null when valid).  Copies share request_id and are identical, so a plain
-    ``distinct`` keeps one (a hash aggregate with no buffer, on the partitioning
-    by request_id); the body is parsed after that.
+    ``distinct`` keeps one: a hash aggregate with no buffer whose map-side part
+    collapses copies before the shuffle, however many there are.  The body is
+    parsed after that.
     """
-    # Parsing is CPU-heavy per row while the log is small in bytes, so the
-    # exchange gets an explicit partition count: adaptive execution would
-    # otherwise coalesce it by bytes into a few tasks.
-    parts = int(shop_requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return parsed_requests_from_once(shop_requests.repartition(parts, "request_id").distinct())
+    return parsed_requests_from_once(shop_requests.distinct())
 
 
 def parsed_requests_from_once(once: DataFrame) -> DataFrame:
