@@ -58,7 +58,12 @@ def has_hot_bill(lines: DataFrame) -> bool:
     return stats["top"] >= max(HOT_SHARE * stats["total"], HOT_MIN_HITS)
 
 
-def lines_by_bill(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def hot_bill(tables) -> bool:
+    """The skew check for a set of shop tables, run once on the whole line table."""
+    return tables.stat("hot_bill", lambda: has_hot_bill(tables.bill_detail_flower))
+
+
+def lines_by_bill(lines: DataFrame, columns: Sequence[str], hot: bool | None = None) -> DataFrame:
     """Lines that name a bill, each once, ready for work keyed by bill id.
 
     Without a hot bill, the lines are hash-partitioned by bill id and
@@ -67,22 +72,23 @@ def lines_by_bill(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     outsized share, the lines are first de-duplicated with map-side
     aggregation, and the work keyed by bill gets its own exchange, where
     partial aggregation and adaptive skew-join splitting spread the hot bill.
+    ``hot`` is the check's answer when the caller has it (see ``hot_bill``).
     """
     cols = list(dict.fromkeys([LINE_ID, BILL_OF_LINE, *columns]))
     base = lines.where(F.col(BILL_OF_LINE).isNotNull()).select(*cols)
-    if has_hot_bill(lines):
+    if has_hot_bill(lines) if hot is None else hot:
         return base.distinct()
     return base.repartition(BILL_OF_LINE).distinct()
 
 
 def lines_with_bills(lines: DataFrame, bills: DataFrame, line_columns: Sequence[str],
-                     bill_columns: Sequence[str]) -> DataFrame:
+                     bill_columns: Sequence[str], hot: bool | None = None) -> DataFrame:
     """Each line (once) whose bill exists in ``bills``, with ``bill_columns``.
 
     ``bills`` is expected already filtered to the bills of interest and keyed by
     id_bill_flower (unique).  Output: the line id, ``line_columns``, bill_id_flower
     and ``bill_columns``.
     """
-    left = lines_by_bill(lines, line_columns)
+    left = lines_by_bill(lines, line_columns, hot)
     right = bills.select(F.col("id_bill_flower").alias("_bill_key"), *bill_columns)
     return left.join(right, left[BILL_OF_LINE] == right["_bill_key"], "inner").drop("_bill_key")

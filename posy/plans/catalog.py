@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from posy.functions.columns import bouquets, visible_product
 from posy.operators.images import keeps_after_image_filter, with_images
-from posy.operators.lines import distinct_lines, lines_with_bills
+from posy.operators.lines import distinct_lines, hot_bill, lines_with_bills
 from posy.sources.tables import ShopTables
 
 LISTING_COLUMNS = ["id", "name", "price", "url_image"]
@@ -236,7 +236,7 @@ def paid_units(t: ShopTables) -> DataFrame:
     """Units per product over lines of bills with status 1, each line once."""
     paid = t.bill_flower.where(F.col("status") == 1)
     lines = lines_with_bills(t.bill_detail_flower.where(F.col("id_bflower").isNotNull()),
-                             paid, ["id_bflower", "amount"], [])
+                             paid, ["id_bflower", "amount"], [], hot=hot_bill(t))
     return (lines.groupBy("id_bflower").agg(F.sum("amount").alias("units"))
             .withColumnRenamed("id_bflower", "_unit_product"))
 
@@ -297,7 +297,7 @@ def best_sellers_paid_approx(spark: SparkSession, tables, sampled_bills: int = A
     if rate < 1.0:
         paid = paid.where(sampled("id_bill_flower"))
         lines = lines.where(sampled("bill_id_flower"))
-    units = (lines_with_bills(lines, paid, ["id_bflower", "amount"], [])
+    units = (lines_with_bills(lines, paid, ["id_bflower", "amount"], [], hot=hot_bill(t))
              .groupBy("id_bflower").agg(F.sum("amount").alias("units"))
              .withColumnRenamed("id_bflower", "_unit_product"))
     scale = F.lit(cut / _HASH_BUCKETS if rate < 1.0 else 1.0)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.operators.changes import last_per_key, update_by_key
-from posy.operators.lines import lines_with_bills
+from posy.operators.lines import hot_bill, lines_with_bills
 from posy.functions.columns import bouquets
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE, field, parsed_requests
 from posy.sources.tables import ShopTables
@@ -141,7 +141,7 @@ def _before_after(t: ShopTables, draws: DataFrame) -> DataFrame:
 def _fulfilled_lines(t: ShopTables) -> DataFrame:
     """Each distinct line (deleted ones included) of a live bill in send state 1."""
     bills = t.bill_flower.where((F.col("status_send") == 1) & F.col("delete_up").isNull()).select("id_bill_flower")
-    return lines_with_bills(t.bill_detail_flower, bills, ["id_bflower", "id_create_bflower"], [])
+    return lines_with_bills(t.bill_detail_flower, bills, ["id_bflower", "id_create_bflower"], [], hot=hot_bill(t))
 
 
 def deplete_stock(spark: SparkSession, tables) -> DataFrame:
@@ -319,7 +319,7 @@ def pending_material_demand(spark: SparkSession, tables) -> DataFrame:
     t = ShopTables.of(spark, tables)
     bills = (t.bill_flower.where((F.col("status") == 1) & F.col("delete_up").isNull() & (F.col("status_send") == 0))
              .select("id_bill_flower"))
-    lines = lines_with_bills(t.bill_detail_flower, bills, ["id_bflower", "id_create_bflower"], [])
+    lines = lines_with_bills(t.bill_detail_flower, bills, ["id_bflower", "id_create_bflower"], [], hot=hot_bill(t))
     draws = material_draws(t, lines, lines, accessories=True)
     rows = material_rows(t).withColumnRenamed("material", "_m").withColumnRenamed("id", "_id")
     needed = F.col("draws") * F.col("ratio")

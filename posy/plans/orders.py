@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from posy.functions.columns import line_value, month_of
 from posy.operators.images import keeps_after_image_filter, with_images
-from posy.operators.lines import distinct_lines, lines_by_bill, lines_with_bills
+from posy.operators.lines import distinct_lines, hot_bill, lines_by_bill, lines_with_bills
 from posy.plans.catalog import storefront_rows, with_material_names
 from posy.sources.tables import ShopTables
 
@@ -32,7 +32,7 @@ def _paid_live_bills(t: ShopTables) -> DataFrame:
 def bill_totals(spark: SparkSession, tables) -> DataFrame:
     """Paid live bills with the value of all their lines and the customer's name."""
     t = ShopTables.of(spark, tables)
-    per_bill = (lines_by_bill(t.bill_detail_flower, ["price", "amount"])
+    per_bill = (lines_by_bill(t.bill_detail_flower, ["price", "amount"], hot=hot_bill(t))
                 .groupBy("bill_id_flower").agg(F.sum(line_value()).alias("total")))
     bills = _paid_live_bills(t).select("id_bill_flower", "send_flowers_id", "user_customers_id")
     users = t.user_customers.select(F.col("id_uc").alias("_uid"), "fname", "lname")
@@ -66,7 +66,7 @@ def _sent_lines(t: ShopTables, kind_col: str | None) -> DataFrame:
     if kind_col:
         lines = lines.where(F.col(kind_col).isNotNull())
     return (lines_with_bills(lines, _sent_bills(t), ["id_bflower", "id_create_bflower", "price", "amount"],
-                             ["month"])
+                             ["month"], hot=hot_bill(t))
             .withColumn("value", line_value()))
 
 
@@ -230,7 +230,7 @@ def preorder_kpis(spark: SparkSession, tables) -> DataFrame:
                                  & (F.col("status_send") != 4))
              .select("id_bill_flower", "status_send"))
     lines = lines_with_bills(t.bill_detail_flower.where(F.col("id_create_bflower").isNotNull()), bills,
-                             ["id_create_bflower", "price", "amount"], ["status_send"])
+                             ["id_create_bflower", "price", "amount"], ["status_send"], hot=hot_bill(t))
     bundles = t.detail_flowers.select(F.col("id_df").alias("_df"), F.col("delete_up").alias("_df_deleted"))
     rows = (lines.join(bundles, lines["id_create_bflower"] == bundles["_df"], "left")
             .where(F.col("_df_deleted").isNull()))
@@ -258,7 +258,7 @@ WHERE d.id_create_bflower IS NOT NULL AND b.delete_up IS NULL AND df.delete_up I
 def _paid_product_lines(t: ShopTables, bill_filter) -> DataFrame:
     bills = _paid_live_bills(t).where(bill_filter).select("id_bill_flower", "status_send")
     return lines_with_bills(t.bill_detail_flower.where(F.col("id_bflower").isNotNull()), bills,
-                            ["price", "amount"], ["status_send"])
+                            ["price", "amount"], ["status_send"], hot=hot_bill(t))
 
 
 def order_kpis(spark: SparkSession, tables) -> DataFrame:
@@ -303,7 +303,7 @@ def order_list(spark: SparkSession, tables) -> DataFrame:
                  "send_flowers_id"]
     bills = _paid_live_bills(t).select("id_bill_flower", *bill_cols)
     lines = lines_with_bills(t.bill_detail_flower.where(F.col("id_bflower").isNotNull()), bills,
-                             ["price", "amount"], bill_cols)
+                             ["price", "amount"], bill_cols, hot=hot_bill(t))
     per_bill = (lines.groupBy("bill_id_flower", *bill_cols)
                 .agg(F.sum(line_value()).alias("total"), F.sum("amount").cast("bigint").alias("amount")))
     return (_with_address(per_bill, t, "send_flowers_id", ADDRESS_COLUMNS)
@@ -348,7 +348,7 @@ def preorder_list(spark: SparkSession, tables) -> DataFrame:
     lines = lines_with_bills(
         t.bill_detail_flower.where(F.col("delete_up").isNull() & F.col("id_create_bflower").isNotNull()),
         _paid_live_bills(t).select("id_bill_flower", *bill_cols),
-        ["id_create_bflower", "price", "amount", "txt_send_flower"], bill_cols)
+        ["id_create_bflower", "price", "amount", "txt_send_flower"], bill_cols, hot=hot_bill(t))
     bundles = (t.detail_flowers.where(F.col("delete_up").isNull())
                .select("id_df", "flower_id", "paper_id", "pm_id", "acc_id",
                        F.col("create_up").alias("create_update")))
@@ -507,7 +507,7 @@ def open_carts(spark: SparkSession, tables) -> DataFrame:
              .select("id_bill_flower", "user_customers_id"))
     lines = lines_with_bills(
         t.bill_detail_flower.where(F.col("delete_up").isNull() & F.col("id_bflower").isNotNull()), bills,
-        ["id_bflower", "txt_send_flower", "amount"], ["user_customers_id"])
+        ["id_bflower", "txt_send_flower", "amount"], ["user_customers_id"], hot=hot_bill(t))
     products = storefront_rows(t).select(F.col("id").alias("_p"), "name", "price", "url_image")
     return (lines.join(products, lines["id_bflower"] == products["_p"], "inner")
             .select(F.col("user_customers_id").alias("user_id"), F.col("id_detail_flower").alias("id"), "name",
@@ -537,7 +537,7 @@ def order_tracking(spark: SparkSession, tables) -> DataFrame:
         t.bill_detail_flower.where(F.col("delete_up").isNull() & F.col("id_create_bflower").isNull()
                                    & F.col("id_bflower").isNotNull()), bills,
         ["id_bflower", "price", "txt_send_flower", "amount"],
-        ["user_customers_id", "status_send", "send_flowers_id", "create_up"])
+        ["user_customers_id", "status_send", "send_flowers_id", "create_up"], hot=hot_bill(t))
     products = (with_images(t.bunch_flowers.where(F.col("delete_up").isNull())
                             .select(F.col("id_bflower").alias("_p"), "name_code"), t.image_all, key="_p")
                 .where(F.col("n_live_url") > 0)
@@ -575,7 +575,7 @@ def preorder_tracking(spark: SparkSession, tables) -> DataFrame:
     lines = lines_with_bills(
         t.bill_detail_flower.where(F.col("delete_up").isNull() & F.col("id_create_bflower").isNotNull()), bills,
         ["id_bflower", "id_create_bflower", "price", "txt_send_flower", "amount"],
-        ["user_customers_id", "status_send", "send_flowers_id", "create_up"])
+        ["user_customers_id", "status_send", "send_flowers_id", "create_up"], hot=hot_bill(t))
     deleted_products = (t.bunch_flowers.where(F.col("delete_up").isNotNull())
                         .select(F.col("id_bflower").alias("_gone")))
     lines = lines.join(deleted_products, lines["id_bflower"] == deleted_products["_gone"], "left_anti")

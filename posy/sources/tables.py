@@ -24,6 +24,7 @@ class ShopTables:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._stats: dict[str, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "ShopTables | str") -> "ShopTables":
@@ -61,6 +62,16 @@ class ShopTables:
                 self._frames[name] = self.spark.read.schema(SHOP_SCHEMAS[name]).parquet(self.path(name))
         return self._frames[name]
 
+    def stat(self, name: str, compute):
+        """A planning statistic of these tables, computed on first use and kept.
+
+        Statistics only steer the choice between equivalent plans; a new table
+        version (``with_tables``) starts without them.
+        """
+        if name not in self._stats:
+            self._stats[name] = compute()
+        return self._stats[name]
+
     def with_tables(self, **frames: DataFrame) -> "ShopTables":
         """A copy where the named tables are replaced, e.g. by new versions."""
         out = ShopTables(self.spark, self.root, self._frames)
