@@ -15,6 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from posy.jobs import CHANGE_JOBS, QUERIES
 from posy.session import build_session
 
@@ -42,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         print("change jobs:", ", ".join(sorted(CHANGE_JOBS)))
         return 0
     conf = dict(kv.split("=", 1) for kv in args.conf)
+    owns_session = SparkSession.getActiveSession() is None
     spark = build_session(f"posy-{args.name}", master=args.master, conf=conf)
     if args.command == "run":
         df = QUERIES[args.name](spark, args.tables)
@@ -53,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
         outputs = CHANGE_JOBS[args.name](spark, args.tables)
         for table, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{args.out}/{table}")
-    spark.stop()
+    if owns_session:
+        spark.stop()
     return 0
 
 
