@@ -184,15 +184,40 @@ ORDER BY total_amount, bf.id_bflower
 """
 
 
+def revenue_by_month_and_kind(t: ShopTables) -> DataFrame:
+    """Per month of sent bills: value, line count and presence of product and of custom lines.
+
+    One aggregate over the live lines of sent bills from which all four revenue
+    figures of the dashboard follow, so the dashboard reads the lines once.
+    """
+    is_product, is_custom = F.col("id_bflower").isNotNull(), F.col("id_create_bflower").isNotNull()
+    return _sent_lines(t, None).groupBy("month").agg(
+        F.sum(F.when(is_product, F.col("value"))).alias("products_value"),
+        F.count(F.when(is_product, F.col("value"))).alias("products_lines"),
+        F.max(is_product).alias("has_products"),
+        F.sum(F.when(is_custom, F.col("value"))).alias("custom_value"),
+        F.count(F.when(is_custom, F.col("value"))).alias("custom_lines"),
+        F.max(is_custom).alias("has_custom"))
+
+
 def admin_dashboard_sets(spark: SparkSession, tables) -> dict[str, DataFrame]:
     """The seven result sets of the admin dashboard over one set of table versions."""
     t = ShopTables.of(spark, tables)
+    monthly = revenue_by_month_and_kind(t)
+
+    def per_month(kind: str) -> DataFrame:
+        return monthly.where(F.col(f"has_{kind}")).select("month", F.col(f"{kind}_value").alias("total_payment"))
+
+    def overall(kind: str) -> DataFrame:
+        return monthly.agg(F.coalesce(F.sum(f"{kind}_lines"), F.lit(0)).alias("count_payment"),
+                           F.sum(f"{kind}_value").alias("total_payment"))
+
     return {
         "bill_totals": bill_totals(spark, t),
-        "revenue_by_month_custom": revenue_by_month_custom(spark, t),
-        "revenue_by_month_products": revenue_by_month_products(spark, t),
-        "revenue_total_custom": revenue_total_custom(spark, t),
-        "revenue_total_products": revenue_total_products(spark, t),
+        "revenue_by_month_custom": per_month("custom"),
+        "revenue_by_month_products": per_month("products"),
+        "revenue_total_custom": overall("custom"),
+        "revenue_total_products": overall("products"),
         "active_months": active_months(spark, t),
         "units_per_product": units_per_product(spark, t),
     }

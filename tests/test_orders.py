@@ -46,3 +46,15 @@ def test_dashboard_summary_agrees_with_its_result_sets(spark, sf001):
     units = sum(r.total_amount for r in sets["units_per_product"].collect())
     assert summary["units_per_product"][1] == units
     assert summary["active_months"][1] is None
+
+
+@pytest.mark.parametrize("name", ["revenue_by_month_custom", "revenue_by_month_products", "revenue_total_custom",
+                                  "revenue_total_products"])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_dashboard_revenue_sets_equal_the_standalone_queries(spark, request, folder, name):
+    from tests.oracle import normalized
+    path = request.getfixturevalue(folder)
+    got = o.admin_dashboard_sets(spark, path)[name]
+    want = getattr(o, name)(spark, path)
+    assert got.columns == want.columns
+    assert normalized(map(tuple, got.collect())) == normalized(map(tuple, want.collect()))
