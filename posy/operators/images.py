@@ -2,8 +2,9 @@
 
 The shop pages pair each product with its images and then filter the pairs,
 which multiplies product rows by image rows.  Here the image table is reduced
-to one row per product first (a partial-then-final hash aggregate), and the
-page's row counts and "first image" are derived from the counts.  The summary
+to one row per product first (a partial-then-final aggregate, so a product
+with many images is collapsed before the shuffle), and the page's row counts
+and "first image" are derived from the counts.  The summary
 is keyed by product id, so joining it to products is a one-to-one join.
 """
 
