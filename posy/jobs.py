@@ -66,6 +66,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "open_carts": orders.open_carts,
     "order_tracking": orders.order_tracking,
     "preorder_tracking": orders.preorder_tracking,
+    "customer_value": orders.customer_value,
     "parse_requests": intake.parse_requests,
     "order_totals_from_cart": intake.order_totals_from_cart,
     "cart_add_batch": carts.cart_add_batch,

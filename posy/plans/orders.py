@@ -634,3 +634,46 @@ LEFT JOIN send_flowers s ON s.id_send_flowers = b.send_flowers_id
 WHERE d.delete_up IS NULL AND d.id_create_bflower IS NOT NULL AND b.status = 1 AND b.delete_up IS NULL
   AND bf.delete_up IS NULL
 """
+
+
+def customer_value(spark: SparkSession, tables) -> DataFrame:
+    """Per live customer account: paid orders, units and value of their live lines, first and last order.
+
+    Orders are the account's paid live bills; units and value come from those
+    bills' live lines (each once).  Accounts without orders get zeros and null
+    times.  Both sides are reduced per account with partial aggregation before
+    the join, so a large corporate account does not gather in one task.
+    """
+    t = ShopTables.of(spark, tables)
+    paid = _paid_live_bills(t).select("id_bill_flower", "user_customers_id", "create_up")
+    per_user_bills = (paid.groupBy("user_customers_id")
+                      .agg(F.count(F.lit(1)).alias("orders"), F.min("create_up").alias("first_order"),
+                           F.max("create_up").alias("last_order"))
+                      .withColumnRenamed("user_customers_id", "_ub"))
+    lines = lines_with_bills(t.bill_detail_flower.where(F.col("delete_up").isNull()), paid,
+                             ["price", "amount"], ["user_customers_id"], hot=hot_bill(t))
+    per_user_lines = (lines.groupBy("user_customers_id")
+                      .agg(F.sum("amount").alias("units"), F.sum(line_value()).alias("value"))
+                      .withColumnRenamed("user_customers_id", "_ul"))
+    accounts = (t.user_customers.where(F.col("delete_up").isNull() & (F.col("role") == 0))
+                .select("id_uc", "email"))
+    return (accounts.join(per_user_bills, accounts["id_uc"] == per_user_bills["_ub"], "left")
+            .join(per_user_lines, accounts["id_uc"] == per_user_lines["_ul"], "left")
+            .select("id_uc", "email", F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
+                    F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
+                    F.coalesce(F.col("value"), F.lit(0)).cast("decimal(38,2)").alias("value"),
+                    "first_order", "last_order"))
+
+
+CUSTOMER_VALUE_SQL = """
+WITH b AS (SELECT * FROM bill_flower WHERE status = 1 AND delete_up IS NULL),
+d AS (SELECT DISTINCT * FROM bill_detail_flower WHERE delete_up IS NULL),
+pb AS (SELECT user_customers_id AS u, COUNT(*) AS orders, MIN(create_up) AS first_order, MAX(create_up) AS last_order
+       FROM b GROUP BY 1),
+pv AS (SELECT b.user_customers_id AS u, SUM(d.amount) AS units, SUM(d.price * d.amount) AS value
+       FROM d JOIN b ON b.id_bill_flower = d.bill_id_flower GROUP BY 1)
+SELECT c.id_uc, c.email, COALESCE(pb.orders, 0) AS orders, CAST(COALESCE(pv.units, 0) AS BIGINT) AS units,
+       CAST(COALESCE(pv.value, 0) AS DECIMAL(38,2)) AS value, pb.first_order, pb.last_order
+FROM user_customers c LEFT JOIN pb ON pb.u = c.id_uc LEFT JOIN pv ON pv.u = c.id_uc
+WHERE c.delete_up IS NULL AND c.role = 0
+"""

@@ -27,6 +27,7 @@ CASES = [
     (o.open_carts, o.OPEN_CARTS_SQL),
     (o.order_tracking, o.ORDER_TRACKING_SQL),
     (o.preorder_tracking, o.PREORDER_TRACKING_SQL),
+    (o.customer_value, o.CUSTOMER_VALUE_SQL),
 ]
 
 
