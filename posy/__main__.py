@@ -7,7 +7,8 @@
 ``run`` computes a query (its result is written as parquet under ``--out`` or
 shown).  ``apply`` runs a change job and writes the new versions of the tables
 it changes under ``--out``, one folder per table, plus the job's summary; the
-input folder is never modified.
+input folder is never modified.  The part of a change job that several
+outputs share is persisted while they are written, so it is computed once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 from posy.jobs import CHANGE_JOBS, QUERIES
@@ -53,9 +55,17 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
     else:
-        outputs = CHANGE_JOBS[args.name](spark, args.tables)
+        kept: list = []
+
+        def keep(df):
+            kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+            return kept[-1]
+
+        outputs = CHANGE_JOBS[args.name](spark, args.tables, keep=keep)
         for table, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{args.out}/{table}")
+        for df in kept:
+            df.unpersist()
     if owns_session:
         spark.stop()
     return 0

@@ -92,24 +92,24 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "revenue_by_month_stream": streams.revenue_by_month_stream,
 }
 
-def _cart_adds(spark, tables):
-    r = carts.apply_cart_adds(spark, tables)
+def _cart_adds(spark, tables, keep=None):
+    r = carts.apply_cart_adds(spark, tables, keep=keep)
     return {"summary": r.summary, "bill_flower": r.bill_flower, "bill_detail_flower": r.bill_detail_flower}
 
 
-def _line_updates(spark, tables):
+def _line_updates(spark, tables, keep=None):
     changed, lines = carts.apply_cart_line_updates(spark, tables)
     return {"summary": changed, "bill_detail_flower": lines}
 
 
-def _line_deletes(spark, tables):
+def _line_deletes(spark, tables, keep=None):
     removed, lines = carts.apply_cart_line_deletes(spark, tables)
     return {"summary": removed, "bill_detail_flower": lines}
 
 
 def _checkout(apply):
-    def run(spark, tables):
-        r = apply(spark, tables)
+    def run(spark, tables, keep=None):
+        r = apply(spark, tables, keep=keep)
         out = {"summary": r.summary, "send_flowers": r.send_flowers, "bill_flower": r.bill_flower,
                "bill_detail_flower": r.bill_detail_flower}
         if r.detail_flowers is not None:
@@ -118,40 +118,41 @@ def _checkout(apply):
     return run
 
 
-def _registrations(spark, tables):
-    r = accounts.apply_registrations(spark, tables)
+def _registrations(spark, tables, keep=None):
+    r = accounts.apply_registrations(spark, tables, keep=keep)
     return {"summary": r.accepted, "_rejected": r.rejected, "user_customers": r.user_customers}
 
 
-def _bill_payments(spark, tables):
+def _bill_payments(spark, tables, keep=None):
     changed, bills = fulfilment.apply_bill_payments(spark, tables)
     return {"summary": changed, "bill_flower": bills}
 
 
-def _fulfilment(spark, tables):
-    r = fulfilment.apply_fulfilment(spark, tables)
+def _fulfilment(spark, tables, keep=None):
+    r = fulfilment.apply_fulfilment(spark, tables, keep=keep)
     return {"summary": r.summary, "bill_flower": r.bill_flower, **r.materials}
 
 
 def _deplete(accessories):
-    def run(spark, tables):
+    def run(spark, tables, keep=None):
         return {"summary": (fulfilment.deplete_stock_with_accessories if accessories
                             else fulfilment.deplete_stock)(spark, tables),
                 **fulfilment.apply_deplete_stock(spark, tables, accessories)}
     return run
 
 
-def _admin_deletes(spark, tables):
+def _admin_deletes(spark, tables, keep=None):
     r = deletes.apply_admin_soft_deletes(spark, tables)
     return {"summary": r.summary, **r.tables}
 
 
-def _cascade(spark, tables):
+def _cascade(spark, tables, keep=None):
     r = deletes.apply_soft_delete_cascade(spark, tables)
     return {"summary": r.summary, **r.tables}
 
 
-# Change jobs: name -> function of (spark, tables) giving the tables to write.
+# Change jobs: name -> function of (spark, tables, keep=None) giving the tables to write.  ``keep`` is
+# applied to the part that several outputs share (the command line persists it while writing).
 CHANGE_JOBS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "cart_add_batch": _cart_adds,
     "cart_line_updates": _line_updates,

@@ -29,13 +29,15 @@ class RegistrationResult:
     user_customers: DataFrame
 
 
-def apply_registrations(spark: SparkSession, tables) -> RegistrationResult:
+def apply_registrations(spark: SparkSession, tables, keep=None) -> RegistrationResult:
     """Accept sign-ups whose email no live account holds; the earliest request per email wins."""
     t = ShopTables.of(spark, tables)
     parsed = parsed_requests(t.shop_requests.where(F.col("route") == "/register")).where(F.col("is_valid"))
     reqs = parsed.select("request_id", "received_at", _given(field("$.email")).alias("email"),
                          _given(field("$.fname")).alias("fname"), _given(field("$.lname")).alias("lname"),
                          _given(field("$.tel")).alias("tel")).withColumn("email_key", email_key("email"))
+    if keep is not None:
+        reqs = keep(reqs)
     winners = first_per_key(reqs, ["email_key"], ["received_at", "request_id"])
     taken = (t.user_customers.where(F.col("delete_up").isNull())
              .select(email_key("email").alias("_key")).distinct())

@@ -68,7 +68,7 @@ def open_cart_lines(t: ShopTables, open_bills: DataFrame) -> DataFrame:
 
 
 def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", open_bills: DataFrame | None = None,
-                      cart_lines: DataFrame | None = None) -> CartAddResult:
+                      cart_lines: DataFrame | None = None, keep=None) -> CartAddResult:
     """Apply per-key add-to-cart totals to the open carts.
 
     An existing line of the product in the user's open bill (deleted ones
@@ -76,7 +76,8 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", ope
     amount and keeps its price and text; otherwise a new line is inserted with
     the first request's price and text.  A user without an open bill gets one.
     A caller applying many batches to one starting state (the stream) passes
-    the open bills and their lines, computed once.
+    the open bills and their lines, computed once.  ``keep`` (e.g. persist)
+    is applied to the per-key result that all three outputs are built from.
     """
     open_bills = open_bills if open_bills is not None else open_bill_per_user(t.bill_flower)
     keys = totals.join(open_bills.withColumnRenamed("user_customers_id", "_u"),
@@ -104,6 +105,8 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", ope
         F.when(matched, F.col("_m.price")).otherwise(F.col("first_price")).cast("decimal(18,2)").alias("price"),
         F.when(matched, F.col("_m.txt_send_flower")).otherwise(F.col("first_txt")).alias("txt_send_flower"),
         "first_received_at")
+    if keep is not None:
+        rows = keep(rows)
 
     new_bills = (rows.where("created_bill").groupBy("user_id", "bill_id")
                  .agg(F.min("first_received_at").alias("create_up"))
@@ -129,10 +132,10 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", ope
         bill_detail_flower=insert_rows(kept, inserted))
 
 
-def apply_cart_adds(spark: SparkSession, tables, batch: str = "cart") -> CartAddResult:
+def apply_cart_adds(spark: SparkSession, tables, batch: str = "cart", keep=None) -> CartAddResult:
     """Apply every valid add-to-cart request of the log to the open carts."""
     t = ShopTables.of(spark, tables)
-    return apply_cart_totals(t, cart_key_totals(add_cart_requests(t.shop_requests)), batch)
+    return apply_cart_totals(t, cart_key_totals(add_cart_requests(t.shop_requests)), batch, keep=keep)
 
 
 def cart_add_batch(spark: SparkSession, tables) -> DataFrame:

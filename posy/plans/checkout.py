@@ -67,10 +67,12 @@ class CheckoutResult:
     detail_flowers: DataFrame | None = None
 
 
-def apply_checkout_products(spark: SparkSession, tables) -> CheckoutResult:
+def apply_checkout_products(spark: SparkSession, tables, keep=None) -> CheckoutResult:
     """Apply every valid catalog checkout request of the log."""
     t = ShopTables.of(spark, tables)
     reqs = checkout_requests(t, "/payment_insert_bill")
+    if keep is not None:
+        reqs = keep(reqs)
     items = reqs.select("request_id", F.posexplode("items").alias("pos", "item"))
     moves = (items.where(_is_move())
              .select("request_id", _item("$.id_product").alias("line_id")))
@@ -114,10 +116,12 @@ def checkout_products(spark: SparkSession, tables) -> DataFrame:
     return apply_checkout_products(spark, tables).summary
 
 
-def apply_checkout_custom(spark: SparkSession, tables) -> CheckoutResult:
+def apply_checkout_custom(spark: SparkSession, tables, keep=None) -> CheckoutResult:
     """Apply every valid pre-order checkout: address, bill, one bundle and one line per item."""
     t = ShopTables.of(spark, tables)
     reqs = checkout_requests(t, "/payment_insert_preorderbill")
+    if keep is not None:
+        reqs = keep(reqs)
     items = reqs.select("request_id", "received_at", F.posexplode("items").alias("pos", "item"))
     bundle_id = stable_id(F.lit("bundle"), "request_id", "pos")
     bundles = items.select(bundle_id.alias("id_df"), _item("$.id_product", "bigint").alias("flower_id"),

@@ -179,10 +179,12 @@ class FulfilmentResult:
     materials: dict[str, DataFrame]
 
 
-def apply_fulfilment(spark: SparkSession, tables) -> FulfilmentResult:
+def apply_fulfilment(spark: SparkSession, tables, keep=None) -> FulfilmentResult:
     """Apply staff bill updates and deplete stock for every request setting send state 1."""
     t = ShopTables.of(spark, tables)
     draws = fulfilment_draws(t)
+    if keep is not None:
+        draws = keep(draws)
     summary = _before_after(t, draws).select("material", "id", F.col("draws").alias("depletions"),
                                              F.col("amount_after").cast("int").alias("amount"))
     materials = apply_draws(t, draws)

@@ -42,3 +42,10 @@ def test_stream_writes_route_tables_like_the_batch(spark, sf001, scratch):
     got = spark.read.parquet(f"{out}/requests/add_cart").count()
     assert got == carts.add_cart_requests(ShopTables(spark, sf001).shop_requests).count()
     assert os.path.isdir(f"{out}/requests/_quarantine")
+
+
+def test_command_line_apply_of_each_change_job(spark, sf0001, scratch):
+    from posy.jobs import CHANGE_JOBS
+    for name in sorted(CHANGE_JOBS):
+        assert main(["apply", name, "--tables", sf0001, "--out", f"{scratch}/{name}"]) == 0
+        assert os.path.isdir(f"{scratch}/{name}/summary")
