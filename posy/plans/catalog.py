@@ -310,14 +310,23 @@ def best_sellers_paid_approx(spark: SparkSession, tables, sampled_bills: int = A
 
 
 def product_images(spark: SparkSession, tables) -> DataFrame:
-    """Gallery rows of every visible product: each live image, or one empty row."""
+    """Gallery rows of every visible product: each live image, or one empty row.
+
+    Live images are joined to the visible products with the images on the
+    driving side, where adaptive execution can split a product with a huge
+    number of images; products without any image row are added by an anti join.
+    """
     t = ShopTables.of(spark, tables)
     products = t.bunch_flowers.where(visible_product()).select("id_bflower")
-    images = t.image_all.select(F.col("id_bflower").alias("_img_product"), "id_image",
-                                F.col("url_image").alias("url"), "delete_at")
-    return (products.join(images, products["id_bflower"] == images["_img_product"], "left")
-            .where(F.col("delete_at").isNull())
-            .select("id_bflower", "id_image", "url"))
+    images = (t.image_all.where(F.col("delete_at").isNull())
+              .select(F.col("id_bflower").alias("_img_product"), "id_image", F.col("url_image").alias("url")))
+    pictured = (images.join(products, images["_img_product"] == products["id_bflower"], "inner")
+                .select("id_bflower", "id_image", "url"))
+    bare = (products.join(t.image_all.select(F.col("id_bflower").alias("_any")),
+                          products["id_bflower"] == F.col("_any"), "left_anti")
+            .select("id_bflower", F.lit(None).cast("string").alias("id_image"),
+                    F.lit(None).cast("string").alias("url")))
+    return pictured.unionByName(bare)
 
 
 PRODUCT_IMAGES_SQL = """
