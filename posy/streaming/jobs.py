@@ -87,14 +87,24 @@ CART_SCHEMA = ("user_id STRING, id_bflower STRING, amount INT, price DECIMAL(18,
                "created_bill BOOLEAN")
 
 
+def cart_start_state(start: ShopTables) -> tuple[DataFrame, DataFrame]:
+    """The open bills and their lines at the start of a cart stream, persisted for its micro-batches."""
+    open_bills = open_bill_per_user(start.bill_flower).persist()
+    return open_bills, open_cart_lines(start, open_bills).persist()
+
+
 def start_cart_stream(spark: SparkSession, source: str, start_tables, out: str, checkpoint: str,
                       available_now: bool = True, trigger_interval: str = "1 minute",
-                      dedup_horizon: str | None = None) -> StreamingQuery:
+                      dedup_horizon: str | None = None,
+                      start_state: tuple[DataFrame, DataFrame] | None = None) -> StreamingQuery:
     """Keep per-(user, product) cart lines current from the add-to-cart requests arriving in ``source``.
 
     The stream holds running totals per key (summed amount, earliest request's
     price and text); each micro-batch applies the updated keys' totals to the
     starting cart tables and records the resulting lines in ``out/cart_lines``.
+    The starting state does not change while the stream runs, so the open bills
+    and their lines are found once (``cart_start_state``); pass them to release
+    them yourself when the stream ends, else they stay cached for the session.
     """
     start = ShopTables.of(spark, start_tables)
     log = table_stream(spark, source, "shop_requests").where(F.col("route") == "/add_cart")
@@ -105,10 +115,7 @@ def start_cart_stream(spark: SparkSession, source: str, start_tables, out: str,
                       field("$.amount", "decimal(38,6)").alias("amount"),
                       field("$.price", "decimal(18,2)").alias("price"), field("$.txt_send").alias("txt_send")))
     totals = cart_key_totals(parsed)
-    # The starting state does not change while the stream runs: find the open
-    # bills and their lines once and keep them for every micro-batch.
-    open_bills = open_bill_per_user(start.bill_flower).persist()
-    cart_lines = open_cart_lines(start, open_bills).persist()
+    open_bills, cart_lines = start_state if start_state is not None else cart_start_state(start)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = apply_cart_totals(start, batch, batch="cart-stream", open_bills=open_bills,
@@ -125,7 +132,13 @@ def read_cart_lines(spark: SparkSession, out: str) -> DataFrame:
 def cart_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Run the cart stream over the request log in ``tables``; return the final cart lines."""
     run = fresh_run(spark, "cart_stream")
-    start_cart_stream(spark, tables, tables, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    state = cart_start_state(ShopTables.of(spark, tables))
+    try:
+        start_cart_stream(spark, tables, tables, f"{run}/out", f"{run}/checkpoint",
+                          start_state=state).awaitTermination()
+    finally:
+        for df in state:
+            df.unpersist()
     return read_cart_lines(spark, f"{run}/out")
 
 
