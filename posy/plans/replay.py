@@ -40,22 +40,30 @@ class _Versions:
 
 
 def replay_snapshot(spark: SparkSession, tables) -> ShopTables:
-    """The next snapshot: every route of the request log applied to ``tables``."""
+    """The next snapshot: every route of the request log applied to ``tables``.
+
+    Steps that change different tables share one write (sign-ups with cart
+    adds, fulfilment with staff deletes), and steps that only append to or
+    edit what the previous one produced are chained before one write (cart
+    edits then deletes; catalog then pre-order checkouts), so the tables are
+    written four times.
+    """
     v = _Versions(spark)
     t = ShopTables.of(spark, tables)
-    t = v.fix(t, {"user_customers": accounts.apply_registrations(spark, t).user_customers})
     r = carts.apply_cart_adds(spark, t, batch="replay")
-    t = v.fix(t, {"bill_flower": r.bill_flower, "bill_detail_flower": r.bill_detail_flower})
-    t = v.fix(t, {"bill_detail_flower": carts.apply_cart_line_updates(spark, t)[1]})
-    t = v.fix(t, {"bill_detail_flower": carts.apply_cart_line_deletes(spark, t)[1]})
-    for apply in (checkout.apply_checkout_products, checkout.apply_checkout_custom):
-        c = apply(spark, t)
-        t = v.fix(t, {"send_flowers": c.send_flowers, "bill_flower": c.bill_flower,
-                      "bill_detail_flower": c.bill_detail_flower, "detail_flowers": c.detail_flowers})
+    t = v.fix(t, {"user_customers": accounts.apply_registrations(spark, t).user_customers,
+                  "bill_flower": r.bill_flower, "bill_detail_flower": r.bill_detail_flower})
+    edited = t.with_tables(bill_detail_flower=carts.apply_cart_line_updates(spark, t)[1])
+    t = v.fix(t, {"bill_detail_flower": carts.apply_cart_line_deletes(spark, edited)[1]})
+    p = checkout.apply_checkout_products(spark, t)
+    paid = t.with_tables(send_flowers=p.send_flowers, bill_flower=p.bill_flower,
+                         bill_detail_flower=p.bill_detail_flower)
+    c = checkout.apply_checkout_custom(spark, paid)
+    t = v.fix(t, {"send_flowers": c.send_flowers, "bill_flower": c.bill_flower,
+                  "bill_detail_flower": c.bill_detail_flower, "detail_flowers": c.detail_flowers})
     f = fulfilment.apply_fulfilment(spark, t)
-    t = v.fix(t, {"bill_flower": f.bill_flower, **f.materials})
-    t = v.fix(t, deletes.apply_admin_soft_deletes(spark, t).tables)
-    return t
+    d = deletes.apply_admin_soft_deletes(spark, t)
+    return v.fix(t, {"bill_flower": f.bill_flower, **f.materials, **d.tables})
 
 
 def replay_requests(spark: SparkSession, tables, out: str | None = None) -> DataFrame:
