@@ -69,6 +69,23 @@ def table_counts(classified: DataFrame, table: str) -> DataFrame:
         F.coalesce(F.sum(F.when(~good, F.col("copies"))), F.lit(0)).cast("bigint").alias("rows_bad"))
 
 
+def key_counts(df: DataFrame, table: str, key: str) -> DataFrame:
+    """Load counts without labelling rows: copies per distinct row, then variants per key.
+
+    A key is good when it is not null and all its rows are copies of one row;
+    rows of other keys are bad.  Two aggregates, no join.
+    """
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("variants"), F.sum("copies").alias("rows"))
+    good = F.col(key).isNotNull() & (F.col("variants") == 1)
+    return per_key.agg(
+        F.lit(table).alias("table_name"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows_read"),
+        F.count(F.when(good, F.lit(1))).cast("bigint").alias("rows_written"),
+        F.coalesce(F.sum(F.when(good, F.col("rows") - 1)), F.lit(0)).cast("bigint").alias("rows_repeated"),
+        F.coalesce(F.sum(F.when(~good, F.col("rows"))), F.lit(0)).cast("bigint").alias("rows_bad"))
+
+
 def load_shop_tables(spark: SparkSession, tables, out: str | None = None) -> DataFrame:
     """Validate the eleven exported tables; with ``out``, write typed and quarantine tables.
 
@@ -82,16 +99,17 @@ def load_shop_tables(spark: SparkSession, tables, out: str | None = None) -> Dat
             raise ValueError("exported tables do not match their declared schemas: " + "; ".join(problems))
     counts = None
     for name in EXPORTED_TABLES:
-        classified = classify_rows(t.table(name), KEY_COL[name])
-        if out is not None:
+        if out is None:
+            part = key_counts(t.table(name), name, KEY_COL[name])
+        else:
             # Every distinct row with its copy count and reason, written once;
             # the typed table, the quarantine and the counts read it back.
-            classified = written(spark, classified, f"{out}/_load/{name}")
+            classified = written(spark, classify_rows(t.table(name), KEY_COL[name]), f"{out}/_load/{name}")
             (classified.where(F.col("reason").isNull()).drop("copies", "reason")
              .write.mode("overwrite").parquet(f"{out}/{name}"))
             (classified.where(F.col("reason").isNotNull())
              .write.mode("overwrite").parquet(f"{out}/_quarantine/{name}"))
-        part = table_counts(classified, name)
+            part = table_counts(classified, name)
         counts = part if counts is None else counts.unionByName(part)
     return counts
 
