@@ -677,3 +677,22 @@ SELECT c.id_uc, c.email, COALESCE(pb.orders, 0) AS orders, CAST(COALESCE(pv.unit
 FROM user_customers c LEFT JOIN pb ON pb.u = c.id_uc LEFT JOIN pv ON pv.u = c.id_uc
 WHERE c.delete_up IS NULL AND c.role = 0
 """
+
+
+def _dashboard_sql() -> str:
+    sets = [("bill_totals", BILL_TOTALS_SQL, "total"),
+            ("revenue_by_month_custom", REVENUE_BY_MONTH_CUSTOM_SQL, "total_payment"),
+            ("revenue_by_month_products", REVENUE_BY_MONTH_PRODUCTS_SQL, "total_payment"),
+            ("revenue_total_custom", REVENUE_TOTAL_CUSTOM_SQL, "total_payment"),
+            ("revenue_total_products", REVENUE_TOTAL_PRODUCTS_SQL, "total_payment"),
+            ("active_months", ACTIVE_MONTHS_SQL, None),
+            ("units_per_product", UNITS_PER_PRODUCT_SQL.replace("ORDER BY total_amount, bf.id_bflower", ""),
+             "total_amount")]
+    parts = []
+    for name, sql, measure in sets:
+        value = f"CAST(SUM({measure}) AS DECIMAL(38,2))" if measure else "CAST(NULL AS DECIMAL(38,2))"
+        parts.append(f"SELECT '{name}' AS result_set, COUNT(*) AS rows, {value} AS value FROM ({sql}) s")
+    return "\nUNION ALL\n".join(parts)
+
+
+ADMIN_DASHBOARD_SQL = _dashboard_sql()

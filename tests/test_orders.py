@@ -28,6 +28,7 @@ CASES = [
     (o.order_tracking, o.ORDER_TRACKING_SQL),
     (o.preorder_tracking, o.PREORDER_TRACKING_SQL),
     (o.customer_value, o.CUSTOMER_VALUE_SQL),
+    (o.admin_dashboard, o.ADMIN_DASHBOARD_SQL),
 ]
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
+
 from posy.plans.carts import cart_add_batch
 from posy.plans.intake import parse_requests
 from posy.plans.orders import revenue_by_month_products
@@ -16,19 +18,25 @@ def rows(df):
     return normalized([tuple(r) for r in df.collect()])
 
 
-def test_request_intake_stream_equals_batch(spark, sf001):
-    got = jobs.requests_stream_ingest(spark, sf001)
-    assert rows(got) == rows(parse_requests(spark, sf001))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_request_intake_stream_equals_batch(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = jobs.requests_stream_ingest(spark, path)
+    assert rows(got) == rows(parse_requests(spark, path))
 
 
-def test_cart_stream_equals_batch(spark, sf001):
-    got = jobs.cart_stream(spark, sf001)
-    assert rows(got.select(*cart_add_batch(spark, sf001).columns)) == rows(cart_add_batch(spark, sf001))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_cart_stream_equals_batch(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = jobs.cart_stream(spark, path)
+    assert rows(got.select(*cart_add_batch(spark, path).columns)) == rows(cart_add_batch(spark, path))
 
 
-def test_revenue_stream_equals_batch(spark, sf001):
-    got = jobs.revenue_by_month_stream(spark, sf001)
-    assert rows(got) == rows(revenue_by_month_products(spark, sf001))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_revenue_stream_equals_batch(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = jobs.revenue_by_month_stream(spark, path)
+    assert rows(got) == rows(revenue_by_month_products(spark, path))
 
 
 
