@@ -85,15 +85,15 @@ def _frequent_lines(facts: DataFrame, max_documents: int) -> DataFrame:
 
 
 def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                 max_documents: int = 100, min_words: int = 10, min_left: float = 0.1,
-                 max_repeated: float = 0.2) -> DataFrame:
+                 max_documents: int = 100, min_words: int = 10, min_left_percent: int = 10,
+                 max_repeated_percent: int = 20) -> DataFrame:
     """One row per document with its counts and whether it is kept.
 
     A line is frequent if more than ``max_documents`` different texts of a host have it
     (letter case, spacing and digits aside).  All but the first of these texts lose the
     line.  A document is rejected if it has fewer than ``min_words`` words, if more than
-    ``max_repeated`` of its words lie in repeated five-word windows, or if its lost lines
-    leave fewer than ``min_words`` words or less than ``min_left`` of them.
+    ``max_repeated_percent`` of its words lie in repeated five-word windows, or if its lost lines
+    leave fewer than ``min_words`` words or less than ``min_left_percent`` of them.
 
     Copies of a text count once and share their fate, so copying does not make a text
     boilerplate.  A null text has no words; null hosts count as one host.
@@ -103,8 +103,8 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    .select("doc_id", "host", "text_key", "f.*"), "line_facts")
     lost = _frequent_lines(facts, max_documents).withColumnsRenamed({"host": "on_host", "text_key": "of_text"})
     left = F.col("n_words") - F.coalesce("lost_words", F.lit(0))
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.lit(max_repeated) * F.col("n_words"))
-    depleted = (left < min_words) | (left < F.lit(min_left) * F.col("n_words"))
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
+    depleted = (left < min_words) | (100 * left < min_left_percent * F.col("n_words"))
     return (facts.join(lost, facts["host"].eqNullSafe(lost["on_host"]) & (F.col("text_key") == F.col("of_text")), "left")
             .select("doc_id", "host", "text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & ~depleted).alias("kept"),

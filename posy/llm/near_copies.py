@@ -133,11 +133,12 @@ def _links(texts: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for every row.
+    """``doc_id, text_key, n_shingles, component_id, group`` for every row.
 
     Rows are linked if their shingle sets (A-Z in lower case) overlap by ``PERCENT`` of
     their union; ``component_id`` is the smallest id reached over such links.  Rows without
-    words are linked with nothing.  Rows with a null id are grouped too, but give no id.
+    words are linked with nothing and have no ``group``.  Rows with a null id are grouped
+    too, but give no id; ``group`` tells groups apart even where no row has one.
 
     Equal sets are reduced to one text before anything is compared, so exact copies cost
     one row each.  A group of m different near copies is compared in blocks: its work grows
@@ -160,18 +161,19 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     linked = components(_links(texts, clusters))
     grouped = sets.join(linked, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = grouped.groupBy("group").agg(F.min("least_id").alias("component_id"))
-    found = grouped.join(least, "group").select(*[F.col(c).alias(f"_{c}") for c in same], "component_id")
+    found = grouped.join(least, "group").select(*[F.col(c).alias(f"_{c}") for c in same], "component_id", "group")
     return (facts.join(found, [facts[c] == found[f"_{c}"] for c in same], "left")
-            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    "group"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One row of each group of near copies, that with the smallest ``doc_id``; columns as they were.
+    """One row of each group of near copies, that with the smallest ``doc_id`` (null last); columns as they were.
 
     Rows without words stay, as they are copies of nothing.
     """
     groups = near_copy_groups(docs).where("n_shingles > 0")
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("keep"))
+    kept = groups.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("keep"))
     kept = kept.select(F.col("keep.doc_id").alias("doc_id"), F.col("keep.text_key").alias("text_key"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
                        row_key(F.col("text")).alias("key"), F.rlike(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]"))

@@ -26,7 +26,7 @@ SCHEMA = ("page_id long, record_type string, url string, payload_bytes long, pay
 #: Payloads shorter than this are stored each time.
 SHORTEST_REVISIT = 1000
 FILE_BYTES = 256 << 20
-LISTED = "_committed.json"
+LISTED = "_committed-"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -90,7 +90,7 @@ class Writer(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, root = FileSystem.from_uri(self.folder)
         store.create_dir(root)
-        with store.open_output_stream(f"{root}/{LISTED}") as out:
+        with store.open_output_stream(f"{root}/{LISTED}{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps([f for m in messages if m for f in m.files]).encode())
 
 
@@ -115,12 +115,17 @@ class Reader(DataSourceReader):
     def partitions(self) -> list[Archive]:
         store, root = FileSystem.from_uri(self.folder)
         names = [x.base_name for x in store.get_file_info(FileSelector(root))]
-        if LISTED in names:
-            with store.open_input_stream(f"{root}/{LISTED}") as f:
-                names = json.loads(f.read())
+        lists = [name for name in names if name.startswith(LISTED)]
+        if lists:
+            names = []
+            for name in lists:
+                with store.open_input_stream(f"{root}/{name}") as f:
+                    names += json.loads(f.read())
         return [Archive(f"{root}/{name}") for name in sorted(names) if name.endswith(".warc.gz")]
 
-    def read(self, partition: Archive) -> Iterator[tuple]:
+    def read(self, partition: Archive | None) -> Iterator[tuple]:
+        if partition is None:  # the archive has no files
+            return
         store, _ = FileSystem.from_uri(self.folder)
         with store.open_input_file(partition.path) as f:
             at, end = 0, f.size()
