@@ -64,6 +64,14 @@ def number_text(value: Column | str, scale: int = 2) -> Column:
     return F.trim(value).try_cast(f"decimal(38,{scale})")
 
 
+MAX_INT = 2**31 - 1
+
+
+def as_int(value: Column) -> Column:
+    """A number as INT; one beyond its range stays at the nearest end instead of failing the job."""
+    return F.greatest(F.lit(-MAX_INT - 1), F.least(F.lit(MAX_INT), value)).cast("int")
+
+
 def whole_number(value: Column | str) -> Column:
     """A JSON field holding a whole number (number or numeric text) as INT, else null."""
     value = F.col(value) if isinstance(value, str) else value

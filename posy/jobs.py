@@ -94,7 +94,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def _cart_adds(spark, tables, keep=None):
     r = carts.apply_cart_adds(spark, tables, keep=keep)
-    return {"summary": r.summary, "bill_flower": r.bill_flower, "bill_detail_flower": r.bill_detail_flower}
+    return {"summary": r.summary, "bill_flower": r.bill_flower, "bill_detail_flower": r.bill_detail_flower,
+            "_quarantine": r.quarantine}
 
 
 def _line_updates(spark, tables, keep=None):
@@ -112,6 +113,8 @@ def _checkout(apply):
         r = apply(spark, tables, keep=keep)
         out = {"summary": r.summary, "send_flowers": r.send_flowers, "bill_flower": r.bill_flower,
                "bill_detail_flower": r.bill_detail_flower}
+        if r.quarantine is not None:
+            out["_quarantine"] = r.quarantine
         if r.detail_flowers is not None:
             out["detail_flowers"] = r.detail_flowers
         return out

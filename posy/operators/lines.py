@@ -4,13 +4,8 @@ The line table may hold a row twice (identical copies, same id_detail_flower).
 Every figure counts a line once, so lines are de-duplicated after projecting
 only the columns a job needs (less data through the shuffle).
 
-When a job also needs each line's bill, the lines are hash-partitioned by bill
-id once: copies of a line share its bill, so the de-duplication on
-(bill, line id) and the join to the bill reuse that single exchange instead of
-shuffling the largest table twice.  A sampled check guards that plan against a
-bill holding an outsized share of the lines (see ``lines_by_bill``).  Lines
-without a bill id cannot match a bill and are dropped before the exchange,
-which also keeps the null key from piling into one task.
+Lines without a bill id cannot match a bill and are dropped before any join to
+bills, which also keeps the null key from piling into one task.
 """
 
 from __future__ import annotations
@@ -35,60 +30,25 @@ def distinct_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.select(*cols).distinct()
 
 
-# Skew guard for the bill-partitioned plan.  A sample of the bill ids decides
-# whether any bill (or a group of copies of one line, which share their bill)
-# holds more than HOT_SHARE of the lines.
-HOT_SHARE = 1e-3
-HOT_SAMPLE = 1e-3
-HOT_MIN_HITS = 50
-
-
-def has_hot_bill(lines: DataFrame) -> bool:
-    """True when a sample of ``lines`` shows a bill id holding an outsized share of rows.
-
-    One small job: a one-column sample counted per bill id; only the total and
-    the largest count reach the driver.
-    """
-    sample = (lines.where(F.col(BILL_OF_LINE).isNotNull()).select(BILL_OF_LINE)
-              .sample(fraction=HOT_SAMPLE, seed=11))
-    stats = (sample.groupBy(BILL_OF_LINE).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.sum("n").alias("total"), F.max("n").alias("top")).collect()[0])
-    if not stats["total"]:
-        return False
-    return stats["top"] >= max(HOT_SHARE * stats["total"], HOT_MIN_HITS)
-
-
-def hot_bill(tables) -> bool:
-    """The skew check for a set of shop tables, run once on the whole line table."""
-    return tables.stat("hot_bill", lambda: has_hot_bill(tables.bill_detail_flower))
-
-
-def lines_by_bill(lines: DataFrame, columns: Sequence[str], hot: bool | None = None) -> DataFrame:
+def lines_by_bill(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Lines that name a bill, each once, ready for work keyed by bill id.
 
-    Without a hot bill, the lines are hash-partitioned by bill id and
-    de-duplicated on that partitioning, so aggregates and joins keyed by bill
-    reuse the one exchange.  When a bill (or a group of copies) holds an
-    outsized share, the lines are first de-duplicated with map-side
-    aggregation, and the work keyed by bill gets its own exchange, where
-    partial aggregation and adaptive skew-join splitting spread the hot bill.
-    ``hot`` is the check's answer when the caller has it (see ``hot_bill``).
+    Copies are removed with map-side aggregation first.  Work keyed by bill then gets an
+    exchange of its own, where partial aggregation and adaptive skew-join splitting spread
+    a bill of any size.
     """
     cols = list(dict.fromkeys([LINE_ID, BILL_OF_LINE, *columns]))
-    base = lines.where(F.col(BILL_OF_LINE).isNotNull()).select(*cols)
-    if has_hot_bill(lines) if hot is None else hot:
-        return base.distinct()
-    return base.repartition(BILL_OF_LINE).distinct()
+    return lines.where(F.col(BILL_OF_LINE).isNotNull()).select(*cols).distinct()
 
 
 def lines_with_bills(lines: DataFrame, bills: DataFrame, line_columns: Sequence[str],
-                     bill_columns: Sequence[str], hot: bool | None = None) -> DataFrame:
+                     bill_columns: Sequence[str]) -> DataFrame:
     """Each line (once) whose bill exists in ``bills``, with ``bill_columns``.
 
     ``bills`` is expected already filtered to the bills of interest and keyed by
     id_bill_flower (unique).  Output: the line id, ``line_columns``, bill_id_flower
     and ``bill_columns``.
     """
-    left = lines_by_bill(lines, line_columns, hot)
+    left = lines_by_bill(lines, line_columns)
     right = bills.select(F.col("id_bill_flower").alias("_bill_key"), *bill_columns)
     return left.join(right, left[BILL_OF_LINE] == right["_bill_key"], "inner").drop("_bill_key")

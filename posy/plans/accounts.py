@@ -49,7 +49,7 @@ def apply_registrations(spark: SparkSession, tables, keep=None) -> RegistrationR
                 .select("request_id", "email_key", F.lit("a newer request for this email").alias("reason"))
                 .unionByName(held.select("request_id", "email_key",
                                          F.lit("email held by a live account").alias("reason"))))
-    new_accounts = accepted.select(stable_id(F.lit("account"), "email_key").alias("id_uc"), "email", "fname",
+    new_accounts = accepted.select(stable_id(F.lit("account"), "request_id").alias("id_uc"), "email", "fname",
                                    "lname", "tel")
     return RegistrationResult(
         accepted=accepted, rejected=rejected,

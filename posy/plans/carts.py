@@ -7,23 +7,30 @@ them one by one in received order (received_at, then request_id).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posy.functions.columns import whole_number
+from posy.functions.columns import MAX_INT, as_int, whole_number
 from posy.operators.changes import insert_rows, last_per_key, stable_id, update_by_key
 from posy.operators.lines import distinct_lines
-from posy.sources.requests import PARSED_REQUESTS_SQL_CTE, field, parsed_requests
+from posy.sources.requests import (PARSED_REQUESTS_SQL_CTE, also_required, field, parsed_requests,
+                                   quarantined_requests)
 from posy.sources.tables import ShopTables
 
 CART_ADD_COLUMNS = ["user_id", "id_bflower", "amount", "price", "txt_send_flower", "created_bill"]
 
 
+def parsed_cart_adds(shop_requests: DataFrame) -> DataFrame:
+    """/add_cart requests, once each; an amount that no line can hold makes one invalid."""
+    return also_required(parsed_requests(shop_requests.where(F.col("route") == "/add_cart")),
+                         F.abs(field("$.amount", "decimal(38,6)")) <= MAX_INT, "amount out of range")
+
+
 def add_cart_requests(shop_requests: DataFrame) -> DataFrame:
     """Valid /add_cart requests, once each, typed: key, amount, price, text, order."""
-    parsed = parsed_requests(shop_requests.where(F.col("route") == "/add_cart")).where(F.col("is_valid"))
+    parsed = parsed_cart_adds(shop_requests).where(F.col("is_valid"))
     return parsed.select("request_id", "received_at",
                          field("$.user_id").alias("cart_user"), field("$.id_bflower").alias("id_bflower"),
                          field("$.amount", "decimal(38,6)").alias("amount"),
@@ -35,15 +42,16 @@ def cart_key_totals(requests: DataFrame) -> DataFrame:
     """Per (user, product): summed amount and price/text of the earliest request.
 
     Columns: cart_user, id_bflower, add_amount, first_price, first_txt,
-    first_received_at.  A mergeable aggregate, so the stream form keeps it as
+    first_received_at, first_request_id.  A mergeable aggregate, so the stream form keeps it as
     running state.
     """
-    first = F.min_by(F.struct("price", "txt_send", "received_at"), F.struct("received_at", "request_id"))
+    first = F.min_by(F.struct("price", "txt_send", "received_at", "request_id"), F.struct("received_at", "request_id"))
     return (requests.groupBy("cart_user", "id_bflower")
             .agg(F.sum("amount").alias("add_amount"), first.alias("_first"))
             .select("cart_user", "id_bflower", "add_amount", F.col("_first.price").alias("first_price"),
                     F.col("_first.txt_send").alias("first_txt"),
-                    F.col("_first.received_at").alias("first_received_at")))
+                    F.col("_first.received_at").alias("first_received_at"),
+                    F.col("_first.request_id").alias("first_request_id")))
 
 
 def open_bill_per_user(bill_flower: DataFrame) -> DataFrame:
@@ -58,6 +66,7 @@ class CartAddResult:
     summary: DataFrame
     bill_flower: DataFrame
     bill_detail_flower: DataFrame
+    quarantine: DataFrame | None = None
 
 
 def open_cart_lines(t: ShopTables, open_bills: DataFrame) -> DataFrame:
@@ -82,9 +91,13 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", ope
     open_bills = open_bills if open_bills is not None else open_bill_per_user(t.bill_flower)
     keys = totals.join(open_bills.withColumnRenamed("user_customers_id", "_u"),
                        totals["cart_user"] == F.col("_u"), "left").drop("_u")
-    keys = (keys.withColumn("created_bill", F.col("open_bill").isNull())
+    # New ids come from the requests that cause them, so later batches never repeat one.
+    opening = (keys.where(F.col("open_bill").isNull()).groupBy(F.col("cart_user").alias("_opener"))
+               .agg(F.min("first_request_id").alias("_opening_request")))
+    keys = (keys.join(opening, keys["cart_user"] == opening["_opener"], "left").drop("_opener")
+            .withColumn("created_bill", F.col("open_bill").isNull())
             .withColumn("bill_id", F.coalesce(F.col("open_bill"), stable_id(F.lit(batch), F.lit("bill"),
-                                                                              "cart_user"))))
+                                                                              "_opening_request"))))
     # Only lines of the batch's (bill, product) pairs can match: semi-join first,
     # then de-duplicate and pick the smallest-id line of each pair.
     wanted = keys.select(F.col("bill_id").alias("_wb"), F.col("id_bflower").alias("_wp"))
@@ -100,11 +113,11 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", ope
     matched = F.col("_mb").isNotNull()
     rows = rows.select(
         F.col("cart_user").alias("user_id"), "id_bflower", "bill_id", "created_bill", matched.alias("matched"),
-        F.when(matched, F.col("_m.amount") + F.col("add_amount")).otherwise(F.col("add_amount"))
-        .cast("int").alias("amount"),
+        as_int(F.when(matched, F.col("_m.amount") + F.col("add_amount")).otherwise(F.col("add_amount")))
+        .alias("amount"),
         F.when(matched, F.col("_m.price")).otherwise(F.col("first_price")).cast("decimal(18,2)").alias("price"),
         F.when(matched, F.col("_m.txt_send_flower")).otherwise(F.col("first_txt")).alias("txt_send_flower"),
-        "first_received_at")
+        "first_received_at", "first_request_id")
     if keep is not None:
         rows = keep(rows)
 
@@ -124,7 +137,7 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", ope
     kept = joined.select(*[F.coalesce(F.col("_new_amount"), F.col("amount")).alias("amount") if c == "amount"
                            else F.col(c) for c in old.columns])
     inserted = rows.where(~F.col("matched")).select(
-        stable_id(F.lit(batch), F.lit("line"), "user_id", "id_bflower").alias("id_detail_flower"),
+        stable_id(F.lit(batch), F.lit("line"), "first_request_id").alias("id_detail_flower"),
         F.col("bill_id").alias("bill_id_flower"), "id_bflower", "amount", "price", "txt_send_flower")
     return CartAddResult(
         summary=rows.select(*CART_ADD_COLUMNS),
@@ -135,7 +148,8 @@ def apply_cart_totals(t: ShopTables, totals: DataFrame, batch: str = "cart", ope
 def apply_cart_adds(spark: SparkSession, tables, batch: str = "cart", keep=None) -> CartAddResult:
     """Apply every valid add-to-cart request of the log to the open carts."""
     t = ShopTables.of(spark, tables)
-    return apply_cart_totals(t, cart_key_totals(add_cart_requests(t.shop_requests)), batch, keep=keep)
+    result = apply_cart_totals(t, cart_key_totals(add_cart_requests(t.shop_requests)), batch, keep=keep)
+    return replace(result, quarantine=quarantined_requests(parsed_cart_adds(t.shop_requests)))
 
 
 def cart_add_batch(spark: SparkSession, tables) -> DataFrame:

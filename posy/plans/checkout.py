@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posy.functions.columns import whole_number
 from posy.operators.changes import insert_rows, stable_id
-from posy.plans.intake import cart_total, checkout_requests
+from posy.plans.intake import cart_total, payable_checkouts, rejected_checkouts
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE
 from posy.sources.tables import ShopTables
 
@@ -53,7 +54,7 @@ def _bill_rows(reqs: DataFrame) -> DataFrame:
         F.concat(F.lit("ORD"), F.unix_millis(F.col("received_at").cast("timestamp")).cast("string"))
         .alias("txt_id_order"),
         F.col("body_user_id").alias("user_customers_id"), F.lit(1).alias("status"),
-        F.lit(0).alias("status_send"), cart_total().cast("decimal(18,2)").alias("total_payment"),
+        F.lit(0).alias("status_send"), cart_total().try_cast("decimal(18,2)").alias("total_payment"),
         stable_id(F.lit("address"), "request_id").alias("send_flowers_id"),
         F.col("received_at").alias("create_up"))
 
@@ -65,12 +66,13 @@ class CheckoutResult:
     bill_flower: DataFrame
     bill_detail_flower: DataFrame
     detail_flowers: DataFrame | None = None
+    quarantine: DataFrame | None = None
 
 
 def apply_checkout_products(spark: SparkSession, tables, keep=None) -> CheckoutResult:
     """Apply every valid catalog checkout request of the log."""
     t = ShopTables.of(spark, tables)
-    reqs = checkout_requests(t, "/payment_insert_bill")
+    reqs = payable_checkouts(t, "/payment_insert_bill")
     if keep is not None:
         reqs = keep(reqs)
     items = reqs.select("request_id", F.posexplode("items").alias("pos", "item"))
@@ -92,7 +94,7 @@ def apply_checkout_products(spark: SparkSession, tables, keep=None) -> CheckoutR
     new_lines = (items.where(~_is_move()).select(
         stable_id(F.lit("line"), "request_id", "pos").alias("id_detail_flower"),
         stable_id(F.lit("bill"), "request_id").alias("bill_id_flower"),
-        _item("$.id_product").alias("id_bflower"), _item("$.amount", "int").alias("amount"),
+        _item("$.id_product").alias("id_bflower"), whole_number(_item("$.amount")).alias("amount"),
         _item("$.price", "decimal(18,2)").alias("price"), _item("$.txt_send").alias("txt_send_flower")))
     # A line moved by several requests goes to the bill of the latest one.
     move_to = (moved.join(reqs.select("request_id", "received_at"), "request_id")
@@ -108,7 +110,8 @@ def apply_checkout_products(spark: SparkSession, tables, keep=None) -> CheckoutR
         summary=summary,
         send_flowers=insert_rows(t.send_flowers, _address_rows(reqs)),
         bill_flower=insert_rows(t.bill_flower, _bill_rows(reqs)),
-        bill_detail_flower=insert_rows(rewired, new_lines))
+        bill_detail_flower=insert_rows(rewired, new_lines),
+        quarantine=rejected_checkouts(t, "/payment_insert_bill"))
 
 
 def checkout_products(spark: SparkSession, tables) -> DataFrame:
@@ -119,7 +122,7 @@ def checkout_products(spark: SparkSession, tables) -> DataFrame:
 def apply_checkout_custom(spark: SparkSession, tables, keep=None) -> CheckoutResult:
     """Apply every valid pre-order checkout: address, bill, one bundle and one line per item."""
     t = ShopTables.of(spark, tables)
-    reqs = checkout_requests(t, "/payment_insert_preorderbill")
+    reqs = payable_checkouts(t, "/payment_insert_preorderbill")
     if keep is not None:
         reqs = keep(reqs)
     items = reqs.select("request_id", "received_at", F.posexplode("items").alias("pos", "item"))
@@ -130,7 +133,7 @@ def apply_checkout_custom(spark: SparkSession, tables, keep=None) -> CheckoutRes
                            _item("$.id_ribbon", "bigint").alias("acc_id"), F.col("received_at").alias("create_up"))
     lines = items.select(stable_id(F.lit("line"), "request_id", "pos").alias("id_detail_flower"),
                          stable_id(F.lit("bill"), "request_id").alias("bill_id_flower"),
-                         bundle_id.alias("id_create_bflower"), _item("$.amount", "int").alias("amount"),
+                         bundle_id.alias("id_create_bflower"), whole_number(_item("$.amount")).alias("amount"),
                          _item("$.price", "decimal(18,2)").alias("price"),
                          _item("$.txt_send").alias("txt_send_flower"))
     summary = reqs.select("request_id", F.col("body_user_id").alias("user_id"),
@@ -142,7 +145,8 @@ def apply_checkout_custom(spark: SparkSession, tables, keep=None) -> CheckoutRes
         send_flowers=insert_rows(t.send_flowers, _address_rows(reqs)),
         bill_flower=insert_rows(t.bill_flower, _bill_rows(reqs)),
         bill_detail_flower=insert_rows(t.bill_detail_flower, lines),
-        detail_flowers=insert_rows(t.detail_flowers, bundles))
+        detail_flowers=insert_rows(t.detail_flowers, bundles),
+        quarantine=rejected_checkouts(t, "/payment_insert_preorderbill"))
 
 
 def checkout_custom(spark: SparkSession, tables) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.operators.changes import last_per_key, update_by_key
-from posy.operators.lines import hot_bill, lines_with_bills
-from posy.functions.columns import bouquets
+from posy.operators.lines import lines_with_bills
+from posy.functions.columns import as_int, bouquets
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE, field, parsed_requests
 from posy.sources.tables import ShopTables
 
@@ -77,13 +77,16 @@ def material_draws(t: ShopTables, product_lines: DataFrame, custom_lines: DataFr
     """Draws per material row: (material, id, draws).
 
     ``product_lines`` has an ``id_bflower`` per drawing line and
-    ``custom_lines`` an ``id_create_bflower`` (one row per draw, repeats
-    meaning repeated draws).  Ids <= 0 or naming no material row draw nothing.
+    ``custom_lines`` an ``id_create_bflower``; a row draws once, or ``times`` where it has
+    that column.  Ids <= 0 or naming no material row draw nothing.
     """
+    def times(lines: DataFrame) -> F.Column:
+        return F.col("times") if "times" in lines.columns else F.lit(1).cast("bigint")
+
     per_product = (product_lines.where(F.col("id_bflower").isNotNull())
-                   .groupBy("id_bflower").agg(F.count(F.lit(1)).alias("n")))
+                   .groupBy("id_bflower").agg(F.sum(times(product_lines)).alias("n")))
     per_bundle = (custom_lines.where(F.col("id_create_bflower").isNotNull())
-                  .groupBy("id_create_bflower").agg(F.count(F.lit(1)).alias("n")))
+                  .groupBy("id_create_bflower").agg(F.sum(times(custom_lines)).alias("n")))
     recipes = t.bunch_flowers.select(F.col("id_bflower").alias("_p"), F.col("id_flower").alias("f"),
                                      F.col("paper_id").alias("p"), F.col("paper_m_id").alias("m"),
                                      F.col("acc_id").alias("a"))
@@ -108,14 +111,14 @@ def material_draws(t: ShopTables, product_lines: DataFrame, custom_lines: DataFr
 
 
 def apply_draws(t: ShopTables, draws: DataFrame) -> dict[str, DataFrame]:
-    """New versions of the material tables after ``draws`` (amount minus draws x ratio)."""
+    """New versions of the material tables after ``draws`` (amount minus draws x ratio, within INT)."""
     out = {}
     for material, (key, amount, ratio, _deleted) in MATERIALS.items():
         table = getattr(t, material)
         d = draws.where(F.col("material") == material).select(F.col("id").alias("_id"), "draws")
         joined = table.join(d, table[key] == d["_id"], "left")
         per_draw = F.col(ratio) if ratio else F.lit(1)
-        new_amount = (F.col(amount) - F.coalesce(F.col("draws"), F.lit(0)) * per_draw).cast("int")
+        new_amount = as_int(F.col(amount) - F.coalesce(F.col("draws"), F.lit(0)) * per_draw)
         out[material] = joined.select(*[new_amount.alias(c) if c == amount else F.col(c) for c in table.columns])
     return out
 
@@ -141,7 +144,7 @@ def _before_after(t: ShopTables, draws: DataFrame) -> DataFrame:
 def _fulfilled_lines(t: ShopTables) -> DataFrame:
     """Each distinct line (deleted ones included) of a live bill in send state 1."""
     bills = t.bill_flower.where((F.col("status_send") == 1) & F.col("delete_up").isNull()).select("id_bill_flower")
-    return lines_with_bills(t.bill_detail_flower, bills, ["id_bflower", "id_create_bflower"], [], hot=hot_bill(t))
+    return lines_with_bills(t.bill_detail_flower, bills, ["id_bflower", "id_create_bflower"], [])
 
 
 def deplete_stock(spark: SparkSession, tables) -> DataFrame:
@@ -161,14 +164,14 @@ def deplete_stock_with_accessories(spark: SparkSession, tables) -> DataFrame:
 def fulfilment_draws(t: ShopTables) -> DataFrame:
     """Draws of the staff requests that set a bill to send state 1 (each request draws once)."""
     reqs = (bill_payment_requests(t).where(F.col("status_send") == 1)
-            .select("request_id", "choose", F.col("id_bill_flower").alias("_bill")))
+            .groupBy("choose", F.col("id_bill_flower").alias("_bill")).agg(F.count(F.lit(1)).alias("times")))
     lines = (t.bill_detail_flower.where(F.col("bill_id_flower").isNotNull())
              .select("id_detail_flower", "bill_id_flower", "id_bflower", "id_create_bflower")
              .join(reqs.select("_bill").distinct(), F.col("bill_id_flower") == F.col("_bill"), "left_semi")
              .distinct())
     per_request = lines.join(reqs, lines["bill_id_flower"] == reqs["_bill"])
-    product_lines = per_request.where(F.col("choose") == 1).select("id_bflower")
-    custom_lines = per_request.where(F.col("choose") == 2).select("id_create_bflower")
+    product_lines = per_request.where(F.col("choose") == 1).select("id_bflower", "times")
+    custom_lines = per_request.where(F.col("choose") == 2).select("id_create_bflower", "times")
     return material_draws(t, product_lines, custom_lines)
 
 
@@ -186,7 +189,7 @@ def apply_fulfilment(spark: SparkSession, tables, keep=None) -> FulfilmentResult
     if keep is not None:
         draws = keep(draws)
     summary = _before_after(t, draws).select("material", "id", F.col("draws").alias("depletions"),
-                                             F.col("amount_after").cast("int").alias("amount"))
+                                             as_int(F.col("amount_after")).alias("amount"))
     materials = apply_draws(t, draws)
     return FulfilmentResult(summary=summary, bill_flower=apply_bill_payments(spark, t)[1], materials=materials)
 
@@ -321,7 +324,7 @@ def pending_material_demand(spark: SparkSession, tables) -> DataFrame:
     t = ShopTables.of(spark, tables)
     bills = (t.bill_flower.where((F.col("status") == 1) & F.col("delete_up").isNull() & (F.col("status_send") == 0))
              .select("id_bill_flower"))
-    lines = lines_with_bills(t.bill_detail_flower, bills, ["id_bflower", "id_create_bflower"], [], hot=hot_bill(t))
+    lines = lines_with_bills(t.bill_detail_flower, bills, ["id_bflower", "id_create_bflower"], [])
     draws = material_draws(t, lines, lines, accessories=True)
     rows = material_rows(t).withColumnRenamed("material", "_m").withColumnRenamed("id", "_id")
     needed = F.col("draws") * F.col("ratio")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from posy.functions.columns import line_value, month_of
 from posy.operators.images import keeps_after_image_filter, with_images
-from posy.operators.lines import distinct_lines, hot_bill, lines_by_bill, lines_with_bills
+from posy.operators.lines import distinct_lines, lines_by_bill, lines_with_bills
 from posy.plans.catalog import storefront_rows, with_material_names
 from posy.sources.tables import ShopTables
 
@@ -32,7 +32,7 @@ def _paid_live_bills(t: ShopTables) -> DataFrame:
 def bill_totals(spark: SparkSession, tables) -> DataFrame:
     """Paid live bills with the value of all their lines and the customer's name."""
     t = ShopTables.of(spark, tables)
-    per_bill = (lines_by_bill(t.bill_detail_flower, ["price", "amount"], hot=hot_bill(t))
+    per_bill = (lines_by_bill(t.bill_detail_flower, ["price", "amount"])
                 .groupBy("bill_id_flower").agg(F.sum(line_value()).alias("total")))
     bills = _paid_live_bills(t).select("id_bill_flower", "send_flowers_id", "user_customers_id")
     users = t.user_customers.select(F.col("id_uc").alias("_uid"), "fname", "lname")
@@ -66,7 +66,7 @@ def _sent_lines(t: ShopTables, kind_col: str | None) -> DataFrame:
     if kind_col:
         lines = lines.where(F.col(kind_col).isNotNull())
     return (lines_with_bills(lines, _sent_bills(t), ["id_bflower", "id_create_bflower", "price", "amount"],
-                             ["month"], hot=hot_bill(t))
+                             ["month"])
             .withColumn("value", line_value()))
 
 
@@ -84,20 +84,6 @@ def revenue_by_month_products(spark: SparkSession, tables) -> DataFrame:
             .agg(F.sum("value").alias("total_payment")))
 
 
-def _revenue_month_sql(kind_col: str) -> str:
-    return f"""
-WITH d AS (SELECT DISTINCT * FROM bill_detail_flower)
-SELECT strftime(b.create_up, '%Y-%m') AS month, SUM(d.price * d.amount) AS total_payment
-FROM d JOIN bill_flower b ON b.id_bill_flower = d.bill_id_flower
-WHERE d.delete_up IS NULL AND d.{kind_col} IS NOT NULL AND b.delete_up IS NULL AND b.status_send >= 1
-GROUP BY 1
-"""
-
-
-REVENUE_BY_MONTH_CUSTOM_SQL = _revenue_month_sql("id_create_bflower")
-REVENUE_BY_MONTH_PRODUCTS_SQL = _revenue_month_sql("id_bflower")
-
-
 def revenue_total_custom(spark: SparkSession, tables) -> DataFrame:
     """Overall line count and value of live custom lines of sent bills (always one row)."""
     t = ShopTables.of(spark, tables)
@@ -112,19 +98,6 @@ def revenue_total_products(spark: SparkSession, tables) -> DataFrame:
                                             F.sum("value").alias("total_payment"))
 
 
-def _revenue_total_sql(kind_col: str) -> str:
-    return f"""
-WITH d AS (SELECT DISTINCT * FROM bill_detail_flower)
-SELECT COUNT(d.price * d.amount) AS count_payment, SUM(d.price * d.amount) AS total_payment
-FROM d JOIN bill_flower b ON b.id_bill_flower = d.bill_id_flower
-WHERE d.delete_up IS NULL AND d.{kind_col} IS NOT NULL AND b.delete_up IS NULL AND b.status_send >= 1
-"""
-
-
-REVENUE_TOTAL_CUSTOM_SQL = _revenue_total_sql("id_create_bflower")
-REVENUE_TOTAL_PRODUCTS_SQL = _revenue_total_sql("id_bflower")
-
-
 def active_months(spark: SparkSession, tables) -> DataFrame:
     """Months with at least one live bill in send state 1 or more."""
     t = ShopTables.of(spark, tables)
@@ -149,15 +122,6 @@ def monthly_revenue_by_kind(spark: SparkSession, tables) -> DataFrame:
             .select("month", "revenue_products", "revenue_custom"))
 
 
-MONTHLY_REVENUE_BY_KIND_SQL = f"""
-WITH m AS ({ACTIVE_MONTHS_SQL}),
-p AS ({REVENUE_BY_MONTH_PRODUCTS_SQL}),
-c AS ({REVENUE_BY_MONTH_CUSTOM_SQL})
-SELECT m.month, p.total_payment AS revenue_products, c.total_payment AS revenue_custom
-FROM m LEFT JOIN p ON p.month = m.month LEFT JOIN c ON c.month = m.month
-"""
-
-
 def units_per_product(spark: SparkSession, tables) -> DataFrame:
     """Units per live named product over all live lines, zero-filled, ascending."""
     t = ShopTables.of(spark, tables)
@@ -255,7 +219,7 @@ def preorder_kpis(spark: SparkSession, tables) -> DataFrame:
                                  & (F.col("status_send") != 4))
              .select("id_bill_flower", "status_send"))
     lines = lines_with_bills(t.bill_detail_flower.where(F.col("id_create_bflower").isNotNull()), bills,
-                             ["id_create_bflower", "price", "amount"], ["status_send"], hot=hot_bill(t))
+                             ["id_create_bflower", "price", "amount"], ["status_send"])
     bundles = t.detail_flowers.select(F.col("id_df").alias("_df"), F.col("delete_up").alias("_df_deleted"))
     rows = (lines.join(bundles, lines["id_create_bflower"] == bundles["_df"], "left")
             .where(F.col("_df_deleted").isNull()))
@@ -267,23 +231,10 @@ def preorder_kpis(spark: SparkSession, tables) -> DataFrame:
         F.count(F.when(has_bundle & F.col("status_send").isin(2, 3), F.lit(1))).alias("total_sold_out"))
 
 
-PREORDER_KPIS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM bill_detail_flower)
-SELECT COUNT(df.id_df) AS total,
-       COUNT(CASE WHEN b.status_send IN (0, 1) THEN df.id_df END) AS total_available,
-       SUM(d.price * d.amount) AS total_price,
-       COUNT(CASE WHEN b.status_send IN (2, 3) THEN df.id_df END) AS total_sold_out
-FROM bill_flower b
-JOIN d ON d.bill_id_flower = b.id_bill_flower
-LEFT JOIN detail_flowers df ON df.id_df = d.id_create_bflower
-WHERE d.id_create_bflower IS NOT NULL AND b.delete_up IS NULL AND df.delete_up IS NULL AND b.status_send <> 4
-"""
-
-
 def _paid_product_lines(t: ShopTables, bill_filter) -> DataFrame:
     bills = _paid_live_bills(t).where(bill_filter).select("id_bill_flower", "status_send")
     return lines_with_bills(t.bill_detail_flower.where(F.col("id_bflower").isNotNull()), bills,
-                            ["price", "amount"], ["status_send"], hot=hot_bill(t))
+                            ["price", "amount"], ["status_send"])
 
 
 def order_kpis(spark: SparkSession, tables) -> DataFrame:
@@ -302,16 +253,6 @@ def order_kpis(spark: SparkSession, tables) -> DataFrame:
         F.count(F.when(F.col("status_send").isin(2, 3), F.lit(1))).alias("total_sold_out"))
 
 
-ORDER_KPIS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM bill_detail_flower)
-SELECT COUNT(DISTINCT b.id_bill_flower) AS total,
-       COUNT(DISTINCT CASE WHEN b.status_send IN (0, 1) THEN b.id_bill_flower END) AS total_available,
-       SUM(d.price * d.amount) AS total_price,
-       COUNT(DISTINCT CASE WHEN b.status_send IN (2, 3) THEN b.id_bill_flower END) AS total_sold_out
-FROM bill_flower b JOIN d ON d.bill_id_flower = b.id_bill_flower
-WHERE d.id_bflower IS NOT NULL AND b.delete_up IS NULL AND b.status = 1 AND b.status_send <> 4
-"""
-
 ADDRESS_COLUMNS = ["id_send_flowers", "code_send", "fname", "lname", "nname", "tel", "date_send",
                    "txt_address", "street", "district", "subdistrict", "province", "zip_code"]
 
@@ -328,7 +269,7 @@ def order_list(spark: SparkSession, tables) -> DataFrame:
                  "send_flowers_id"]
     bills = _paid_live_bills(t).select("id_bill_flower", *bill_cols)
     lines = lines_with_bills(t.bill_detail_flower.where(F.col("id_bflower").isNotNull()), bills,
-                             ["price", "amount"], bill_cols, hot=hot_bill(t))
+                             ["price", "amount"], bill_cols)
     per_bill = (lines.groupBy("bill_id_flower", *bill_cols)
                 .agg(F.sum(line_value()).alias("total"), F.sum("amount").cast("bigint").alias("amount")))
     return (_with_address(per_bill, t, "send_flowers_id", ADDRESS_COLUMNS)
@@ -373,7 +314,7 @@ def preorder_list(spark: SparkSession, tables) -> DataFrame:
     lines = lines_with_bills(
         t.bill_detail_flower.where(F.col("delete_up").isNull() & F.col("id_create_bflower").isNotNull()),
         _paid_live_bills(t).select("id_bill_flower", *bill_cols),
-        ["id_create_bflower", "price", "amount", "txt_send_flower"], bill_cols, hot=hot_bill(t))
+        ["id_create_bflower", "price", "amount", "txt_send_flower"], bill_cols)
     bundles = (t.detail_flowers.where(F.col("delete_up").isNull())
                .select("id_df", "flower_id", "paper_id", "pm_id", "acc_id",
                        F.col("create_up").alias("create_update")))
@@ -532,7 +473,7 @@ def open_carts(spark: SparkSession, tables) -> DataFrame:
              .select("id_bill_flower", "user_customers_id"))
     lines = lines_with_bills(
         t.bill_detail_flower.where(F.col("delete_up").isNull() & F.col("id_bflower").isNotNull()), bills,
-        ["id_bflower", "txt_send_flower", "amount"], ["user_customers_id"], hot=hot_bill(t))
+        ["id_bflower", "txt_send_flower", "amount"], ["user_customers_id"])
     products = storefront_rows(t).select(F.col("id").alias("_p"), "name", "price", "url_image")
     return (lines.join(products, lines["id_bflower"] == products["_p"], "inner")
             .select(F.col("user_customers_id").alias("user_id"), F.col("id_detail_flower").alias("id"), "name",
@@ -562,7 +503,7 @@ def order_tracking(spark: SparkSession, tables) -> DataFrame:
         t.bill_detail_flower.where(F.col("delete_up").isNull() & F.col("id_create_bflower").isNull()
                                    & F.col("id_bflower").isNotNull()), bills,
         ["id_bflower", "price", "txt_send_flower", "amount"],
-        ["user_customers_id", "status_send", "send_flowers_id", "create_up"], hot=hot_bill(t))
+        ["user_customers_id", "status_send", "send_flowers_id", "create_up"])
     products = (with_images(t.bunch_flowers.where(F.col("delete_up").isNull())
                             .select(F.col("id_bflower").alias("_p"), "name_code"), t.image_all, key="_p")
                 .where(F.col("n_live_url") > 0)
@@ -600,7 +541,7 @@ def preorder_tracking(spark: SparkSession, tables) -> DataFrame:
     lines = lines_with_bills(
         t.bill_detail_flower.where(F.col("delete_up").isNull() & F.col("id_create_bflower").isNotNull()), bills,
         ["id_bflower", "id_create_bflower", "price", "txt_send_flower", "amount"],
-        ["user_customers_id", "status_send", "send_flowers_id", "create_up"], hot=hot_bill(t))
+        ["user_customers_id", "status_send", "send_flowers_id", "create_up"])
     deleted_products = (t.bunch_flowers.where(F.col("delete_up").isNotNull())
                         .select(F.col("id_bflower").alias("_gone")))
     lines = lines.join(deleted_products, lines["id_bflower"] == deleted_products["_gone"], "left_anti")
@@ -651,7 +592,7 @@ def customer_value(spark: SparkSession, tables) -> DataFrame:
                            F.max("create_up").alias("last_order"))
                       .withColumnRenamed("user_customers_id", "_ub"))
     lines = lines_with_bills(t.bill_detail_flower.where(F.col("delete_up").isNull()), paid,
-                             ["price", "amount"], ["user_customers_id"], hot=hot_bill(t))
+                             ["price", "amount"], ["user_customers_id"])
     per_user_lines = (lines.groupBy("user_customers_id")
                       .agg(F.sum("amount").alias("units"), F.sum(line_value()).alias("value"))
                       .withColumnRenamed("user_customers_id", "_ul"))
@@ -677,22 +618,3 @@ SELECT c.id_uc, c.email, COALESCE(pb.orders, 0) AS orders, CAST(COALESCE(pv.unit
 FROM user_customers c LEFT JOIN pb ON pb.u = c.id_uc LEFT JOIN pv ON pv.u = c.id_uc
 WHERE c.delete_up IS NULL AND c.role = 0
 """
-
-
-def _dashboard_sql() -> str:
-    sets = [("bill_totals", BILL_TOTALS_SQL, "total"),
-            ("revenue_by_month_custom", REVENUE_BY_MONTH_CUSTOM_SQL, "total_payment"),
-            ("revenue_by_month_products", REVENUE_BY_MONTH_PRODUCTS_SQL, "total_payment"),
-            ("revenue_total_custom", REVENUE_TOTAL_CUSTOM_SQL, "total_payment"),
-            ("revenue_total_products", REVENUE_TOTAL_PRODUCTS_SQL, "total_payment"),
-            ("active_months", ACTIVE_MONTHS_SQL, None),
-            ("units_per_product", UNITS_PER_PRODUCT_SQL.replace("ORDER BY total_amount, bf.id_bflower", ""),
-             "total_amount")]
-    parts = []
-    for name, sql, measure in sets:
-        value = f"CAST(SUM({measure}) AS DECIMAL(38,2))" if measure else "CAST(NULL AS DECIMAL(38,2))"
-        parts.append(f"SELECT '{name}' AS result_set, COUNT(*) AS rows, {value} AS value FROM ({sql}) s")
-    return "\nUNION ALL\n".join(parts)
-
-
-ADMIN_DASHBOARD_SQL = _dashboard_sql()

@@ -8,6 +8,7 @@ running at scale and are set here in one place:
   any implicit conversion must not depend on the machine running the job.
 * Adaptive execution with skew-join splitting: one product can hold a tenth of
   all order lines and one account a few percent of all bills.
+* Stream state in RocksDB: it may outgrow an executor's memory.
 * No web UI: batch jobs do not need it.
 """
 
@@ -24,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

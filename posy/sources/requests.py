@@ -54,10 +54,12 @@ def cart_items(path: str = "$.cart") -> Column:
 
 def _route_rules() -> list[tuple[str, Column]]:
     cart = cart_items()
-    amount = field("$.amount", "decimal(38,6)")
+    amount = field("$.amount", "double")
+    # A boolean would convert to a number.
+    logical = F.coalesce(field("$.amount").isin("true", "false"), F.lit(False))
     return [
         ("/add_cart", present(field("$.id_bflower")) & present(field("$.user_id"))
-         & amount.isNotNull() & (amount != 0)),
+         & amount.isNotNull() & (amount != 0) & ~logical),
         ("/update_detail_cart", present(field("$.id"))),
         ("/del_detail_cart", present(field("$.bill_detail_id"))),
         ("/payment_insert_bill", present(field("$.user_id")) & (F.coalesce(F.size(cart), F.lit(0)) > 0)),
@@ -89,7 +91,7 @@ def parsed_requests_from_once(once: DataFrame) -> DataFrame:
     # generator, so a later filter on validity cannot substitute the parse into
     # its condition and parse the body again for every field it reads.
     parsed = once.select("*", F.explode(F.array(F.try_parse_json("body"))).alias("v")).withColumn(
-        "_object", F.col("v").isNotNull() & F.ltrim(F.col("body")).startswith("{"))
+        "_object", F.col("v").isNotNull() & F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{"))
     rule = F.lit(None).cast("boolean")
     for route, ok in reversed(_route_rules()):
         rule = F.when(F.col("route") == route, F.coalesce(ok, F.lit(False))).otherwise(rule)
@@ -104,6 +106,13 @@ def parsed_requests_from_once(once: DataFrame) -> DataFrame:
             .select("request_id", "received_at", "route", "user_id", "body", "v", "is_valid", "reason"))
 
 
+def also_required(parsed: DataFrame, ok: Column, reason: str) -> DataFrame:
+    """``parsed`` requests, of which valid ones without ``ok`` become invalid for ``reason``."""
+    fails = F.col("is_valid") & ~F.coalesce(ok, F.lit(False))
+    return (parsed.withColumn("reason", F.when(fails, F.lit(reason)).otherwise(F.col("reason")))
+            .withColumn("is_valid", F.col("reason").isNull()))
+
+
 def valid_requests(shop_requests: DataFrame, route: str) -> DataFrame:
     """Valid requests of one route, each once (body in ``v``)."""
     return parsed_requests(shop_requests.where(F.col("route") == route)).where(F.col("is_valid"))

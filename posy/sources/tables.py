@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from posy.sources.schema import SHOP_SCHEMAS, column_names
 
 
-# Planning statistics of table folders, per Spark application (see ShopTables.stat).
-_FOLDER_STATS: dict[tuple[str, str, str], object] = {}
-
 
 class ShopTables:
     """The shop's tables, read lazily from one folder or given as DataFrames.
@@ -28,8 +25,6 @@ class ShopTables:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._stats: dict[str, object] = {}
-        self._replaced = bool(frames) and root is not None
 
     @classmethod
     def of(cls, spark: SparkSession, source: "ShopTables | str") -> "ShopTables":
@@ -67,29 +62,10 @@ class ShopTables:
                 self._frames[name] = self.spark.read.schema(SHOP_SCHEMAS[name]).parquet(self.path(name))
         return self._frames[name]
 
-    def stat(self, name: str, compute):
-        """A planning statistic of these tables, computed on first use and kept.
-
-        Statistics only steer the choice between plans with identical results.
-        Tables read from a folder keep them for the Spark application (a table
-        folder is a snapshot: changes are written as new versions elsewhere);
-        tables given as DataFrames keep them on this object, and a new table
-        version (``with_tables``) starts without them.
-        """
-        if self.root is not None and not self._replaced:
-            key = (self.spark.sparkContext.applicationId, self.root, name)
-            if key not in _FOLDER_STATS:
-                _FOLDER_STATS[key] = compute()
-            return _FOLDER_STATS[key]
-        if name not in self._stats:
-            self._stats[name] = compute()
-        return self._stats[name]
-
     def with_tables(self, **frames: DataFrame) -> "ShopTables":
         """A copy where the named tables are replaced, e.g. by new versions."""
         out = ShopTables(self.spark, self.root, self._frames)
         out._frames.update(frames)
-        out._replaced = True
         return out
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -21,12 +21,11 @@ from posy.sources.schema import SHOP_SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of ``table`` arriving in ``folder`` (``<table>*.parquet``), as a stream."""
-    reader = (spark.readStream.schema(SHOP_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """The files of ``table`` arriving in ``folder`` (``<table>*.parquet``, each a file or a folder of part files), as a stream."""
+    reader = spark.readStream.schema(SHOP_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -36,11 +35,20 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """What micro-batches wrote to ``path``; None before the first one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Per key, the row written by the latest micro-batch (empty if nothing was written)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    df = _written(spark, path)
+    if df is None:
         return spark.createDataFrame([], schema)
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_row"))
@@ -49,10 +57,8 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str)
 
 def all_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every row written by any micro-batch, without the batch_id column."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    df = _written(spark, path)
+    return spark.createDataFrame([], schema) if df is None else df.drop("batch_id")
 
 
 def fresh_run(spark: SparkSession, job: str) -> str:

@@ -7,8 +7,8 @@
   order lines arrive.
 
 Repeated deliveries are removed with streaming de-duplication on the request or
-line id; that state keeps every id seen (exact, whatever the lateness), which a
-RocksDB state store holds on disk at scale.  ``dedup_horizon`` bounds it with a
+line id; that state keeps every id seen (exact, whatever the lateness), which the
+session's RocksDB state store holds on disk.  ``files_per_batch`` bounds a micro-batch.  ``dedup_horizon`` bounds it with a
 watermark on the event time when the source guarantees a lateness limit.
 
 Each ``start_*`` function returns the running query; the functions named like
@@ -50,13 +50,13 @@ PARSED_SCHEMA = "request_id BIGINT, received_at TIMESTAMP_NTZ, route STRING, use
 
 def start_requests_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
                           available_now: bool = True, trigger_interval: str = "1 minute",
-                          dedup_horizon: str | None = None) -> StreamingQuery:
+                          dedup_horizon: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Parse the request log arriving in ``source`` into ``out``.
 
     Per micro-batch: ``out/parsed`` (every request once with is_valid),
     ``out/requests/<route>`` typed valid requests, ``out/requests/_quarantine``.
     """
-    requests = _once(table_stream(spark, source, "shop_requests"), "request_id", "received_at", dedup_horizon)
+    requests = _once(table_stream(spark, source, "shop_requests", files_per_batch), "request_id", "received_at", dedup_horizon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_requests_from_once(batch).persist()
@@ -96,7 +96,8 @@ def cart_start_state(start: ShopTables) -> tuple[DataFrame, DataFrame]:
 def start_cart_stream(spark: SparkSession, source: str, start_tables, out: str, checkpoint: str,
                       available_now: bool = True, trigger_interval: str = "1 minute",
                       dedup_horizon: str | None = None,
-                      start_state: tuple[DataFrame, DataFrame] | None = None) -> StreamingQuery:
+                      start_state: tuple[DataFrame, DataFrame] | None = None,
+                      files_per_batch: int | None = None) -> StreamingQuery:
     """Keep per-(user, product) cart lines current from the add-to-cart requests arriving in ``source``.
 
     The stream holds running totals per key (summed amount, earliest request's
@@ -107,7 +108,7 @@ def start_cart_stream(spark: SparkSession, source: str, start_tables, out: str,
     them yourself when the stream ends, else they stay cached for the session.
     """
     start = ShopTables.of(spark, start_tables)
-    log = table_stream(spark, source, "shop_requests").where(F.col("route") == "/add_cart")
+    log = table_stream(spark, source, "shop_requests", files_per_batch).where(F.col("route") == "/add_cart")
     once = _once(log, "request_id", "received_at", dedup_horizon)
     parsed = (parsed_requests_from_once(once).where(F.col("is_valid"))
               .select("request_id", "received_at", field("$.user_id").alias("cart_user"),
@@ -149,7 +150,7 @@ REVENUE_SCHEMA = "month STRING, total_payment DECIMAL(38,2)"
 
 def start_revenue_by_month(spark: SparkSession, source: str, bills_tables, out: str, checkpoint: str,
                            available_now: bool = True, trigger_interval: str = "1 minute",
-                           dedup_horizon: str | None = None) -> StreamingQuery:
+                           dedup_horizon: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep monthly catalog-product revenue current from order lines arriving in ``source``.
 
     Lines are joined to the (fixed) bill table; the running sum per month is
@@ -158,7 +159,7 @@ def start_revenue_by_month(spark: SparkSession, source: str, bills_tables, out:
     bills = (ShopTables.of(spark, bills_tables).bill_flower
              .where(F.col("delete_up").isNull() & (F.col("status_send") >= 1))
              .select(F.col("id_bill_flower").alias("_bill"), month_of("create_up").alias("month")))
-    lines = table_stream(spark, source, "bill_detail_flower")
+    lines = table_stream(spark, source, "bill_detail_flower", files_per_batch)
     if dedup_horizon:
         raise ValueError("order lines carry no event time to bound de-duplication with")
     once = lines.dropDuplicates(["id_detail_flower"])

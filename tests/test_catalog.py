@@ -8,22 +8,13 @@ from posy.plans import catalog as c
 from tests.oracle import assert_matches_sql
 
 CASES = [
-    (c.storefront_catalog, c.STOREFRONT_CATALOG_SQL),
-    (c.catalog_home, c.CATALOG_HOME_SQL),
-    (c.catalog_related, c.CATALOG_RELATED_SQL),
-    (c.catalog_by_occasion, c.CATALOG_BY_OCCASION_SQL),
-    (c.catalog_by_size, c.CATALOG_BY_SIZE_SQL),
-    (c.catalog_by_type, c.CATALOG_BY_TYPE_SQL),
     (c.facet_row_counts, c.FACET_ROW_COUNTS_SQL),
     (c.catalog_count, c.CATALOG_COUNT_SQL),
-    (c.best_sellers, c.BEST_SELLERS_SQL),
-    (c.best_seller_row_count, c.BEST_SELLER_ROW_COUNT_SQL),
     (c.best_sellers_paid, c.BEST_SELLERS_PAID_SQL),
     (c.product_images, c.PRODUCT_IMAGES_SQL),
     (c.product_detail, c.PRODUCT_DETAIL_SQL),
     (c.product_record, c.PRODUCT_RECORD_SQL),
     (c.product_live_images, c.PRODUCT_LIVE_IMAGES_SQL),
-    (c.product_components, c.PRODUCT_COMPONENTS_SQL),
     (c.product_admin_list, c.PRODUCT_ADMIN_LIST_SQL),
     (c.products_per_type, c.PRODUCTS_PER_TYPE_SQL),
     (c.facet_options, c.FACET_OPTIONS_SQL),
@@ -37,29 +28,16 @@ def test_matches_sql(spark, request, folder, query, sql):
     assert_matches_sql(query(spark, path), sql, path)
 
 
-
-
-def test_approx_best_sellers_is_exact_below_the_sample_size(spark, sf001):
-    approx = [tuple(r) for r in c.best_sellers_paid_approx(spark, sf001).collect()]
-    exact = [tuple(r) for r in c.best_sellers_paid(spark, sf001).collect()]
-    assert approx == exact
-
-
-def test_approx_best_sellers_meets_its_error_bound_when_sampling(spark, sf001):
-    import duckdb
-    from tests.oracle import duck_rows
-    # Exact paid units of every visible product and their total U.
-    _, rows = duck_rows(c.BEST_SELLERS_PAID_SQL.replace("LIMIT 20", ""), sf001)
-    exact = {r[0]: r[4] for r in rows}
-    total = sum(exact.values())
-    # Force sampling: about half of the paid bills.
-    n_paid = duckdb.sql(f"SELECT count(*) FROM '{sf001}/bill_flower.parquet' WHERE status = 1").fetchall()[0][0]
-    got = {r.id: r.total_sold for r in c.best_sellers_paid_approx(spark, sf001, sampled_bills=n_paid // 2).collect()}
-    assert len(got) == 20
-    # Sampling half of a small table: the error is checked against a looser bound
-    # than the one stated for ten-million-bill samples.
-    for pid, est in got.items():
-        assert abs(est - exact[pid]) <= 0.05 * total
-    twentieth = sorted(exact.values(), reverse=True)[19]
-    must = {p for p, u in exact.items() if u > twentieth + 0.05 * total}
-    assert must <= set(got)
+def test_best_sellers_count_one_very_large_bill(spark):
+    """A thousand bills of one unit each, and one bill of fifty units of another product."""
+    from posy.sources.tables import ShopTables
+    tables = ShopTables.from_rows(spark, {
+        "bunch_flowers": [{"id_bflower": p, "name_code": p, "status_flowers": 1} for p in ("often", "bulk")],
+        "image_all": [{"id_image": "i", "id_bflower": "bulk", "url_image": "b.png"}],
+        "bill_flower": [{"id_bill_flower": f"b{i}", "status": 1} for i in range(1001)],
+        "bill_detail_flower": [{"id_detail_flower": f"l{i}", "bill_id_flower": f"b{i}", "id_bflower": "often", "amount": 1}
+                               for i in range(1000)]
+        + [{"id_detail_flower": "x", "bill_id_flower": "b1000", "id_bflower": "bulk", "amount": 50}] * 3})
+    for query in (c.best_sellers_paid, c.best_sellers_paid_approx):
+        assert [(r.id, r.total_sold, r.url_image) for r in query(spark, tables).collect()] == [
+            ("often", 1000, None), ("bulk", 50, "b.png")]

@@ -86,17 +86,11 @@ def test_request_field_helpers(spark):
     assert got == [("ann@shop.example", 3), ("x@y", None), ("z", None)]
 
 
-def test_hot_bill_switches_plan_without_changing_rows(spark, monkeypatch):
-    from posy.operators import lines as L
-    rows = [(f"h{i}", "hot", 1) for i in range(400)] + [(f"c{i}", f"b{i}", 2) for i in range(100)]
-    rows += [("h0", "hot", 1)] * 50                       # a large group of copies
+def test_each_line_of_a_large_bill_counts_once(spark):
+    from posy.operators.lines import lines_with_bills
+    rows = [(f"h{i}", "large", 1) for i in range(400)] + [(f"c{i}", f"b{i}", 2) for i in range(100)]
+    rows += [("h0", "large", 1)] * 50 + [("n", None, 1)]
     lines = spark.createDataFrame(rows, "id_detail_flower STRING, bill_id_flower STRING, amount INT")
-    bills = spark.createDataFrame([("hot", 1)] + [(f"b{i}", 2) for i in range(100)], "id_bill_flower STRING, s INT")
-    monkeypatch.setattr(L, "HOT_SAMPLE", 1.0)
-    monkeypatch.setattr(L, "HOT_MIN_HITS", 10)
-    assert L.has_hot_bill(lines)
-    hot_rows = sorted(map(tuple, L.lines_with_bills(lines, bills, ["amount"], ["s"]).collect()))
-    monkeypatch.setattr(L, "HOT_MIN_HITS", 10**9)
-    assert not L.has_hot_bill(lines)
-    cold_rows = sorted(map(tuple, L.lines_with_bills(lines, bills, ["amount"], ["s"]).collect()))
-    assert hot_rows == cold_rows and len(hot_rows) == 500
+    bills = spark.createDataFrame([("large", 1)] + [(f"b{i}", 2) for i in range(100)], "id_bill_flower STRING, s INT")
+    found = sorted(tuple(r) for r in lines_with_bills(lines, bills, ["amount"], ["s"]).select("id_detail_flower", "s").collect())
+    assert found == sorted({(line, 1 if bill == "large" else 2) for line, bill, _ in rows if bill})

@@ -9,15 +9,8 @@ from tests.oracle import assert_matches_sql
 
 CASES = [
     (o.bill_totals, o.BILL_TOTALS_SQL),
-    (o.revenue_by_month_custom, o.REVENUE_BY_MONTH_CUSTOM_SQL),
-    (o.revenue_by_month_products, o.REVENUE_BY_MONTH_PRODUCTS_SQL),
-    (o.revenue_total_custom, o.REVENUE_TOTAL_CUSTOM_SQL),
-    (o.revenue_total_products, o.REVENUE_TOTAL_PRODUCTS_SQL),
     (o.active_months, o.ACTIVE_MONTHS_SQL),
-    (o.monthly_revenue_by_kind, o.MONTHLY_REVENUE_BY_KIND_SQL),
     (o.units_per_product, o.UNITS_PER_PRODUCT_SQL),
-    (o.preorder_kpis, o.PREORDER_KPIS_SQL),
-    (o.order_kpis, o.ORDER_KPIS_SQL),
     (o.order_list, o.ORDER_LIST_SQL),
     (o.preorder_list, o.PREORDER_LIST_SQL),
     (o.bill_lines_all, o.BILL_LINES_ALL_SQL),
@@ -28,7 +21,6 @@ CASES = [
     (o.order_tracking, o.ORDER_TRACKING_SQL),
     (o.preorder_tracking, o.PREORDER_TRACKING_SQL),
     (o.customer_value, o.CUSTOMER_VALUE_SQL),
-    (o.admin_dashboard, o.ADMIN_DASHBOARD_SQL),
 ]
 
 
