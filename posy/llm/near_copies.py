@@ -174,10 +174,15 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     """
     groups = near_copy_groups(docs).where("n_shingles > 0")
     kept = groups.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("keep"))
-    kept = kept.select(F.col("keep.doc_id").alias("doc_id"), F.col("keep.text_key").alias("text_key"))
+    # One key for id and text: rows are dealt out once, for the join and for repeated rows alike.
+    kept = kept.select(_id_and_text("keep.doc_id", "keep.text_key").alias("key"))
+    worded = F.rlike(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
-                       row_key(F.col("text")).alias("key"), F.rlike(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]"))
-                       .alias("worded"))
-    single = rows.where("worded").dropDuplicates(["id", "key"])
-    chosen = single.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left_semi")
+                       row_key(F.col("text")).alias("text_key"), worded.alias("worded"))
+    keyed = rows.where("worded").select(_id_and_text("id", "text_key").alias("key"), "row")
+    chosen = keyed.join(kept, "key", "left_semi").dropDuplicates(["key"])
     return chosen.select("row.*").unionByName(rows.where("NOT worded").select("row.*"))
+
+
+def _id_and_text(id_col: str, key_col: str) -> Column:
+    return row_key(F.col(id_col), F.col(f"{key_col}.a"), F.col(f"{key_col}.b"))
