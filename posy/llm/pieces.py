@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 
@@ -127,9 +127,17 @@ def decode_pieces(spark: SparkSession, ids: Column, model: bytes) -> Column:
     return arrow_udf(work, "string")(ids)
 
 
-def round_trip(docs, model: bytes):
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, piece_ids, n_pieces, restored`` for every document; ``restored`` tells whether decoding gives its text."""
-    spark = docs.sparkSession
-    encoded = docs.select("doc_id", "text", encode_pieces(spark, F.col("text"), model).alias("piece_ids"))
-    return encoded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
-                          F.col("text").eqNullSafe(decode_pieces(spark, F.col("piece_ids"), model)).alias("restored"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def work(texts: pa.Array) -> pa.Array:
+        pieces = _pieces(shared.value)
+        ids = pieces.encode(texts)
+        restored = [a == b for i in range(0, len(texts), 500)
+                    for a, b in zip(texts.slice(i, 500).to_pylist(), pieces.decode(ids.slice(i, 500)).to_pylist(), strict=True)]
+        return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
+
+    both = arrow_udf(lambda texts: in_pieces(work, texts), "piece_ids array<int>, restored boolean")
+    return (docs.select("doc_id", both(F.col("text")).alias("s"))
+            .select("doc_id", "s.piece_ids", F.coalesce(F.size("s.piece_ids"), F.lit(0)).alias("n_pieces"), "s.restored"))
