@@ -8,6 +8,7 @@ is kept while words share it: a walk, depth first, through the tree of all words
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from posy.llm.words import in_pieces
 
 #: Words whose ids a worker remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class Pieces:
@@ -77,16 +78,18 @@ class Pieces:
         words = {word for text in split for word in text}
         if len(self.known) + len(words) > REMEMBERED:
             self.known = {}
-        self.known |= self.encode_sorted(sorted(words - self.known.keys()))
+        self.known |= self.encode_sorted(sorted(words.difference(self.known)))
         packed = [b"".join(map(self.known.__getitem__, text)) for text in split]
         ends = np.append(0, np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)).astype(np.int32)
         ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
         return pa.ListArray.from_arrays(pa.array(ends), ids, mask=texts.is_null() if texts.null_count else None)
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        spelled = self.spelled
-        return pa.array([None if x is None else b"".join([spelled[i] for i in x])[1:].decode() for x in ids.to_pylist()],
-                        pa.string())
+        ends = ids.offsets.to_numpy()
+        low = ends[0]
+        parts = [self.spelled[i] for i in ids.values[low:ends[-1]].to_numpy(zero_copy_only=False).tolist()]
+        texts = [b"".join(parts[a:b])[1:].decode() for a, b in pairwise((ends - low).tolist())]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -21,7 +21,7 @@ from posy.llm.running import running_totals
 from posy.llm.words import in_pieces
 
 #: Words whose ids a worker remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20), "compression": "zstd"}
 
@@ -51,7 +51,7 @@ class Encoder:
         words = {word for text in split for word in text[1:]}
         if len(self.known) + len(words) > REMEMBERED:
             self.known = {}
-        new = list(words - self.known.keys())
+        new = list(words.difference(self.known))
         self.known |= zip(new, self._encode([" " + word for word in new]), strict=True)
         packed = [first + b"".join(map(self.known.__getitem__, text[1:])) + self.end
                   for first, text in zip(self._encode([text[0] for text in split]), split, strict=True)]
