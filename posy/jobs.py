@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from posy.plans import (accounts, carts, catalog, checkout, deletes, fulfilment, intake, integrity, materials,
-                        orders, replay)
+                        orders, replay, reports)
 from posy.streaming import jobs as streams
 
 # Every query of (spark, tables) returning a DataFrame, by name.
@@ -67,6 +67,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_tracking": orders.order_tracking,
     "preorder_tracking": orders.preorder_tracking,
     "customer_value": orders.customer_value,
+    "bought_together": reports.bought_together,
+    "customer_cohorts": reports.customer_cohorts,
+    "sales_by_facet": reports.sales_by_facet,
+    "payment_methods": catalog.payment_methods,
     "parse_requests": intake.parse_requests,
     "order_totals_from_cart": intake.order_totals_from_cart,
     "cart_add_batch": carts.cart_add_batch,

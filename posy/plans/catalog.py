@@ -331,18 +331,31 @@ GROUP BY bf.id_bflower, bf.name_code, f.amount_flower, f.ratio_flower, bf.id_flo
 
 
 def products_per_type(spark: SparkSession, tables) -> DataFrame:
-    """Visible products per flower type (the type table is not exported; the id stands in)."""
+    """Visible products per live flower type, with the type's name; types without any have no row."""
     t = ShopTables.of(spark, tables)
-    return (t.bunch_flowers.where(visible_product() & F.col("typef_id").isNotNull())
-            .groupBy("typef_id").agg(F.count(F.lit(1)).alias("data")))
+    counts = (t.bunch_flowers.where(visible_product() & F.col("typef_id").isNotNull())
+              .groupBy(F.col("typef_id").alias("id_tf")).agg(F.count(F.lit(1)).alias("data")))
+    types = (t.facets.where(F.col("type_name").isNotNull() & F.col("type_delete_up").isNull())
+             .select(F.col("id").alias("id_tf"), F.col("type_name").alias("name")))
+    return counts.join(types, "id_tf").select("id_tf", "name", "data")
 
 
 PRODUCTS_PER_TYPE_SQL = """
-SELECT typef_id, COUNT(*) AS data FROM bunch_flowers
-WHERE delete_up IS NULL AND status_flowers = 1 AND typef_id IS NOT NULL GROUP BY typef_id
+WITH shown AS (SELECT typef_id FROM bunch_flowers WHERE status_flowers = 1 AND delete_up IS NULL)
+SELECT id AS id_tf, type_name AS name, (SELECT COUNT(*) FROM shown WHERE typef_id = id) AS data
+FROM facets WHERE type_delete_up IS NULL AND type_name IS NOT NULL AND id IN (SELECT typef_id FROM shown)
 """
 
 
+def payment_methods(spark: SparkSession, tables) -> DataFrame:
+    """Live payment methods shown at checkout."""
+    t = ShopTables.of(spark, tables)
+    return t.payment.where(F.col("delete_up").isNull()).select("id", "name_bank", "image")
+
+
+PAYMENT_METHODS_SQL = "SELECT id, name_bank, image FROM payment WHERE delete_up IS NULL"
+
+
 def facet_options(spark: SparkSession, tables) -> DataFrame:
     """Facet values in use (type, occasion, style, size) with live and visible product counts.
 

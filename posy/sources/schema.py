@@ -48,11 +48,17 @@ SHOP_SCHEMAS: dict[str, str] = {
     "accessories": (
         "id_acc BIGINT, name_acc STRING, price_acc DECIMAL(18,2), img_acc STRING, amount_acc INT, "
         "status_acc INT, delete_at TIMESTAMP_NTZ"),
+    "facets": (
+        "id BIGINT, type_name STRING, type_status INT, type_delete_up TIMESTAMP_NTZ, chance_name STRING, "
+        "chance_status INT, chance_delete_up TIMESTAMP_NTZ, style_name STRING, style_status INT, "
+        "style_delete_up TIMESTAMP_NTZ, scalar_name STRING, scalar_status INT, scalar_delete_up TIMESTAMP_NTZ, "
+        "color_name STRING, color_delete_up TIMESTAMP_NTZ"),
+    "payment": "id BIGINT, name_bank STRING, image STRING, delete_up TIMESTAMP_NTZ",
     "shop_requests": (
         "request_id BIGINT, received_at TIMESTAMP_NTZ, route STRING, user_id STRING, body STRING"),
 }
 
-# The eleven exported shop tables (everything except the request log).
+# The eleven tables that requests change.
 EXPORTED_TABLES = [
     "bunch_flowers", "image_all", "user_customers", "send_flowers", "bill_flower",
     "bill_detail_flower", "detail_flowers", "flowers", "paper", "paper_money", "accessories",

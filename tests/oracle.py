@@ -11,7 +11,7 @@ import duckdb
 SHOP_TABLES = [
     "bunch_flowers", "image_all", "user_customers", "send_flowers", "bill_flower",
     "bill_detail_flower", "detail_flowers", "flowers", "paper", "paper_money", "accessories",
-    "shop_requests",
+    "shop_requests", "facets", "payment",
 ]
 
 
