@@ -18,10 +18,11 @@ from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
 from posy.llm.running import running_totals
+from posy.llm.shared import stored
 from posy.llm.words import in_pieces
 
 #: Words whose ids a worker remembers between batches.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "1000", "orc.stripe.size": str(64 << 20), "compression": "zstd"}
 
@@ -38,6 +39,7 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.model._resize_cache(0)  # each word comes once, so the model's own cache only costs time
         self.end = np.array([end_id], np.int32).tobytes()
         self.known: dict[str, bytes] = {}
 
@@ -95,7 +97,8 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     The checksum is that of the ids as little-endian unsigned 32-bit integers.
     """
     held = spark.read.orc(folder)
-    sizes = held.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        arrow_udf(_checksums, "long")(F.col("ids")).alias("ids_crc32"))
+    # Stored, because dealing rows into ranges reads them twice.
+    sizes = stored(held.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                               arrow_udf(_checksums, "long")(F.col("ids")).alias("ids_crc32")), "token_counts")
     return (running_totals(sizes, ["doc_id", "ids_crc32"], ["n_tokens"])
             .select("doc_id", F.col("n_tokens_before").alias("start"), "n_tokens", "ids_crc32"))
