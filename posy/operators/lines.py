@@ -52,3 +52,13 @@ def lines_with_bills(lines: DataFrame, bills: DataFrame, line_columns: Sequence[
     left = lines_by_bill(lines, line_columns)
     right = bills.select(F.col("id_bill_flower").alias("_bill_key"), *bill_columns)
     return left.join(right, left[BILL_OF_LINE] == right["_bill_key"], "inner").drop("_bill_key")
+
+
+def with_recipe(lines: DataFrame, key: str, recipes: DataFrame, recipe_key: str) -> DataFrame:
+    """Each line with the columns of its recipe, null where it has none.
+
+    Lines without ``key`` bypass the join, so that they don't meet in one task.
+    """
+    named = lines.where(F.col(key).isNotNull())
+    found = named.join(recipes, named[key] == recipes[recipe_key], "left").drop(recipe_key)
+    return found.unionByName(lines.where(F.col(key).isNull()), allowMissingColumns=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from posy.functions.columns import line_value, month_of
 from posy.operators.images import keeps_after_image_filter, with_images
-from posy.operators.lines import distinct_lines, lines_by_bill, lines_with_bills
+from posy.operators.lines import distinct_lines, lines_by_bill, lines_with_bills, with_recipe
 from posy.plans.catalog import storefront_rows, with_material_names
 from posy.sources.tables import ShopTables
 
@@ -435,7 +435,7 @@ def material_demand_products(spark: SparkSession, tables) -> DataFrame:
     lines = distinct_lines(t.bill_detail_flower, ["bill_id_flower", "id_bflower"])
     recipe = t.bunch_flowers.select(F.col("id_bflower").alias("_p"), "id_flower", "acc_id", "paper_m_id",
                                     "paper_id")
-    return (lines.join(recipe, lines["id_bflower"] == recipe["_p"], "left")
+    return (with_recipe(lines, "id_bflower", recipe, "_p")
             .select("bill_id_flower", "id_detail_flower", "id_bflower", "id_flower", "acc_id", "paper_m_id",
                     "paper_id"))
 
@@ -452,7 +452,7 @@ def material_demand_custom(spark: SparkSession, tables) -> DataFrame:
     t = ShopTables.of(spark, tables)
     lines = distinct_lines(t.bill_detail_flower, ["bill_id_flower", "id_bflower", "id_create_bflower"])
     bundles = t.detail_flowers.select(F.col("id_df").alias("_df"), "flower_id", "acc_id", "pm_id", "paper_id")
-    return (lines.join(bundles, lines["id_create_bflower"] == bundles["_df"], "left")
+    return (with_recipe(lines, "id_create_bflower", bundles, "_df")
             .select("bill_id_flower", "id_detail_flower", "id_bflower", "flower_id", "acc_id", "pm_id",
                     "paper_id"))
 
