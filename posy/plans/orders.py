@@ -544,7 +544,10 @@ def preorder_tracking(spark: SparkSession, tables) -> DataFrame:
         ["user_customers_id", "status_send", "send_flowers_id", "create_up"])
     deleted_products = (t.bunch_flowers.where(F.col("delete_up").isNotNull())
                         .select(F.col("id_bflower").alias("_gone")))
-    lines = lines.join(deleted_products, lines["id_bflower"] == deleted_products["_gone"], "left_anti")
+    # Most custom lines name no product; their own ids spread them over the join's tasks.
+    product = F.coalesce(lines["id_bflower"], lines["id_detail_flower"])
+    lines = lines.join(deleted_products, lines["id_bflower"].isNotNull() & (product == deleted_products["_gone"]),
+                       "left_anti")
     bundles = t.detail_flowers.select(F.col("id_df").alias("_df"), "flower_id", "paper_id", "pm_id", "acc_id")
     rows = lines.join(bundles, lines["id_create_bflower"] == bundles["_df"], "left")
     rows = _bundle_material_names(rows, t, {
