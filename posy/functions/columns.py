@@ -79,6 +79,14 @@ def whole_number(value: Column | str) -> Column:
     return F.when(dec == F.floor(dec), dec.try_cast("int"))
 
 
+def exact_number(value: Column | str, type_: str) -> Column:
+    """A JSON field holding a number or numeric text, as ``type_``; null if that cannot hold it exactly."""
+    value = F.col(value) if isinstance(value, str) else value
+    exact = F.trim(value).try_cast("decimal(38,18)")
+    typed = exact.try_cast(type_)
+    return F.when(typed.try_cast("decimal(38,18)") == exact, typed)
+
+
 def present(value: Column | str) -> Column:
     """A request field counts as given: not missing, not null, not the empty string."""
     value = F.col(value) if isinstance(value, str) else value

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from posy.plans import (accounts, carts, catalog, checkout, deletes, fulfilment, intake, integrity, materials,
-                        orders, replay, reports)
+                        orders, replay, reports, staff_edits)
 from posy.streaming import jobs as streams
 
 # Every query of (spark, tables) returning a DataFrame, by name.
@@ -88,6 +88,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "pending_material_demand": fulfilment.pending_material_demand,
     "admin_soft_deletes": deletes.admin_soft_deletes,
     "soft_delete_cascade": deletes.soft_delete_cascade,
+    "order_edits": staff_edits.order_edits,
+    "catalog_edits": staff_edits.catalog_edits,
     "load_shop_tables": integrity.load_shop_tables,
     "dangling_references": integrity.dangling_references,
     "replay_requests": replay.replay_requests,
@@ -158,6 +160,13 @@ def _cascade(spark, tables, keep=None):
     return {"summary": r.summary, **r.tables}
 
 
+def _staff_edits(apply):
+    def run(spark, tables, keep=None):
+        r = apply(spark, tables, keep=keep)
+        return {"summary": r.summary, "_quarantine": r.quarantine, **r.tables}
+    return run
+
+
 # Change jobs: name -> function of (spark, tables, keep=None) giving the tables to write.  ``keep`` is
 # applied to the part that several outputs share (the command line persists it while writing).
 CHANGE_JOBS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
@@ -173,4 +182,6 @@ CHANGE_JOBS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "deplete_stock_with_accessories": _deplete(True),
     "admin_soft_deletes": _admin_deletes,
     "soft_delete_cascade": _cascade,
+    "order_edits": _staff_edits(staff_edits.apply_order_edits),
+    "catalog_edits": _staff_edits(staff_edits.apply_catalog_edits),
 }

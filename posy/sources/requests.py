@@ -85,20 +85,28 @@ def parsed_requests(shop_requests: DataFrame) -> DataFrame:
     return parsed_requests_from_once(shop_requests.distinct())
 
 
+def with_body(once: DataFrame) -> DataFrame:
+    """``once`` with the parsed ``body`` as VARIANT ``v``, and whether it ``is_object``.
+
+    The body is parsed once per request: ``v`` comes out of a one-element generator, so a
+    later filter on validity cannot substitute the parse into its condition and parse the
+    body again for every field it reads.
+    """
+    return once.select("*", F.explode(F.array(F.try_parse_json("body"))).alias("v")).withColumn(
+        "is_object", F.col("v").isNotNull() & F.coalesce(
+            F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{"), F.lit(False)))
+
+
 def parsed_requests_from_once(once: DataFrame) -> DataFrame:
     """:func:`parsed_requests` for a log already holding each request once (e.g. a stream)."""
-    # The body is parsed once per request: ``v`` comes out of a one-element
-    # generator, so a later filter on validity cannot substitute the parse into
-    # its condition and parse the body again for every field it reads.
-    parsed = once.select("*", F.explode(F.array(F.try_parse_json("body"))).alias("v")).withColumn(
-        "_object", F.col("v").isNotNull() & F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{"))
+    parsed = with_body(once)
     rule = F.lit(None).cast("boolean")
     for route, ok in reversed(_route_rules()):
         rule = F.when(F.col("route") == route, F.coalesce(ok, F.lit(False))).otherwise(rule)
     # The rule is evaluated once into its own column; the reason reads it twice.
-    parsed = parsed.withColumn("_rule", F.when(F.col("_object"), rule))
+    parsed = parsed.withColumn("_rule", F.when(F.col("is_object"), rule))
     reason = (F.when(F.col("v").isNull(), F.lit("body is not valid JSON"))
-              .when(~F.col("_object"), F.lit("body is not a JSON object"))
+              .when(~F.col("is_object"), F.lit("body is not a JSON object"))
               .when(F.col("_rule").isNull(), F.lit("unknown route"))
               .when(~F.col("_rule"), F.lit("required field missing or invalid")))
     return (parsed.withColumn("reason", reason)

@@ -56,6 +56,8 @@ SHOP_SCHEMAS: dict[str, str] = {
     "payment": "id BIGINT, name_bank STRING, image STRING, delete_up TIMESTAMP_NTZ",
     "shop_requests": (
         "request_id BIGINT, received_at TIMESTAMP_NTZ, route STRING, user_id STRING, body STRING"),
+    "staff_edits": (
+        "request_id BIGINT, received_at TIMESTAMP_NTZ, route STRING, user_id STRING, body STRING"),
 }
 
 # The eleven tables that requests change.
