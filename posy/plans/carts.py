@@ -16,7 +16,7 @@ from posy.functions.columns import MAX_INT, as_int, whole_number
 from posy.operators.changes import insert_rows, last_per_key, stable_id, update_by_key
 from posy.operators.lines import distinct_lines
 from posy.sources.requests import (PARSED_REQUESTS_SQL_CTE, also_required, field, parsed_requests,
-                                   quarantined_requests)
+                                   quarantined_requests, valid_requests)
 from posy.sources.tables import ShopTables
 
 CART_ADD_COLUMNS = ["user_id", "id_bflower", "amount", "price", "txt_send_flower", "created_bill"]
@@ -157,6 +157,20 @@ def cart_add_batch(spark: SparkSession, tables) -> DataFrame:
     return apply_cart_adds(spark, tables).summary
 
 
+def cart_line_edits(shop_requests: DataFrame) -> DataFrame:
+    """Valid /update_detail_cart requests with a whole-number amount."""
+    return (valid_requests(shop_requests, "/update_detail_cart")
+            .select("request_id", "received_at", field("$.id").alias("id_detail_flower"),
+                    whole_number(field("$.amount")).alias("amount"), field("$.txt_send_flower").alias("txt_send_flower"))
+            .where(F.col("amount").isNotNull()))
+
+
+def dropped_cart_lines(shop_requests: DataFrame) -> DataFrame:
+    """``request_id, received_at, line_id`` of valid /del_detail_cart requests."""
+    return valid_requests(shop_requests, "/del_detail_cart").select(
+        "request_id", "received_at", field("$.bill_detail_id").alias("line_id"))
+
+
 def cart_line_updates(spark: SparkSession, tables) -> DataFrame:
     """Customers' cart line edits: per existing line, the last edit's amount and card text."""
     return apply_cart_line_updates(spark, tables)[0]
@@ -169,13 +183,7 @@ def apply_cart_line_updates(spark: SparkSession, tables) -> tuple[DataFrame, Dat
     line by received_at then request_id wins; the line's deletion is not tested.
     """
     t = ShopTables.of(spark, tables)
-    parsed = (parsed_requests(t.shop_requests.where(F.col("route") == "/update_detail_cart"))
-              .where(F.col("is_valid")))
-    reqs = (parsed.select("request_id", "received_at", field("$.id").alias("id_detail_flower"),
-                          whole_number(field("$.amount")).alias("amount"),
-                          field("$.txt_send_flower").alias("txt_send_flower"))
-            .where(F.col("amount").isNotNull()))
-    last = last_per_key(reqs, ["id_detail_flower"], ["received_at", "request_id"])
+    last = last_per_key(cart_line_edits(t.shop_requests), ["id_detail_flower"], ["received_at", "request_id"])
     lines = distinct_lines(t.bill_detail_flower, ["bill_id_flower"])
     changed = (lines.join(last, "id_detail_flower", "inner")
                .select("id_detail_flower", "bill_id_flower", "amount", "txt_send_flower", "request_id"))
@@ -186,9 +194,7 @@ def apply_cart_line_updates(spark: SparkSession, tables) -> tuple[DataFrame, Dat
 def apply_cart_line_deletes(spark: SparkSession, tables) -> tuple[DataFrame, DataFrame]:
     """(removed lines, remaining bill_detail_flower) from the valid /del_detail_cart requests."""
     t = ShopTables.of(spark, tables)
-    parsed = (parsed_requests(t.shop_requests.where(F.col("route") == "/del_detail_cart"))
-              .where(F.col("is_valid")))
-    ids = parsed.select(field("$.bill_detail_id").alias("_id")).distinct()
+    ids = dropped_cart_lines(t.shop_requests).select(F.col("line_id").alias("_id")).distinct()
     lines = t.bill_detail_flower
     removed = (distinct_lines(lines, ["bill_id_flower", "id_bflower", "amount"])
                .join(ids, F.col("id_detail_flower") == ids["_id"], "left_semi"))

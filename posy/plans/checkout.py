@@ -69,6 +69,17 @@ class CheckoutResult:
     quarantine: DataFrame | None = None
 
 
+def _moves(reqs: DataFrame) -> DataFrame:
+    """Cart lines that checkouts name, each with the request that takes it along."""
+    return (reqs.select("request_id", "received_at", F.explode("items").alias("item")).where(_is_move())
+            .select("request_id", "received_at", _item("$.id_product").alias("line_id")))
+
+
+def cart_line_moves(t: ShopTables) -> DataFrame:
+    """``request_id, received_at, line_id`` of every cart line that a catalog checkout takes along."""
+    return _moves(payable_checkouts(t, "/payment_insert_bill"))
+
+
 def apply_checkout_products(spark: SparkSession, tables, keep=None) -> CheckoutResult:
     """Apply every valid catalog checkout request of the log."""
     t = ShopTables.of(spark, tables)
@@ -76,8 +87,7 @@ def apply_checkout_products(spark: SparkSession, tables, keep=None) -> CheckoutR
     if keep is not None:
         reqs = keep(reqs)
     items = reqs.select("request_id", F.posexplode("items").alias("pos", "item"))
-    moves = (items.where(_is_move())
-             .select("request_id", _item("$.id_product").alias("line_id")))
+    moves = _moves(reqs)
     line_ids = t.bill_detail_flower.select(F.col("id_detail_flower").alias("_line"))
     moved = moves.join(line_ids, moves["line_id"] == line_ids["_line"], "left_semi")
     moved_per_req = moved.groupBy("request_id").agg(F.count(F.lit(1)).alias("moved_lines"))
@@ -97,8 +107,7 @@ def apply_checkout_products(spark: SparkSession, tables, keep=None) -> CheckoutR
         _item("$.id_product").alias("id_bflower"), whole_number(_item("$.amount")).alias("amount"),
         _item("$.price", "decimal(18,2)").alias("price"), _item("$.txt_send").alias("txt_send_flower")))
     # A line moved by several requests goes to the bill of the latest one.
-    move_to = (moved.join(reqs.select("request_id", "received_at"), "request_id")
-               .groupBy("line_id").agg(F.max_by("request_id", F.struct("received_at", "request_id"))
+    move_to = (moved.groupBy("line_id").agg(F.max_by("request_id", F.struct("received_at", "request_id"))
                                        .alias("request_id"))
                .select(F.col("line_id").alias("_moved"),
                        stable_id(F.lit("bill"), "request_id").alias("_new_bill")))

@@ -1,23 +1,26 @@
 """Replay the request log against a snapshot of the shop to produce the next snapshot.
 
-Every route's batch job is applied in turn, each reading the table versions the
-previous one produced: sign-ups, add to cart, cart edits, cart deletes, catalog
-checkouts, pre-order checkouts, staff bill updates with stock depletion, staff
-deletes.  The order follows the shop's flow (a cart is filled and edited before
-it is checked out, a bill is paid before staff update it), which is the order
-the requests of one customer arrive in.  Within a route the batch job already
-applies requests in received order.
-
-After each step the changed tables are written to a run folder under the
-cluster's checkpoint folder and read back, so the plan of a later step does not
-carry the lineage of all earlier ones and every version is computed once.
+Customers' cart requests act on each other in received order: an amount added before a line
+is edited is overwritten, one added before the line is deleted is lost, one added before a
+checkout takes the line along is paid for, and what is added later starts a new line.
+:func:`adds_in_order` settles which line each add-to-cart request meets, so edits, deletes,
+checkouts and what is left to add can then be applied table-wide.
+
+Staff requests (bill updates with stock depletion, soft deletes) are applied after the
+customers' ones, in received order among themselves: stock is drawn for the lines that a bill
+has in the end.
+
+Changed tables are written to a run folder under the cluster's checkpoint folder and read
+back between steps, so the plan of a later step does not carry the lineage of all earlier
+ones and every version is computed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from posy.functions.columns import as_int
 from posy.plans import accounts, carts, checkout, deletes, fulfilment
 from posy.session import ensure_checkpoint_dir, run_folder
 from posy.sources.schema import DELETED_COL, EXPORTED_TABLES
@@ -39,28 +42,69 @@ class _Versions:
         return t.with_tables(**new)
 
 
+def adds_in_order(t: ShopTables) -> tuple[DataFrame, DataFrame]:
+    """What add-to-cart requests still do once all edits, deletes and checkouts are applied.
+
+    Returns the requests that count towards the open carts as they are then, and the amount
+    (``line_id, gained``) that lines got before they left the cart.
+
+    A request adds to the line of its product with the smallest id among those still in the
+    open cart.  So each line takes the requests between the last leave of all smaller ids and
+    its own; of lines that leave together (or stay) only the smallest id takes any.  A cart
+    filled by the shop has one line per product; where it has more, those that stay all get
+    the amount of the smallest id, whichever of them was edited since.
+    """
+    at = F.struct("received_at", "request_id")
+    leaves = carts.dropped_cart_lines(t.shop_requests).unionByName(checkout.cart_line_moves(t))
+    events = (leaves.select("line_id", at.alias("left_at"), F.lit(None).alias("edited_at"))
+              .union(carts.cart_line_edits(t.shop_requests).select("id_detail_flower", F.lit(None), at))
+              .groupBy("line_id").agg(F.min("left_at").alias("left_at"), F.max("edited_at").alias("edited_at")))
+    open_bills = carts.open_bill_per_user(t.bill_flower)
+    in_cart = (t.bill_detail_flower.where(F.col("id_bflower").isNotNull())
+               .join(open_bills, F.col("bill_id_flower") == F.col("open_bill"))
+               .select(F.col("user_customers_id").alias("_user"), F.col("id_bflower").alias("_product"),
+                       F.col("id_detail_flower").alias("line_id"))
+               .join(events, "line_id", "left"))
+    before = Window.partitionBy("_user", "_product").orderBy("line.line_id").rowsBetween(Window.unboundedPreceding, -1)
+    takers = (in_cart.groupBy("_user", "_product", "left_at").agg(F.min(F.struct("line_id", "edited_at")).alias("line"))
+              .withColumn("since", F.max("left_at").over(before))
+              .withColumn("stayed", F.coalesce(F.max(F.isnull("left_at")).over(before), F.lit(False)))
+              .where("NOT stayed AND (since IS NULL OR left_at IS NULL OR left_at > since)"))
+    adds = carts.add_cart_requests(t.shop_requests).withColumn("at", at)
+    met = adds.join(takers, (F.col("cart_user") == F.col("_user")) & (F.col("id_bflower") == F.col("_product"))
+                    & (F.col("since").isNull() | (F.col("at") > F.col("since")))
+                    & (F.col("left_at").isNull() | (F.col("at") < F.col("left_at"))), "left")
+    counts = met.where("line.edited_at IS NULL OR at > line.edited_at")
+    return (counts.where("left_at IS NULL").select(*[c for c in adds.columns if c != "at"]),
+            counts.where("left_at IS NOT NULL").groupBy("line.line_id").agg(F.sum("amount").alias("gained")))
+
+
+def _with_gains(lines: DataFrame, gains: DataFrame) -> DataFrame:
+    joined = lines.join(gains, lines["id_detail_flower"] == gains["line_id"], "left")
+    total = as_int(F.col("amount") + F.coalesce("gained", F.lit(0)))
+    return joined.select(*[total.alias(c) if c == "amount" else F.col(c) for c in lines.columns])
+
+
 def replay_snapshot(spark: SparkSession, tables) -> ShopTables:
-    """The next snapshot: every route of the request log applied to ``tables``.
+    """The next snapshot: the whole request log applied to ``tables``.
 
-    Steps that change different tables share one write (sign-ups with cart
-    adds, fulfilment with staff deletes), and steps that only append to or
-    edit what the previous one produced are chained before one write (cart
-    edits then deletes; catalog then pre-order checkouts), so the tables are
-    written four times.
+    Tables are written three times: after edits, deletes and checkouts, after what is left to
+    add to the carts (with sign-ups), and after the staff's requests.
     """
     v = _Versions(spark)
     t = ShopTables.of(spark, tables)
-    r = carts.apply_cart_adds(spark, t, batch="replay")
-    t = v.fix(t, {"user_customers": accounts.apply_registrations(spark, t).user_customers,
-                  "bill_flower": r.bill_flower, "bill_detail_flower": r.bill_detail_flower})
-    edited = t.with_tables(bill_detail_flower=carts.apply_cart_line_updates(spark, t)[1])
-    t = v.fix(t, {"bill_detail_flower": carts.apply_cart_line_deletes(spark, edited)[1]})
-    p = checkout.apply_checkout_products(spark, t)
-    paid = t.with_tables(send_flowers=p.send_flowers, bill_flower=p.bill_flower,
-                         bill_detail_flower=p.bill_detail_flower)
-    c = checkout.apply_checkout_custom(spark, paid)
+    to_add, gains = adds_in_order(t)
+    new = t.with_tables(bill_detail_flower=_with_gains(carts.apply_cart_line_updates(spark, t)[1], gains))
+    new = new.with_tables(bill_detail_flower=carts.apply_cart_line_deletes(spark, new)[1])
+    p = checkout.apply_checkout_products(spark, new)
+    c = checkout.apply_checkout_custom(spark, new.with_tables(
+        send_flowers=p.send_flowers, bill_flower=p.bill_flower, bill_detail_flower=p.bill_detail_flower))
+    totals = written(spark, carts.cart_key_totals(to_add), f"{v.root}/cart_totals")
     t = v.fix(t, {"send_flowers": c.send_flowers, "bill_flower": c.bill_flower,
                   "bill_detail_flower": c.bill_detail_flower, "detail_flowers": c.detail_flowers})
+    r = carts.apply_cart_totals(t, totals, batch="replay")
+    t = v.fix(t, {"user_customers": accounts.apply_registrations(spark, t).user_customers,
+                  "bill_flower": r.bill_flower, "bill_detail_flower": r.bill_detail_flower})
     f = fulfilment.apply_fulfilment(spark, t)
     d = deletes.apply_admin_soft_deletes(spark, t)
     return v.fix(t, {"bill_flower": f.bill_flower, **f.materials, **d.tables})
