@@ -1,34 +1,45 @@
 """Scores of documents by how well both sides of each word foretell it.
 
 A small window network sees the two words before and the two after a masked word and gives
-a probability to every word class.  A document's score is the sum of the logarithms of the
-probabilities of its words.
+a probability to every word class.  A word's own probability is that of its class times the
+word's share of all occurrences of the class.  A document's score is the sum of the
+logarithms of the probabilities of its words.
 
 Words are hashed into ``CLUSTERS`` times ``MEMBERS`` classes; the network foretells first
 the cluster, then the member.  Every task trains on all texts of its partition, and Spark
-averages the weights by number of words; what it gathers grows with the corpus, while the
-network keeps its size.
+averages the weights by number of words.  The network keeps its size; the table of word
+counts grows with the corpus and is joined with the documents by word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from posy.llm.words import in_pieces, words_of
+from posy.llm.shared import stored
+from posy.llm.words import Words, in_pieces, words_of
 
 CLUSTERS, MEMBERS, HIDDEN = 32, 32, 16
 WINDOW = (-2, -1, 1, 2)
 BATCH, RATE = 8192, 0.1
+#: Words with at least one in so many occurrences are looked up in every task, not joined: there are no more of them than this.
+FREQUENT = 100_000
 _EDGE = CLUSTERS * MEMBERS  # stands for places outside the text
 
 Weights = dict[str, np.ndarray]
 
 
+class LanguageModel(NamedTuple):
+    weights: Weights
+    counts: DataFrame  # ``word, n``: hash and occurrences of every word
+
+
+
 def new_weights(seed: int = 0) -> Weights:
     random = np.random.default_rng(seed)
 
@@ -54,7 +65,10 @@ def unflatten(flat: np.ndarray) -> Weights:
 
 def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Classes around each word, its own class, and the number of words of each text."""
-    w = words_of(texts, lower=True)
+    return _windows(words_of(texts, lower=True))
+
+
+def _windows(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     own = (w.hashes % np.uint64(_EDGE)).astype(np.uint16)
     text = np.repeat(np.arange(len(w.bounds) - 1), np.diff(w.bounds))
     around = np.full((len(WINDOW), len(own)), _EDGE, np.uint16)
@@ -133,8 +147,19 @@ def train(weights: Weights, texts: Iterator[pa.Array]) -> tuple[Weights, int]:
     return weights, seen
 
 
-def fit_language_model(docs: DataFrame, text_col: str = "text", rounds: int = 3) -> Weights:
-    """Train on every text once, in ``rounds`` disjoint parts; weights are averaged after each part.
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word, n``: the hash of every word in the texts and how often it occurs."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 2000):
+                found, n = np.unique(words_of(batch.column(0).slice(i, 2000), lower=True).hashes, return_counts=True)
+                yield pa.record_batch({"word": pa.array(found.view(np.int64)), "n": pa.array(n.astype(np.int64))})
+
+    return docs.select(text_col).mapInArrow(work, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def fit_language_model(docs: DataFrame, text_col: str = "text", rounds: int = 3) -> LanguageModel:
+    """Count all words, and train on every text once, in ``rounds`` disjoint parts; weights are averaged after each part.
 
     Texts are dealt to parts by their hash.  Null and empty texts teach nothing, and an
     empty table leaves the starting weights.
@@ -160,20 +185,51 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", rounds: int = 3)
             flat = np.empty(learnt.num_rows, np.float32)
             flat[learnt["place"].to_numpy()] = learnt["value"].to_numpy()
             weights = unflatten(flat)
-    return weights
+    return LanguageModel(weights, stored(count_words(docs, text_col), "word_counts"))
+
+
+def _class_totals(counts: DataFrame) -> np.ndarray:
+    """Occurrences of all words of each class."""
+    # The number of classes is a power of two, so signed and unsigned hashes fall into the same class.
+    found = counts.groupBy(F.pmod("word", F.lit(_EDGE)).alias("class")).agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(_EDGE)
+    totals[found["class"].to_numpy()] = found["n"].to_numpy()
+    return totals
 
 
-def score_documents(docs: DataFrame, weights: Weights, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_words, log_likelihood, per_word``; a text without words scores 0, and null per word."""
-    shared = docs.sparkSession.sparkContext.broadcast(flatten(weights))
+def score_documents(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_words, log_likelihood, per_word``; a text without words scores 0, and null per word.
+
+    In each class, one further occurrence stands for all words that the model has not seen.
+    """
+    totals = _class_totals(model.counts)
+    frequent = model.counts.where(F.col("n") * FREQUENT >= F.lit(float(totals.sum()))).orderBy("word").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (flatten(model.weights), np.log(totals + 1), frequent["word"].to_numpy(), np.log(frequent["n"].to_numpy())))
 
     def work(texts: pa.Array) -> pa.Array:
-        around, own, sizes = windows_of(texts)
-        sums = np.append(0, np.cumsum(log_probabilities(unflatten(shared.value), around, own)))
+        flat, log_totals, common, log_counts = shared.value
+        w = words_of(texts, lower=True)
+        around, own, sizes = _windows(w)
+        words = w.hashes.view(np.int64)
+        scores = log_probabilities(unflatten(flat), around, own) - log_totals[own]
+        at = np.searchsorted(common, words)
+        known = np.append(common, 0)[at] == words
+        known &= at < len(common)
+        scores[known] += log_counts[at[known]]
+        sums, rare = np.append(0, np.cumsum(scores)), np.append(0, np.cumsum(~known))
         ends = np.append(0, np.cumsum(sizes))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums[ends[1:]] - sums[ends[:-1]])],
-                                          ["n_words", "log_likelihood"])
-
-    score = arrow_udf(lambda texts: in_pieces(work, texts), "n_words long, log_likelihood double")
-    return (docs.select(F.col(id_col).alias("doc_id"), score(F.col(text_col)).alias("s"))
-            .select("doc_id", "s.*", F.try_divide("s.log_likelihood", "s.n_words").alias("per_word")))
+        others = pa.ListArray.from_arrays(pa.array(rare[ends], pa.int32()), pa.array(words[~known]))
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(sums[ends[1:]] - sums[ends[:-1]]), others],
+            ["n_words", "log_likelihood", "others"])
+
+    score = arrow_udf(lambda texts: in_pieces(work, texts), "n_words long, log_likelihood double, others array<long>")
+    scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                                score(F.col(text_col)).alias("s")).select("row", "doc_id", "s.*"), "word_scores")
+    # The logarithm of a single occurrence is 0, so words found once or never add nothing here.
+    others = (scored.select("row", F.explode("others").alias("word")).join(model.counts.where("n > 1"), "word")
+              .groupBy("row").agg(F.sum(F.ln("n")).alias("log_counts")))
+    total = F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))
+    return (scored.join(others, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+            .withColumn("per_word", F.try_divide("log_likelihood", "n_words")))

@@ -136,6 +136,22 @@ def test_language_model_prefers_held_out_text_in_its_own_order(spark):
     assert all(scores[i] > scores[i + 20] + 0.5 for i in range(20))
 
 
+def test_words_of_one_class_have_their_own_probabilities(spark):
+    names = [f"word{i}" for i in range(5000)]
+    _, classes, _ = lm.windows_of(pa.array([" ".join(names)]))
+    often, seldom, never = (names[i] for i in np.flatnonzero(classes == classes[0])[:3])
+    docs = spark.createDataFrame([(0, " ".join([often] * 30 + [seldom] * 2 + names[3000:3001]))], "doc_id long, text string")
+    test = spark.createDataFrame([(1, often), (2, seldom), (3, never), (3, never)], "doc_id long, text string")
+    model = lm.fit_language_model(docs)
+    for frequent in (lm.FREQUENT, 2):  # with 2, seldom is joined
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(lm, "FREQUENT", frequent)
+            rows = lm.score_documents(test, model).collect()
+        scores = {r.doc_id: r.log_likelihood for r in rows}
+        assert len(rows) == 4
+        assert scores[1] - scores[2] == pytest.approx(np.log(15)) and scores[2] - scores[3] == pytest.approx(np.log(2))
+
+
 def test_language_model_gradients_and_odd_documents(spark):
     weights = {name: w.astype(np.float64) for name, w in lm.new_weights().items()}
     around, own, _ = lm.windows_of(pa.array([" ".join(PLAIN)]))
