@@ -70,14 +70,17 @@ def text_facts(text: Column) -> Column:
     return arrow_udf(lambda texts: in_pieces(_facts, texts), _FACTS_DDL)(text)
 
 
-def _frequent_lines(facts: DataFrame, max_documents: int) -> DataFrame:
+def _frequent_lines(facts: DataFrame, max_percent: int) -> DataFrame:
     """Per host and text: the lines it loses and the words in them."""
     texts = facts.groupBy("host", "text_key").agg(F.min("doc_id").alias("doc_id"), F.first("lines").alias("lines"))
     held = (texts.select("host", "text_key", "doc_id", F.inline("lines"))
             .groupBy("host", "line", "text_key").agg(F.sum("words").alias("words"), F.min("doc_id").alias("doc_id")))
-    frequent = (held.groupBy("host", "line")
-                .agg(F.count("*").alias("n"), F.min_by("text_key", "doc_id").alias("keeper"))
-                .where(F.col("n") > max_documents)
+    repeated = (held.groupBy("host", "line")
+                .agg(F.count("*").alias("n"), F.min_by("text_key", "doc_id").alias("keeper")).where("n > 1"))
+    hosts = (facts.select("host", "text_key").distinct().groupBy(F.col("host").alias("of_host"))
+             .agg(F.count("*").alias("n_texts")))
+    frequent = (repeated.join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
+                .where(100 * F.col("n") > max_percent * F.col("n_texts"))
                 .select(F.col("host").alias("on_host"), F.col("line").alias("frequent"), "keeper"))
     lost = held.join(frequent, held["host"].eqNullSafe(frequent["on_host"]) & (F.col("line") == F.col("frequent")))
     return (lost.where(~F.col("text_key").eqNullSafe(F.col("keeper"))).groupBy("host", "text_key")
@@ -85,13 +88,13 @@ def _frequent_lines(facts: DataFrame, max_documents: int) -> DataFrame:
 
 
 def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                 max_documents: int = 100, min_words: int = 10, min_left_percent: int = 10,
+                 max_percent: int = 5, min_words: int = 10, min_left_percent: int = 10,
                  max_repeated_percent: int = 20) -> DataFrame:
     """One row per document with its counts and whether it is kept.
 
-    A line is frequent if more than ``max_documents`` different texts of a host have it
-    (letter case, spacing and digits aside).  All but the first of these texts lose the
-    line.  A document is rejected if it has fewer than ``min_words`` words, if more than
+    A line is frequent if more than ``max_percent`` of a host's different texts have it
+    (letter case, spacing and digits aside), so a host that grows evenly keeps its verdicts.
+    All but the first of these texts lose the line.  A document is rejected if it has fewer than ``min_words`` words, if more than
     ``max_repeated_percent`` of its words lie in repeated five-word windows, or if its lost lines
     leave fewer than ``min_words`` words or less than ``min_left_percent`` of them.
 
@@ -101,7 +104,7 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     facts = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"),
                                row_key(F.col(text_col)).alias("text_key"), text_facts(F.col(text_col)).alias("f"))
                    .select("doc_id", "host", "text_key", "f.*"), "line_facts")
-    lost = _frequent_lines(facts, max_documents).withColumnsRenamed({"host": "on_host", "text_key": "of_text"})
+    lost = _frequent_lines(facts, max_percent).withColumnsRenamed({"host": "on_host", "text_key": "of_text"})
     left = F.col("n_words") - F.coalesce("lost_words", F.lit(0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     depleted = (left < min_words) | (100 * left < min_left_percent * F.col("n_words"))

@@ -44,19 +44,32 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     rows = [(i, f"{notice}\n{own.format(w, w, w)}", "a") for i, w in enumerate("red green blue black white".split())]
     rows += [(10, notice + "\nshort end", "a"), (11, notice.upper(), "b"), (12, notice + "\nshort end", "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    found = {r.doc_id: r for r in line_rules.line_quality(docs, max_documents=4).collect()}
+    found = {r.doc_id: r for r in line_rules.line_quality(docs).collect()}
     assert found[0].kept and found[0].lost_lines is None  # the first text keeps the line
     assert all(found[i].kept and len(found[i].lost_lines) == 1 for i in range(1, 5))
     assert not found[10].kept and not found[12].kept and not found[10].base_failed
     assert found[11].kept  # another host
-    clean = {r.doc_id: r.text for r in line_rules.clean_documents(docs, max_documents=4).collect()}
+    clean = {r.doc_id: r.text for r in line_rules.clean_documents(docs).collect()}
     assert clean[0] == rows[0][1] and clean[1] == rows[1][1].split("\n")[1] and set(clean) == {0, 1, 2, 3, 4, 11}
 
 
+def test_a_mix_of_documents_gets_the_same_verdict_at_every_size(spark):
+    notice, saying = "all rights to these pages are held by the town", "a rolling stone gathers no moss"
+    for n in (200, 6000):
+        rows = []
+        for i in range(n):
+            name = "".join(chr(97 + int(d)) for d in str(i))
+            own = " ".join(f"{name}{word}" for word in "one two three four five six seven eight nine ten".split())
+            rows.append((i, own + f"\n{notice}" * (i % 10 == 0) + f"\n{saying}" * (i % 50 == 1), "a"))
+        found = line_rules.line_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+        changed = {r.doc_id for r in found.where("kept AND size(lost_lines) = 1").collect()}
+        assert changed == set(range(10, n, 10)) and found.where("kept").count() == n
+
+
 def test_copies_of_one_text_do_not_make_its_lines_frequent(spark):
     text = "every one of these documents is the very same text as all of the others here"
     docs = spark.createDataFrame([(i, text, "a") for i in range(30)], "doc_id long, text string, source string")
-    assert line_rules.line_quality(docs, max_documents=2).where("kept").count() == 30
+    assert line_rules.line_quality(docs).where("kept").count() == 30
 
 
 def plain_spans(text):
