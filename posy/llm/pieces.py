@@ -1,12 +1,13 @@
-"""SentencePiece ids of texts by the best-scoring split, and texts from ids.
+"""SentencePiece ids of texts as the model itself gives them, and texts from ids.
 
-A text is cut before every space into marked words.  The distinct words of a batch are
-sorted, so that neighbours share their beginnings, and the best score up to each character
-is kept while words share it: a walk, depth first, through the tree of all words.
+A text is cut before every run of spaces.  No piece reaches over such a cut, so each
+distinct word is encoded once, by the model's own merges.
 """
 
 from __future__ import annotations
 
+import re
+from array import array
 from functools import lru_cache
 from itertools import pairwise
 
@@ -20,65 +21,58 @@ from posy.llm.words import in_pieces
 
 #: Words whose ids a worker remembers between batches.
 REMEMBERED = 1_000_000
+#: Stands for a space in the model's pieces.
+MARK = "▁"
+#: A word with all but the first of the spaces before it.
+_WORD = re.compile(" ( *[^ ]*)")
 
 
 class Pieces:
-    """The pieces and scores of one SentencePiece model, with spaces for its word marks."""
+    """The encoder of one SentencePiece model, and the text of each of its pieces."""
 
     def __init__(self, model: bytes):
-        source = SentencePieceProcessor(model_proto=model)
-        self.scores: dict[str, tuple[float, bytes]] = {}
+        self.source = source = SentencePieceProcessor(model_proto=model)
         self.spelled = [b""] * source.get_piece_size()
-        self.bytes = {}
+        n_bytes = 0
         for i in range(source.get_piece_size()):
             if source.is_byte(i):
-                value = int(source.id_to_piece(i)[3:-1], 16)
-                self.bytes[value], self.spelled[i] = i, bytes([value])
+                self.spelled[i] = bytes([int(source.id_to_piece(i)[3:-1], 16)])
+                n_bytes += 1
             elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
-                piece = source.id_to_piece(i).replace("▁", " ")
-                self.scores[piece], self.spelled[i] = (source.get_score(i), _packed([i])), piece.encode()
-        if len(self.bytes) < 256:
+                piece = source.id_to_piece(i).replace(MARK, " ")
+                if " " in piece.lstrip(" "):
+                    raise ValueError("the model has pieces that go on into the next word, so words can't be encoded alone")
+                self.spelled[i] = piece.encode()
+        if n_bytes < 256:
             raise ValueError("the model has no byte pieces, so texts with other characters can't be restored")
-        self.ends = {piece[i:] for piece in self.scores for i in range(len(piece))}
-        self.unknown = min(score for score, _ in self.scores.values()) - 10
+        self.mark_bytes = [self.spelled.index(bytes([b])) for b in MARK.encode()]
         self.known: dict[str, bytes] = {}
 
-    def encode_sorted(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word, packed as 32-bit integers; ``words`` are sorted, unmarked and distinct."""
-        out, before = {}, " "
-        best, came = [0.0], [(0, b"")]
+    def _with_marks(self, word: str) -> list[int]:
+        """Ids of a word that holds ``MARK`` itself, which the model would take for a space."""
+        first, *others = word.split(MARK)
+        ids = self.source.encode(first) if first else [self.source.piece_to_id(MARK)]
+        # No piece joins a line feed to what follows, so it keeps the encoder from putting a space before the part.
+        start = len(self.source.encode("\n"))
+        for part in others:
+            ids += self.mark_bytes + self.source.encode("\n" + part)[start:]
+        return ids
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word and the space before it, packed as 32-bit integers."""
+        out = {word: array("i", ids).tobytes()
+               for word, ids in zip(words, self.source.encode(words, num_threads=1), strict=True)}
         for word in words:
-            marked = " " + word
-            shared = 0
-            for x, y in zip(before, marked, strict=False):
-                if x != y:
-                    break
-                shared += 1
-            shared = min(shared, len(best) - 1)
-            del best[shared + 1:], came[shared + 1:]
-            for end in range(shared + 1, len(marked) + 1):
-                top, at = best[end - 1] + self.unknown, None
-                for start in range(end - 1, -1, -1):
-                    part = marked[start:end]
-                    if part not in self.ends:
-                        break
-                    if (piece := self.scores.get(part)) and best[start] + piece[0] > top:
-                        top, at = best[start] + piece[0], (start, piece[1])
-                best.append(top)
-                came.append(at or (end - 1, _packed([self.bytes[b] for b in marked[end - 1].encode()])))
-            ids, end = [], len(marked)
-            while end:
-                end, piece = came[end]
-                ids.append(piece)
-            out[word], before = b"".join(reversed(ids)), marked
+            if not word or MARK in word:
+                out[word] = array("i", self._with_marks(word)).tobytes()
         return out
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [text.split(" ") if text else [] for text in texts.to_pylist()]
+        split = [_WORD.findall(" " + text) if text else [] for text in texts.to_pylist()]
         words = {word for text in split for word in text}
         if len(self.known) + len(words) > REMEMBERED:
             self.known = {}
-        self.known |= self.encode_sorted(sorted(words.difference(self.known)))
+        self.known |= self.encode_words(list(words.difference(self.known)))
         packed = [b"".join(map(self.known.__getitem__, text)) for text in split]
         ends = np.append(0, np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)).astype(np.int32)
         ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
@@ -92,10 +86,6 @@ class Pieces:
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, np.int32).tobytes()
-
-
 @lru_cache(1)
 def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
@@ -109,10 +99,9 @@ def read_model(path: str) -> bytes:
 def encode_pieces(spark: SparkSession, text: Column, model: bytes) -> Column:
     """Piece ids of a text.
 
-    The split has the highest sum of the model's piece scores within each word.  Nothing
-    is normalised: characters without a piece become byte pieces and each further space of
-    a run is a word of its own, so ``decode_pieces`` gives back the same text.  Null gives
-    null, an empty text no ids.
+    They are the ids that the model's own encoder gives for the whole text.  Characters
+    without a piece become byte pieces, also the one that stands for a space in the model, so
+    ``decode_pieces`` gives back the same text.  Null gives null, an empty text no ids.
     """
     shared = spark.sparkContext.broadcast(model)
     return arrow_udf(lambda texts: in_pieces(_pieces(shared.value).encode, texts), "array<int>")(text)

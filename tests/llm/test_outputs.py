@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -79,24 +80,15 @@ def test_pieces_restore_every_text(spark, sf001):
     assert pieces.round_trip(docs.limit(0), source).count() == 0
 
 
-def test_split_has_the_best_score():
+def test_pieces_are_those_of_the_model(sf001):
     source = pieces.Pieces(pieces.read_model(model("piece_bpe_32k.model")))
-    words = sorted({w[:9] for w in PLAIN} | {"", "thereupon", "theresa", "the", "bridged", "zqé"})
-    found = source.encode_sorted(words)
-
-    def best(text):
-        if not text:
-            return 0.0
-        options = [source.scores[text[:i]][0] + best(text[i:]) for i in range(1, len(text) + 1) if text[:i] in source.scores]
-        return max([source.unknown + best(text[1:]), *options])
-
-    for word in words:
-        ids = np.frombuffer(found[word], np.int32)
-        raw = b"".join(source.spelled[i] for i in ids)
-        assert raw.decode() == " " + word
-        score = sum(source.scores.get(source.spelled[i].decode(errors="replace"), (0,))[0] for i in ids)
-        if word != "zqé":
-            assert score == pytest.approx(best(" " + word))
+    texts = ["".join(t) for t in itertools.product(["the", " ", "\n", "zqé", "  "], repeat=5)]
+    texts += [" ".join(PLAIN), "", " ", "<s> <0x0A>\0", "a" * 5000, "thereupon theresa bridged 12345"]
+    texts += pq.read_table(f"{sf001}/documents.parquet")["text"].to_pylist()
+    expected = [source.source.encode(text or "") for text in texts]
+    assert [ids or [] for ids in source.encode(pa.array(texts)).to_pylist()] == expected
+    marks = pa.array(["▁", "the▁the ▁▁ x", " ▁the", "the ▁"])
+    assert source.decode(source.encode(marks)) == marks
 
 
 def test_archive(spark, scratch):
