@@ -17,8 +17,8 @@ from pyspark.sql.functions import arrow_udf
 
 from posy.llm.words import in_pieces, windows, words_of
 
-#: Places of an eight-word window that each mask reads.
-MASKS = ([0, 1, 3, 4, 7], [0, 2, 3, 5, 7], [0, 1, 2, 6, 7])
+#: Places of an eight-word window that each mask reads.  Whichever words of a leak were changed, one mask misses them all.
+MASKS = ([0, 1, 2, 3], [0, 1, 2, 4], [0, 2, 5, 6])
 #: A leak is a run of this many item words (or the whole item if shorter), so many percent of them equal in place.
 RUN, PERCENT = 13, 75
 SHORTEST = 8
