@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from posy.llm import leaks, line_rules, lm, near_copies, pieces, secrets, sharding, token_files, warc
+from posy.llm import centroids, leaks, line_rules, lm, near_copies, pieces, secrets, sharding, token_files, warc
 from posy.llm.shared import new_folder
 
 SHARDS = 24
@@ -79,3 +79,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.near_copy_groups(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding with 64 finite components, after five rounds from 40 of them."""
+    vectors = centroids.integer_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", size=64, scale=256)
+    return centroids.cluster_report(vectors, k=40, rounds=5, seed=2).withColumnRenamed("id", "vec_id")
