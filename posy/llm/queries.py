@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from posy.llm import centroids, leaks, line_rules, lm, near_copies, pieces, secrets, sharding, token_files, warc
+from posy.llm import centroids, leaks, line_rules, lm, near_copies, personal, pieces, secrets, sharding, token_files, warc
 from posy.llm.shared import new_folder
 
 SHARDS = 24
@@ -85,3 +85,9 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every embedding with 64 finite components, after five rounds from 40 of them."""
     vectors = centroids.integer_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", size=64, scale=256)
     return centroids.cluster_report(vectors, k=40, rounds=5, seed=2).withColumnRenamed("id", "vec_id")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, found by patterns and by a network that learnt from them."""
+    docs = _table(spark, folder, "documents")
+    return personal.personal_report(docs, personal.fit_tagger(*personal.labelled_windows(docs)))
