@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from posy.operators.changes import last_per_key, update_by_key
 from posy.operators.lines import lines_with_bills
+from posy.operators.running import running
 from posy.functions.columns import as_int, bouquets
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE, field, parsed_requests
 from posy.sources.tables import ShopTables
@@ -175,6 +176,52 @@ def fulfilment_draws(t: ShopTables) -> DataFrame:
     return material_draws(t, product_lines, custom_lines)
 
 
+def bill_draws(t: ShopTables, bills: DataFrame) -> DataFrame:
+    """What the lines of ``bills`` (``bill``) draw: bill, choose, material, id, ratio, draws.
+
+    ``choose`` is 1 for the bill's catalog lines and 2 for its custom lines.
+    """
+    lines = (t.bill_detail_flower.select("id_detail_flower", "bill_id_flower", "id_bflower", "id_create_bflower")
+             .join(bills, F.col("bill_id_flower") == F.col("bill"), "left_semi").distinct())
+    recipes = t.bunch_flowers.select(F.col("id_bflower").alias("recipe"), F.col("id_flower").alias("f"),
+                                     F.col("paper_id").alias("p"), F.col("paper_m_id").alias("m"))
+    bundles = t.detail_flowers.select(F.col("id_df").alias("recipe"), F.col("flower_id").alias("f"),
+                                      F.col("paper_id").alias("p"), F.col("pm_id").alias("m"))
+    drawn = None
+    for choose, key, used in ((1, "id_bflower", recipes), (2, "id_create_bflower", bundles)):
+        # Lines with equal recipes in one bill are counted before they meet the recipe.
+        part = (lines.where(F.col(key).isNotNull()).groupBy(F.col("bill_id_flower").alias("bill"), F.col(key).alias("recipe"))
+                .agg(F.count("*").alias("n")).join(used, "recipe")
+                .select("bill", F.lit(choose).alias("choose"), "n", "f", "p", "m"))
+        drawn = part if drawn is None else drawn.unionByName(part)
+    rows = material_rows(t).where("material <> 'accessories'").select("material", "id", "ratio")
+    return (drawn.select("bill", "choose", "n", F.expr("stack(3, 'flowers', f, 'paper', p, 'paper_money', m) AS (material, id)"))
+            .where("id > 0").groupBy("bill", "choose", "material", "id").agg(F.sum("n").alias("draws"))
+            .join(rows, ["material", "id"]))
+
+
+def stock_allocation(spark: SparkSession, tables) -> DataFrame:
+    """Stock given to fulfilment requests in received order: what each needs, what is left, what it lacks.
+
+    A request draws for each line of its bill, as in ``fulfil_bills``.  Units that are missing are drawn
+    too, so a balance below 0 is what has to be reordered.  ``first_short`` marks the request that first ran
+    a material out.
+    """
+    t = ShopTables.of(spark, tables)
+    requests = (bill_payment_requests(t).where(F.col("status_send") == 1)
+                .select("request_id", "received_at", "choose", F.col("id_bill_flower").alias("bill")))
+    needs = (requests.join(bill_draws(t, requests.select("bill").distinct()), ["bill", "choose"])
+             .select("request_id", "received_at", "material", "id", (F.col("draws") * F.col("ratio")).alias("needed")))
+    stock = material_rows(t).select("material", "id", F.col("amount").cast("bigint").alias("amount"))
+    before = F.col("amount") - F.col("needed_before")
+    return (running(needs, ["material", "id"], ["received_at", "request_id"], totals=["needed"])
+            .join(stock, ["material", "id"])
+            .withColumn("short", F.greatest(F.lit(0), F.col("needed") - F.greatest(F.lit(0), before)))
+            .select("request_id", "material", "id", "needed", (before - F.col("needed")).alias("balance"), "short",
+                    # A shortage leaves less than nothing, so only the first one starts from stock or from the first draw.
+                    ((F.col("short") > 0) & ((before >= 0) | (F.col("needed_before") == 0))).alias("first_short")))
+
+
 @dataclass
 class FulfilmentResult:
     summary: DataFrame

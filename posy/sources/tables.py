@@ -6,10 +6,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from posy.session import ensure_checkpoint_dir, run_folder
 from posy.sources.schema import SHOP_SCHEMAS, column_names
 
 
-
 class ShopTables:
     """The shop's tables, read lazily from one folder or given as DataFrames.
 
@@ -82,3 +82,18 @@ def written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder that all executors share, and read back.
+
+    For rows that several later steps must see alike, such as those dealt into ranges.  The
+    folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = run_folder(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
