@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posy.plans import (accounts, carts, catalog, checkout, deletes, fulfilment, intake, integrity, materials,
-                        orders, replay, reports, staff_edits)
+from posy.plans import (accounts, carts, catalog, change_feed, checkout, deletes, fulfilment, intake, integrity, materials,
+                        orders, pricing, replay, reports, staff_edits)
 from posy.streaming import jobs as streams
 
 # Every query of (spark, tables) returning a DataFrame, by name.
@@ -92,6 +92,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "catalog_edits": staff_edits.catalog_edits,
     "load_shop_tables": integrity.load_shop_tables,
     "dangling_references": integrity.dangling_references,
+    "stock_allocation": fulfilment.stock_allocation,
+    "price_in_force": pricing.price_in_force,
+    "staff_change_feed": change_feed.staff_change_feed,
     "replay_requests": replay.replay_requests,
     "requests_stream_ingest": streams.requests_stream_ingest,
     "cart_stream": streams.cart_stream,

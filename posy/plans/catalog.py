@@ -317,19 +317,6 @@ def product_admin_list(spark: SparkSession, tables) -> DataFrame:
                     F.col("status_flowers").alias("status"), "price", "id_style"))
 
 
-PRODUCT_ADMIN_LIST_SQL = """
-SELECT bf.id_bflower AS id, bf.name_code AS name, MIN(img.url_image) AS image,
-       CAST(floor(f.amount_flower::DOUBLE / NULLIF(f.ratio_flower, 0)) AS BIGINT) AS available,
-       f.amount_flower AS amount, bf.id_flower, bf.status_flowers AS status, bf.price, bf.id_style
-FROM bunch_flowers bf
-LEFT JOIN image_all img ON img.id_bflower = bf.id_bflower
-LEFT JOIN flowers f ON f.id_flower = bf.id_flower
-WHERE bf.delete_up IS NULL AND img.delete_at IS NULL
-GROUP BY bf.id_bflower, bf.name_code, f.amount_flower, f.ratio_flower, bf.id_flower, bf.status_flowers,
-         bf.price, bf.id_style
-"""
-
-
 def products_per_type(spark: SparkSession, tables) -> DataFrame:
     """Visible products per live flower type, with the type's name; types without any have no row."""
     t = ShopTables.of(spark, tables)

@@ -42,18 +42,6 @@ def bill_totals(spark: SparkSession, tables) -> DataFrame:
                     F.col("send_flowers_id").alias("txt_send"), "fname", "lname"))
 
 
-BILL_TOTALS_SQL = """
-WITH d AS (SELECT DISTINCT id_detail_flower, bill_id_flower, price, amount FROM bill_detail_flower)
-SELECT b.id_bill_flower AS id_bill, SUM(d.price * d.amount) AS total, b.send_flowers_id AS txt_send,
-       u.fname, u.lname
-FROM bill_flower b
-LEFT JOIN d ON d.bill_id_flower = b.id_bill_flower
-LEFT JOIN user_customers u ON u.id_uc = b.user_customers_id
-WHERE b.status = 1 AND b.delete_up IS NULL
-GROUP BY b.id_bill_flower, b.send_flowers_id, u.fname, u.lname
-"""
-
-
 def _sent_bills(t: ShopTables) -> DataFrame:
     """Live bills in send state 1 or more (cancelled 4 included, null excluded)."""
     return (t.bill_flower.where(F.col("delete_up").isNull() & (F.col("status_send") >= 1))
@@ -278,20 +266,6 @@ def order_list(spark: SparkSession, tables) -> DataFrame:
                     *ADDRESS_COLUMNS))
 
 
-ORDER_LIST_SQL = """
-WITH d AS (SELECT DISTINCT * FROM bill_detail_flower)
-SELECT b.id_bill_flower AS id, b.status_send AS send_state, SUM(d.price * d.amount) AS total,
-       CAST(SUM(d.amount) AS BIGINT) AS amount, b.create_up, b.txt_id_order, b.url_payment, b.total_payment,
-       b.comment, s.id_send_flowers, s.code_send, s.fname, s.lname, s.nname, s.tel, s.date_send,
-       s.txt_address, s.street, s.district, s.subdistrict, s.province, s.zip_code
-FROM bill_flower b
-JOIN d ON d.bill_id_flower = b.id_bill_flower
-LEFT JOIN send_flowers s ON s.id_send_flowers = b.send_flowers_id
-WHERE d.id_bflower IS NOT NULL AND b.status = 1 AND b.delete_up IS NULL
-GROUP BY ALL
-"""
-
-
 def _bundle_material_names(df: DataFrame, t: ShopTables, names: dict[str, str]) -> DataFrame:
     """Join the material rows a bundle's ids match; ``names`` maps output column to source."""
     fl = t.flowers.select(F.col("id_flower").alias("_fl_id"), F.col("name").alias("_fl_name"))
@@ -331,24 +305,6 @@ def preorder_list(spark: SparkSession, tables) -> DataFrame:
                        "province", "zip_code", "code_send", "date_send")
 
 
-PREORDER_LIST_SQL = """
-WITH d AS (SELECT DISTINCT * FROM bill_detail_flower)
-SELECT d.id_detail_flower, b.id_bill_flower AS id, df.id_df, b.status_send AS send_state, b.txt_id_order,
-       d.price, d.amount, d.txt_send_flower, df.create_up AS create_update, f.name AS flower_name,
-       p.name_paper, pm.name_pm AS name_paper_money, a.name_acc AS name_access, b.total_payment, b.comment,
-       s.fname, s.lname, s.tel, s.txt_address, s.province, s.zip_code, s.code_send, s.date_send
-FROM detail_flowers df
-JOIN d ON d.id_create_bflower = df.id_df
-JOIN bill_flower b ON b.id_bill_flower = d.bill_id_flower
-LEFT JOIN flowers f ON f.id_flower = df.flower_id
-LEFT JOIN paper p ON p.id_paper = df.paper_id
-LEFT JOIN paper_money pm ON pm.id_pm = df.pm_id
-LEFT JOIN accessories a ON a.id_acc = df.acc_id
-LEFT JOIN send_flowers s ON s.id_send_flowers = b.send_flowers_id
-WHERE df.delete_up IS NULL AND d.delete_up IS NULL AND b.status = 1 AND b.delete_up IS NULL
-"""
-
-
 def _product_lines_with_recipe(t: ShopTables) -> DataFrame:
     """Live product lines (each once) with product name, first live image and material names.
 
@@ -518,21 +474,6 @@ def order_tracking(spark: SparkSession, tables) -> DataFrame:
                        F.col("create_up").alias("date"))
 
 
-ORDER_TRACKING_SQL = """
-WITH d AS (SELECT DISTINCT * FROM bill_detail_flower)
-SELECT b.user_customers_id AS user_id, d.id_detail_flower AS id, bf.name_code AS name, d.price, b.status_send,
-       d.txt_send_flower, d.amount AS quantity, MIN(img.url_image) AS image, s.fname, s.lname, s.txt_address,
-       s.street, s.district, s.subdistrict, s.province, s.zip_code, s.code_send, b.create_up AS date
-FROM d JOIN bill_flower b ON b.id_bill_flower = d.bill_id_flower
-JOIN bunch_flowers bf ON bf.id_bflower = d.id_bflower
-JOIN image_all img ON img.id_bflower = bf.id_bflower
-LEFT JOIN send_flowers s ON s.id_send_flowers = b.send_flowers_id
-WHERE d.delete_up IS NULL AND d.id_create_bflower IS NULL AND b.status = 1 AND b.delete_up IS NULL
-  AND bf.delete_up IS NULL AND img.delete_at IS NULL AND img.url_image IS NOT NULL
-GROUP BY ALL
-"""
-
-
 def preorder_tracking(spark: SparkSession, tables) -> DataFrame:
     """Customers' live custom lines of paid orders with the bundle's materials and address."""
     t = ShopTables.of(spark, tables)
@@ -561,25 +502,6 @@ def preorder_tracking(spark: SparkSession, tables) -> DataFrame:
                        "name_acc", "id_paper", "name_paper", "id_pm", "name_pm")
 
 
-PREORDER_TRACKING_SQL = """
-WITH d AS (SELECT DISTINCT * FROM bill_detail_flower)
-SELECT b.user_customers_id AS user_id, d.id_detail_flower AS id, d.price, b.status_send, d.txt_send_flower,
-       d.amount AS quantity, b.create_up AS date, s.fname, s.lname, s.txt_address, s.province, s.zip_code,
-       s.code_send, f.id_flower, f.name AS flower_name, a.id_acc, a.name_acc, p.id_paper, p.name_paper,
-       pm.id_pm, pm.name_pm
-FROM d JOIN bill_flower b ON b.id_bill_flower = d.bill_id_flower
-LEFT JOIN bunch_flowers bf ON bf.id_bflower = d.id_bflower
-LEFT JOIN detail_flowers df ON df.id_df = d.id_create_bflower
-LEFT JOIN flowers f ON f.id_flower = df.flower_id
-LEFT JOIN accessories a ON a.id_acc = df.acc_id
-LEFT JOIN paper p ON p.id_paper = df.paper_id
-LEFT JOIN paper_money pm ON pm.id_pm = df.pm_id
-LEFT JOIN send_flowers s ON s.id_send_flowers = b.send_flowers_id
-WHERE d.delete_up IS NULL AND d.id_create_bflower IS NOT NULL AND b.status = 1 AND b.delete_up IS NULL
-  AND bf.delete_up IS NULL
-"""
-
-
 def customer_value(spark: SparkSession, tables) -> DataFrame:
     """Per live customer account: paid orders, units and value of their live lines, first and last order.
 

@@ -143,9 +143,8 @@ def order_edits(spark: SparkSession, tables) -> DataFrame:
     return apply_order_edits(spark, tables).summary
 
 
-def apply_catalog_edits(spark: SparkSession, tables, keep=None) -> StaffEdits:
-    """Products added, overwritten (live ones only), and shown or hidden (deleted ones too)."""
-    t = ShopTables.of(spark, tables)
+def product_requests(t: ShopTables) -> DataFrame:
+    """Each posted product form once: ``id``, the ``form``'s columns, ``status``, ``is_valid`` and the reason if not."""
     shows = F.col("route") == "/update_status_bflower_admin"
     adds = F.col("route") == "/create_BFlower_admin"
     read = _readable(t.staff_edits, PRODUCT_ROUTES).select(
@@ -155,8 +154,23 @@ def apply_catalog_edits(spark: SparkSession, tables, keep=None) -> StaffEdits:
                     else _text(_posted("bflowerData", c))).alias(c) for c in PRODUCT_COLUMNS]).alias("form"))
     read = read.withColumn("status", exact_number("posted_status", "int"))
     fits = reduce(Column.__and__, [F.col(f"form.{c}").isNotNull() for c in PRODUCT_NUMBERS])
-    edits = _judged(_judged(read, ~shows | present("posted_status"), "no new status"),
+    return _judged(_judged(read, ~shows | present("posted_status"), "no new status"),
                     F.when(shows, F.col("status").isNotNull()).otherwise(fits), "a number does not fit its column")
+
+
+def added_products(t: ShopTables, requests: DataFrame | None = None) -> DataFrame:
+    """Products that staff added: the new id, the form's columns, and the request."""
+    valid = (product_requests(t) if requests is None else requests).where("is_valid AND route = '/create_BFlower_admin'")
+    return valid.select(stable_id(F.lit("product"), "request_id").alias("id_bflower"), "form.*",
+                        F.lit(1).alias("status_flowers"), "request_id")
+
+
+def apply_catalog_edits(spark: SparkSession, tables, keep=None) -> StaffEdits:
+    """Products added, overwritten (live ones only), and shown or hidden (deleted ones too)."""
+    t = ShopTables.of(spark, tables)
+    shows = F.col("route") == "/update_status_bflower_admin"
+    adds = F.col("route") == "/create_BFlower_admin"
+    edits = product_requests(t)
     valid = edits.where("is_valid")
     order = F.struct("received_at", "request_id")
     # The last overwrite and the last switch of a product are independent: they set different columns.
@@ -173,8 +187,7 @@ def apply_catalog_edits(spark: SparkSession, tables, keep=None) -> StaffEdits:
           else F.when(F.col("_show").isNotNull(), F.col("_show.status")).otherwise(F.col(c)).alias(c)
           if c == "status_flowers" else F.col(c) for c in old.columns],
         F.greatest(F.when(overwritten, F.col("_form.at")), F.col("_show.at"))["request_id"].alias("request_id"))
-    added = valid.where(adds).select(stable_id(F.lit("product"), "request_id").alias("id_bflower"), "form.*",
-                                     F.lit(1).alias("status_flowers"), "request_id")
+    added = added_products(t, edits)
     columns = ["request_id", "id_bflower", *PRODUCT_COLUMNS, "status_flowers"]
     summary = (current.where("request_id IS NOT NULL").select(*columns)
                .unionByName(added.withColumn("id_bflower", F.lit(None).cast("string")).select(*columns)))

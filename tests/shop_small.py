@@ -20,7 +20,7 @@ def small_shop(spark) -> ShopTables:
 
     def bill(key, status, sent, created, deleted=None):
         return {"id_bill_flower": key, "status": status, "status_send": sent, "create_up": created, "delete_up": deleted,
-                "user_customers_id": "u"}
+                "user_customers_id": "u", "send_flowers_id": "home" if sent in (1, 2) else None}
 
     def line(key, of, amount, price, product=None, bundle=None, deleted=None):
         return {"id_detail_flower": key, "bill_id_flower": of, "id_bflower": product, "id_create_bflower": bundle,
@@ -32,6 +32,8 @@ def small_shop(spark) -> ShopTables:
         "image_all": [image("1", "a", "a2"), image("2", "a", "a1"), image("3", "a", "a0", GONE), image("4", "c", "c0", GONE)],
         "flowers": [{"id_flower": 5, "name": "Rose", "amount_flower": 9, "ratio_flower": 2}],
         "detail_flowers": [{"id_df": "x", "flower_id": 5}],
+        "user_customers": [{"id_uc": "u", "fname": "Ann", "lname": "Lee"}],
+        "send_flowers": [{"id_send_flowers": "home", "fname": "Bo", "zip_code": "10110"}],
         "bill_flower": [bill("new", 1, 0, JANUARY), bill("sent", 1, 1, JANUARY), bill("done", 1, 2, MARCH),
                         bill("off", 1, 4, MARCH), bill("cart", 0, None, MARCH)],
         "bill_detail_flower": [line("l1", "new", 1, 10, "a"), line("l2", "sent", 2, 10, "a"), line("l2", "sent", 2, 10, "a"),

@@ -15,7 +15,6 @@ CASES = [
     (c.product_detail, c.PRODUCT_DETAIL_SQL),
     (c.product_record, c.PRODUCT_RECORD_SQL),
     (c.product_live_images, c.PRODUCT_LIVE_IMAGES_SQL),
-    (c.product_admin_list, c.PRODUCT_ADMIN_LIST_SQL),
     (c.products_per_type, c.PRODUCTS_PER_TYPE_SQL),
     (c.facet_options, c.FACET_OPTIONS_SQL),
 ]

@@ -8,18 +8,13 @@ from posy.plans import orders as o
 from tests.oracle import assert_matches_sql
 
 CASES = [
-    (o.bill_totals, o.BILL_TOTALS_SQL),
     (o.active_months, o.ACTIVE_MONTHS_SQL),
     (o.units_per_product, o.UNITS_PER_PRODUCT_SQL),
-    (o.order_list, o.ORDER_LIST_SQL),
-    (o.preorder_list, o.PREORDER_LIST_SQL),
     (o.bill_lines_all, o.BILL_LINES_ALL_SQL),
     (o.bill_lines, o.BILL_LINES_SQL),
     (o.material_demand_products, o.MATERIAL_DEMAND_PRODUCTS_SQL),
     (o.material_demand_custom, o.MATERIAL_DEMAND_CUSTOM_SQL),
     (o.open_carts, o.OPEN_CARTS_SQL),
-    (o.order_tracking, o.ORDER_TRACKING_SQL),
-    (o.preorder_tracking, o.PREORDER_TRACKING_SQL),
     (o.customer_value, o.CUSTOMER_VALUE_SQL),
 ]
 
