@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from posy.session import ensure_checkpoint_dir, run_folder
 from posy.sources.schema import SHOP_SCHEMAS
@@ -28,14 +29,21 @@ def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(f"{folder}/{table}*.parquet")
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows to ``path`` in their own batch_id partition."""
+def start_stream(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bool, trigger_interval: str) -> StreamingQuery:
+    """Hand each micro-batch of ``df`` to ``handler``; what is there now only, or on and on."""
+    writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
+    return writer.start()
+
+
+def write_batch(df: DataFrame, batch_id: int, path: str, *folders: str) -> None:
+    """Write one micro-batch's rows to ``path`` in their own batch_id partition, below one for each of ``folders``."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*folders, "batch_id").parquet(path))
 
 
-def _written(spark: SparkSession, path: str) -> DataFrame | None:
+def written_rows(spark: SparkSession, path: str) -> DataFrame | None:
     """What micro-batches wrote to ``path``; None before the first one."""
     try:
         return spark.read.parquet(path)
@@ -47,7 +55,7 @@ def _written(spark: SparkSession, path: str) -> DataFrame | None:
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Per key, the row written by the latest micro-batch (empty if nothing was written)."""
-    df = _written(spark, path)
+    df = written_rows(spark, path)
     if df is None:
         return spark.createDataFrame([], schema)
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
@@ -57,7 +65,7 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str)
 
 def all_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every row written by any micro-batch, without the batch_id column."""
-    df = _written(spark, path)
+    df = written_rows(spark, path)
     return spark.createDataFrame([], schema) if df is None else df.drop("batch_id")
 
 

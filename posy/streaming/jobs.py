@@ -5,6 +5,7 @@
 * ``cart_stream``: keep open carts current from the add-to-cart requests.
 * ``revenue_by_month_stream``: keep monthly catalog-product revenue current as
   order lines arrive.
+* ``daily_sales_stream``: keep daily sales current as bills and their lines arrive.
 
 Repeated deliveries are removed with streaming de-duplication on the request or
 line id; that state keeps every id seen (exact, whatever the lateness), which the
@@ -27,7 +28,7 @@ from posy.plans.carts import (CART_ADD_COLUMNS, apply_cart_totals, cart_key_tota
                               open_cart_lines)
 from posy.sources.requests import field, parsed_requests_from_once, quarantined_requests, typed_requests
 from posy.sources.tables import ShopTables
-from posy.streaming.common import all_rows, fresh_run, latest_per_key, table_stream, write_batch
+from posy.streaming.common import all_rows, fresh_run, latest_per_key, start_stream, table_stream, write_batch
 
 
 def _once(df: DataFrame, key: str, event_time: str, dedup_horizon: str | None) -> DataFrame:
@@ -36,13 +37,6 @@ def _once(df: DataFrame, key: str, event_time: str, dedup_horizon: str | None) -
     return df.dropDuplicates([key])
 
 
-def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bool,
-           trigger_interval: str) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
-    return writer.start()
-
-
 # ---------------------------------------------------------------- request intake
 
 PARSED_SCHEMA = "request_id BIGINT, received_at TIMESTAMP_NTZ, route STRING, user_id STRING, is_valid BOOLEAN"
@@ -67,7 +61,7 @@ def start_requests_ingest(spark: SparkSession, source: str, out: str, checkpoint
         write_batch(quarantined_requests(parsed), batch_id, f"{out}/requests/_quarantine")
         parsed.unpersist()
 
-    return _start(requests, handle, checkpoint, "append", available_now, trigger_interval)
+    return start_stream(requests, handle, checkpoint, "append", available_now, trigger_interval)
 
 
 def read_ingested_requests(spark: SparkSession, out: str) -> DataFrame:
@@ -123,7 +117,7 @@ def start_cart_stream(spark: SparkSession, source: str, start_tables, out: str,
                                    cart_lines=cart_lines)
         write_batch(result.summary.select(*CART_ADD_COLUMNS), batch_id, f"{out}/cart_lines")
 
-    return _start(totals, handle, checkpoint, "update", available_now, trigger_interval)
+    return start_stream(totals, handle, checkpoint, "update", available_now, trigger_interval)
 
 
 def read_cart_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -143,6 +137,53 @@ def cart_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_cart_lines(spark, f"{run}/out")
 
 
+# ---------------------------------------------------------------- daily sales
+
+SALES_SCHEMA = "day DATE, orders BIGINT, units BIGINT, revenue DECIMAL(38,2)"
+
+
+def start_daily_sales(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
+                      trigger_interval: str = "1 minute", files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep daily sales current while bills and their lines both arrive in ``source``.
+
+    A line meets its bill whichever comes first and however much later the other does, so the
+    join keeps every bill and line in its state on disk.  Each micro-batch adds what newly met to
+    ``out/orders``, summed per bill in a folder per day, and writes anew to ``out/daily`` only the
+    days it touched.
+    """
+    bills = (table_stream(spark, source, "bill_flower", files_per_batch)
+             .where(F.col("delete_up").isNull() & (F.col("status_send") >= 1))
+             .select(F.col("id_bill_flower").alias("bill"), F.to_date("create_up").alias("day")).dropDuplicates(["bill"]))
+    lines = (table_stream(spark, source, "bill_detail_flower", files_per_batch)
+             .where("delete_up IS NULL AND bill_id_flower IS NOT NULL AND (id_bflower IS NOT NULL OR id_create_bflower IS NOT NULL)")
+             .select("id_detail_flower", "bill_id_flower", "amount", "price").dropDuplicates(["id_detail_flower"]))
+    met = lines.join(bills, F.col("bill_id_flower") == F.col("bill"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        orders = batch.groupBy("day", "bill").agg(F.sum("amount").alias("units"), F.sum(line_value()).alias("revenue")).persist()
+        days = [r.day for r in orders.select("day").distinct().collect()]  # one date for each day of trade
+        write_batch(orders.repartition("day"), batch_id, f"{out}/orders", "day")
+        if days:
+            so_far = spark.read.parquet(f"{out}/orders").where(F.col("day").isin(days))
+            per_order = so_far.groupBy("day", "bill").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+            write_batch(per_order.groupBy("day").agg(F.count("*").alias("orders"), F.sum("units").alias("units"),
+                                                     F.sum("revenue").cast("decimal(38,2)").alias("revenue")), batch_id, f"{out}/daily")
+        orders.unpersist()
+
+    return start_stream(met, handle, checkpoint, "append", available_now, trigger_interval)
+
+
+def read_daily_sales(spark: SparkSession, out: str) -> DataFrame:
+    return latest_per_key(spark, f"{out}/daily", ["day"], SALES_SCHEMA)
+
+
+def daily_sales_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the daily sales stream over the bills and lines in ``tables``; return the daily table."""
+    run = fresh_run(spark, "daily_sales_stream")
+    start_daily_sales(spark, tables, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return read_daily_sales(spark, f"{run}/out")
+
+
 # ---------------------------------------------------------------- monthly revenue
 
 REVENUE_SCHEMA = "month STRING, total_payment DECIMAL(38,2)"
@@ -171,7 +212,7 @@ def start_revenue_by_month(spark: SparkSession, source: str, bills_tables, out:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, f"{out}/revenue")
 
-    return _start(monthly, handle, checkpoint, "update", available_now, trigger_interval)
+    return start_stream(monthly, handle, checkpoint, "update", available_now, trigger_interval)
 
 
 def read_monthly_revenue(spark: SparkSession, out: str) -> DataFrame:
