@@ -68,8 +68,14 @@ MAX_INT = 2**31 - 1
 
 
 def as_int(value: Column) -> Column:
-    """A number as INT; one beyond its range stays at the nearest end instead of failing the job."""
-    return F.greatest(F.lit(-MAX_INT - 1), F.least(F.lit(MAX_INT), value)).cast("int")
+    """A number as INT; null stays null, and one beyond the range stays at the nearest end instead of failing the job."""
+    return F.when(value.isNotNull(), F.greatest(F.lit(-MAX_INT - 1), F.least(F.lit(MAX_INT), value))).cast("int")
+
+
+def is_number(value: Column | str) -> Column:
+    """A JSON field holds a number or numeric text; ``"NaN"``, ``"5d"`` and ``"true"`` are none."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.trim(value).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 
 def whole_number(value: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from posy.plans import (accounts, carts, catalog, change_feed, checkout, deletes, fulfilment, intake, integrity, materials,
                         orders, pricing, replay, reports, staff_edits)
-from posy.streaming import jobs as streams
+from posy.streaming import abandoned, jobs as streams
 
 # Every query of (spark, tables) returning a DataFrame, by name.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -99,6 +99,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "requests_stream_ingest": streams.requests_stream_ingest,
     "cart_stream": streams.cart_stream,
     "revenue_by_month_stream": streams.revenue_by_month_stream,
+    "daily_sales_stream": streams.daily_sales_stream,
+    "abandoned_carts_stream": abandoned.abandoned_carts_stream,
 }
 
 def _cart_adds(spark, tables, keep=None):

@@ -15,22 +15,27 @@ from pyspark.sql import functions as F
 from posy.functions.columns import MAX_INT, as_int, whole_number
 from posy.operators.changes import insert_rows, last_per_key, stable_id, update_by_key
 from posy.operators.lines import distinct_lines
-from posy.sources.requests import (PARSED_REQUESTS_SQL_CTE, also_required, field, parsed_requests,
+from posy.sources.requests import (PARSED_REQUESTS_SQL_CTE, also_required, field, parsed_requests_from_once,
                                    quarantined_requests, valid_requests)
 from posy.sources.tables import ShopTables
 
 CART_ADD_COLUMNS = ["user_id", "id_bflower", "amount", "price", "txt_send_flower", "created_bill"]
 
 
-def parsed_cart_adds(shop_requests: DataFrame) -> DataFrame:
-    """/add_cart requests, once each; an amount that no line can hold makes one invalid."""
-    return also_required(parsed_requests(shop_requests.where(F.col("route") == "/add_cart")),
+def parsed_cart_adds(once: DataFrame) -> DataFrame:
+    """/add_cart requests of a log that holds each once; an amount that no line can hold makes one invalid."""
+    return also_required(parsed_requests_from_once(once.where(F.col("route") == "/add_cart")),
                          F.abs(field("$.amount", "decimal(38,6)")) <= MAX_INT, "amount out of range")
 
 
 def add_cart_requests(shop_requests: DataFrame) -> DataFrame:
     """Valid /add_cart requests, once each, typed: key, amount, price, text, order."""
-    parsed = parsed_cart_adds(shop_requests).where(F.col("is_valid"))
+    return typed_cart_adds(parsed_cart_adds(shop_requests.distinct()))
+
+
+def typed_cart_adds(parsed: DataFrame) -> DataFrame:
+    """The valid ones of ``parsed_cart_adds`` with their fields."""
+    parsed = parsed.where(F.col("is_valid"))
     return parsed.select("request_id", "received_at",
                          field("$.user_id").alias("cart_user"), field("$.id_bflower").alias("id_bflower"),
                          field("$.amount", "decimal(38,6)").alias("amount"),
@@ -149,7 +154,7 @@ def apply_cart_adds(spark: SparkSession, tables, batch: str = "cart", keep=None)
     """Apply every valid add-to-cart request of the log to the open carts."""
     t = ShopTables.of(spark, tables)
     result = apply_cart_totals(t, cart_key_totals(add_cart_requests(t.shop_requests)), batch, keep=keep)
-    return replace(result, quarantine=quarantined_requests(parsed_cart_adds(t.shop_requests)))
+    return replace(result, quarantine=quarantined_requests(parsed_cart_adds(t.shop_requests.distinct())))
 
 
 def cart_add_batch(spark: SparkSession, tables) -> DataFrame:
@@ -184,9 +189,9 @@ def apply_cart_line_updates(spark: SparkSession, tables) -> tuple[DataFrame, Dat
     """
     t = ShopTables.of(spark, tables)
     last = last_per_key(cart_line_edits(t.shop_requests), ["id_detail_flower"], ["received_at", "request_id"])
-    lines = distinct_lines(t.bill_detail_flower, ["bill_id_flower"])
-    changed = (lines.join(last, "id_detail_flower", "inner")
-               .select("id_detail_flower", "bill_id_flower", "amount", "txt_send_flower", "request_id"))
+    # Lines meet the few edited ids first; copies are removed from what is left.
+    changed = (t.bill_detail_flower.select("id_detail_flower", "bill_id_flower").join(last, "id_detail_flower")
+               .select("id_detail_flower", "bill_id_flower", "amount", "txt_send_flower", "request_id").distinct())
     new_lines = update_by_key(t.bill_detail_flower, "id_detail_flower", last, ["amount", "txt_send_flower"])
     return changed, new_lines
 
@@ -196,8 +201,8 @@ def apply_cart_line_deletes(spark: SparkSession, tables) -> tuple[DataFrame, Dat
     t = ShopTables.of(spark, tables)
     ids = dropped_cart_lines(t.shop_requests).select(F.col("line_id").alias("_id")).distinct()
     lines = t.bill_detail_flower
-    removed = (distinct_lines(lines, ["bill_id_flower", "id_bflower", "amount"])
-               .join(ids, F.col("id_detail_flower") == ids["_id"], "left_semi"))
+    removed = (lines.select("id_detail_flower", "bill_id_flower", "id_bflower", "amount")
+               .join(ids, F.col("id_detail_flower") == ids["_id"], "left_semi").distinct())
     remaining = lines.join(ids, lines["id_detail_flower"] == ids["_id"], "left_anti")
     return removed, remaining
 

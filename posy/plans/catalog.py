@@ -15,7 +15,7 @@ against).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.functions.columns import bouquets, visible_product
@@ -56,10 +56,13 @@ def catalog_home(spark: SparkSession, tables) -> DataFrame:
 def catalog_related(spark: SparkSession, tables) -> DataFrame:
     """Related-products strip: ten visible products, first image deleted or not."""
     t = ShopTables.of(spark, tables)
-    return (with_images(t.bunch_flowers.where(visible_product()), t.image_all)
+    ten = t.bunch_flowers.where(visible_product()).select("id_bflower", "name_code", "price").orderBy("id_bflower").limit(10)
+    # Only their own images are summed up.
+    images = t.image_all.join(F.broadcast(ten.select("id_bflower")), "id_bflower", "left_semi")
+    return (with_images(ten, images)
             .select(F.col("id_bflower").alias("id"), F.col("name_code").alias("name"), "price",
                     F.col("any_url").alias("url_image"))
-            .orderBy("id").limit(10))
+            .orderBy("id"))
 
 
 def _by_facet(spark: SparkSession, tables, facet: str) -> DataFrame:
@@ -227,7 +230,7 @@ def product_images(spark: SparkSession, tables) -> DataFrame:
               .select(F.col("id_bflower").alias("_img_product"), "id_image", F.col("url_image").alias("url")))
     pictured = (images.join(products, images["_img_product"] == products["id_bflower"], "inner")
                 .select("id_bflower", "id_image", "url"))
-    bare = (products.join(t.image_all.select(F.col("id_bflower").alias("_any")),
+    bare = (products.join(t.image_all.select(F.col("id_bflower").alias("_any")).distinct(),
                           products["id_bflower"] == F.col("_any"), "left_anti")
             .select("id_bflower", F.lit(None).cast("string").alias("id_image"),
                     F.lit(None).cast("string").alias("url")))
@@ -344,29 +347,44 @@ PAYMENT_METHODS_SQL = "SELECT id, name_bank, image FROM payment WHERE delete_up
 
 
 def facet_options(spark: SparkSession, tables) -> DataFrame:
-    """Facet values in use (type, occasion, style, size) with live and visible product counts.
+    """Facet lists with names: flower types, occasions, styles, sizes and colors, and how many products have each value.
 
-    The facet tables themselves are not exported, so the lists are the values the
-    live catalog carries; storefront filters show those with visible products.
+    One row per entry that isn't deleted, and per value that live products have without one (its name is
+    null).  ``listed`` tells whether the entry may be shown.  A product has the color of its flower.
     """
     t = ShopTables.of(spark, tables)
-    live = t.bunch_flowers.where(F.col("delete_up").isNull())
-    pairs = live.select(
-        F.expr("stack(4, 'type', typef_id, 'occasion', chance_id, 'style', id_style, 'size', scalar_id)"
+    colors = t.flowers.select(F.col("id_flower").alias("_flower"), "color_id")
+    products = t.bunch_flowers.where(F.col("delete_up").isNull())
+    products = products.join(colors, products["id_flower"] == colors["_flower"], "left")
+    used = (products.select(
+        F.expr("stack(5, 'type', typef_id, 'occasion', chance_id, 'style', id_style, 'size', scalar_id, 'color', color_id)"
                " AS (facet, value)"),
         (F.col("status_flowers") == 1).alias("shown"))
-    return (pairs.where(F.col("value").isNotNull())
-            .groupBy("facet", "value")
-            .agg(F.count(F.lit(1)).alias("live_products"),
-                 F.count(F.when(F.col("shown"), F.lit(1))).alias("visible_products")))
+            .where(F.col("value").isNotNull()).groupBy("facet", "value")
+            .agg(F.count(F.lit(1)).alias("live_products"), F.count(F.when(F.col("shown"), F.lit(1))).alias("visible_products")))
+    entries = t.facets.select(F.col("id").alias("value"), F.expr(
+        "stack(5, 'type', type_name, type_status, type_delete_up, 'occasion', chance_name, chance_status, chance_delete_up, "
+        "'style', style_name, style_status, style_delete_up, 'size', scalar_name, scalar_status, scalar_delete_up, "
+        "'color', color_name, 1, color_delete_up) AS (facet, name, status, deleted)")).where("name IS NOT NULL AND deleted IS NULL")
+    return (entries.join(used, ["facet", "value"], "full")
+            .select("facet", "value", "name", F.coalesce(F.col("status") == 1, F.lit(False)).alias("listed"),
+                    F.coalesce("live_products", F.lit(0)).alias("live_products"),
+                    F.coalesce("visible_products", F.lit(0)).alias("visible_products")))
 
 
 FACET_OPTIONS_SQL = """
-WITH live AS (SELECT * FROM bunch_flowers WHERE delete_up IS NULL),
-p AS (SELECT 'type' AS facet, typef_id AS value, status_flowers FROM live
-      UNION ALL SELECT 'occasion', chance_id, status_flowers FROM live
-      UNION ALL SELECT 'style', id_style, status_flowers FROM live
-      UNION ALL SELECT 'size', scalar_id, status_flowers FROM live)
-SELECT facet, value, COUNT(*) AS live_products, COUNT(CASE WHEN status_flowers = 1 THEN 1 END) AS visible_products
-FROM p WHERE value IS NOT NULL GROUP BY facet, value
+WITH p AS (SELECT b.*, f.color_id FROM bunch_flowers b LEFT JOIN flowers f USING (id_flower) WHERE b.delete_up IS NULL),
+used AS (SELECT facet, value, COUNT(*) AS live_products, COUNT(*) FILTER (status_flowers = 1) AS visible_products
+         FROM (SELECT unnest([{'facet': 'type', 'value': typef_id}, {'facet': 'occasion', 'value': chance_id},
+                              {'facet': 'style', 'value': id_style}, {'facet': 'size', 'value': scalar_id},
+                              {'facet': 'color', 'value': color_id}], recursive := true), status_flowers FROM p)
+         WHERE value IS NOT NULL GROUP BY facet, value),
+entries AS (SELECT 'type' AS facet, id AS value, type_name AS name, type_status AS status, type_delete_up AS gone FROM facets
+            UNION ALL SELECT 'occasion', id, chance_name, chance_status, chance_delete_up FROM facets
+            UNION ALL SELECT 'style', id, style_name, style_status, style_delete_up FROM facets
+            UNION ALL SELECT 'size', id, scalar_name, scalar_status, scalar_delete_up FROM facets
+            UNION ALL SELECT 'color', id, color_name, 1, color_delete_up FROM facets)
+SELECT facet, value, name, COALESCE(status = 1, FALSE) AS listed, COALESCE(live_products, 0) AS live_products,
+       COALESCE(visible_products, 0) AS visible_products
+FROM (FROM entries WHERE name IS NOT NULL AND gone IS NULL) FULL JOIN used USING (facet, value)
 """

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.operators.changes import soft_delete
-from posy.operators.lines import distinct_lines
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE, field, parsed_requests
 from posy.sources.schema import DELETED_COL, KEY_COL
 from posy.sources.tables import ShopTables
@@ -43,9 +42,9 @@ def apply_admin_soft_deletes(spark: SparkSession, tables) -> SoftDeleteResult:
         stamps = (parsed.select(field(path).alias(key), "received_at")
                   .groupBy(key).agg(F.max("received_at").alias("stamp")))
         target = t.table(table)
-        rows = distinct_lines(target, [deleted]) if table == "bill_detail_flower" \
-            else target.select(key, deleted)
-        changed = rows.join(stamps, key, "inner")
+        changed = target.select(key, deleted).join(stamps, key)
+        if table == "bill_detail_flower":  # it may hold a row twice
+            changed = changed.distinct()
         summaries.append(changed.select(F.lit(table).alias("table_name"), F.col(key).alias("id"),
                                         F.col("stamp").alias("deleted_at"),
                                         F.col(deleted).isNull().alias("was_live")))
@@ -80,9 +79,8 @@ def apply_soft_delete_cascade(spark: SparkSession, tables, bill_ids: DataFrame |
     keys = (bill_ids if bill_ids is not None else cancelled_live_bills(t)).select("id_bill_flower").distinct()
     ts = F.lit(stamp.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     bills = t.bill_flower.join(keys, "id_bill_flower", "left_semi")
-    lines = (distinct_lines(t.bill_detail_flower.where(F.col("bill_id_flower").isNotNull()),
-                            ["bill_id_flower", "delete_up"])
-             .join(keys.withColumnRenamed("id_bill_flower", "bill_id_flower"), "bill_id_flower", "left_semi"))
+    lines = (t.bill_detail_flower.select("id_detail_flower", "bill_id_flower", "delete_up")
+             .join(keys.withColumnRenamed("id_bill_flower", "bill_id_flower"), "bill_id_flower", "left_semi").distinct())
     summary = (bills.select(F.lit("bill_flower").alias("table_name"), F.col("id_bill_flower").alias("id"),
                             F.col("delete_up").alias("previous_delete_up"))
                .unionByName(lines.select(F.lit("bill_detail_flower").alias("table_name"),

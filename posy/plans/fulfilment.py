@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from posy.operators.changes import last_per_key, update_by_key
 from posy.operators.lines import lines_with_bills
 from posy.operators.running import running
-from posy.functions.columns import as_int, bouquets
+from posy.functions.columns import as_int, bouquets, present
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE, field, parsed_requests
 from posy.sources.tables import ShopTables
 
@@ -39,12 +39,7 @@ def bill_payment_requests(t: ShopTables) -> DataFrame:
     """Valid /update_billPayment requests, typed, with the shop's defaults applied."""
     parsed = (parsed_requests(t.shop_requests.where(F.col("route") == "/update_billPayment"))
               .where(F.col("is_valid")))
-    given = F.expr("variant_get(v, '$.flowerData.total_payment') IS NOT NULL "
-                   "AND NOT is_variant_null(variant_get(v, '$.flowerData.total_payment'))")
-    state_given = F.expr("variant_get(v, '$.flowerData.send_state') IS NOT NULL "
-                         "AND NOT is_variant_null(variant_get(v, '$.flowerData.send_state'))")
-    comment_given = F.expr("variant_get(v, '$.flowerData.comment') IS NOT NULL "
-                           "AND NOT is_variant_null(variant_get(v, '$.flowerData.comment'))")
+    given, state_given, comment_given = (present(field(f"$.flowerData.{name}")) for name in ("total_payment", "send_state", "comment"))
     return parsed.select(
         "request_id", "received_at", field("$.choose", "int").alias("choose"),
         field("$.flowerData.id").alias("id_bill_flower"),
@@ -268,13 +263,12 @@ def stock_tiers_after_fulfilment(spark: SparkSession, tables) -> DataFrame:
 
 UPDATE_BILL_PAYMENT_SQL = "WITH " + PARSED_REQUESTS_SQL_CTE + """,
 u AS (SELECT request_id, received_at, j->'flowerData'->>'id' AS id_bill_flower,
-             CASE WHEN (j->'flowerData'->'total_payment') IS NULL OR json_type(j->'flowerData'->'total_payment') = 'NULL'
+             CASE WHEN COALESCE(j->'flowerData'->>'total_payment', '') = ''
                   THEN CAST(0 AS DECIMAL(18,2)) ELSE TRY_CAST(trim(j->'flowerData'->>'total_payment') AS DECIMAL(18,2)) END
                AS total_payment,
-             CASE WHEN (j->'flowerData'->'send_state') IS NULL OR json_type(j->'flowerData'->'send_state') = 'NULL'
+             CASE WHEN COALESCE(j->'flowerData'->>'send_state', '') = ''
                   THEN 0 ELSE TRY_CAST(trim(j->'flowerData'->>'send_state') AS INTEGER) END AS status_send,
-             CASE WHEN (j->'flowerData'->'comment') IS NULL OR json_type(j->'flowerData'->'comment') = 'NULL'
-                  THEN '' ELSE j->'flowerData'->>'comment' END AS comment
+             COALESCE(j->'flowerData'->>'comment', '') AS comment
       FROM req WHERE route = '/update_billPayment' AND is_valid),
 w AS (SELECT u.*, ROW_NUMBER() OVER (PARTITION BY u.id_bill_flower ORDER BY received_at DESC, request_id DESC) AS rn
       FROM u JOIN bill_flower b ON b.id_bill_flower = u.id_bill_flower AND b.delete_up IS NULL)
@@ -321,7 +315,7 @@ def apply_deplete_stock(spark: SparkSession, tables, accessories: bool = False)
 
 _FULFILMENT_DRAWS_SQL = PARSED_REQUESTS_SQL_CTE + """,
 u AS (SELECT request_id, TRY_CAST(trim(j->>'choose') AS INTEGER) AS choose, j->'flowerData'->>'id' AS bill,
-             CASE WHEN (j->'flowerData'->'send_state') IS NULL OR json_type(j->'flowerData'->'send_state') = 'NULL'
+             CASE WHEN COALESCE(j->'flowerData'->>'send_state', '') = ''
                   THEN 0 ELSE TRY_CAST(trim(j->'flowerData'->>'send_state') AS INTEGER) END AS send_state
       FROM req WHERE route = '/update_billPayment' AND is_valid),
 d AS (SELECT DISTINCT id_detail_flower, bill_id_flower, id_bflower, id_create_bflower FROM bill_detail_flower),

@@ -53,8 +53,8 @@ def _sent_lines(t: ShopTables, kind_col: str | None) -> DataFrame:
     lines = t.bill_detail_flower.where(F.col("delete_up").isNull())
     if kind_col:
         lines = lines.where(F.col(kind_col).isNotNull())
-    return (lines_with_bills(lines, _sent_bills(t), ["id_bflower", "id_create_bflower", "price", "amount"],
-                             ["month"])
+    kinds = [] if kind_col else ["id_bflower", "id_create_bflower"]
+    return (lines_with_bills(lines, _sent_bills(t), [*kinds, "price", "amount"], ["month"])
             .withColumn("value", line_value()))
 
 
@@ -255,11 +255,10 @@ def order_list(spark: SparkSession, tables) -> DataFrame:
     t = ShopTables.of(spark, tables)
     bill_cols = ["status_send", "create_up", "txt_id_order", "url_payment", "total_payment", "comment",
                  "send_flowers_id"]
+    sums = (lines_by_bill(t.bill_detail_flower.where(F.col("id_bflower").isNotNull()), ["price", "amount"])
+            .groupBy("bill_id_flower").agg(F.sum(line_value()).alias("total"), F.sum("amount").cast("bigint").alias("amount")))
     bills = _paid_live_bills(t).select("id_bill_flower", *bill_cols)
-    lines = lines_with_bills(t.bill_detail_flower.where(F.col("id_bflower").isNotNull()), bills,
-                             ["price", "amount"], bill_cols)
-    per_bill = (lines.groupBy("bill_id_flower", *bill_cols)
-                .agg(F.sum(line_value()).alias("total"), F.sum("amount").cast("bigint").alias("amount")))
+    per_bill = sums.join(bills, sums["bill_id_flower"] == bills["id_bill_flower"])
     return (_with_address(per_bill, t, "send_flowers_id", ADDRESS_COLUMNS)
             .select(F.col("bill_id_flower").alias("id"), F.col("status_send").alias("send_state"), "total",
                     "amount", "create_up", "txt_id_order", "url_payment", "total_payment", "comment",

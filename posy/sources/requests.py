@@ -32,7 +32,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from posy.functions.columns import present, strip
+from posy.functions.columns import is_number, present, strip
 
 ROUTES = [
     "/add_cart", "/update_detail_cart", "/del_detail_cart", "/payment_insert_bill",
@@ -54,12 +54,9 @@ def cart_items(path: str = "$.cart") -> Column:
 
 def _route_rules() -> list[tuple[str, Column]]:
     cart = cart_items()
-    amount = field("$.amount", "double")
-    # A boolean would convert to a number.
-    logical = F.coalesce(field("$.amount").isin("true", "false"), F.lit(False))
     return [
         ("/add_cart", present(field("$.id_bflower")) & present(field("$.user_id"))
-         & amount.isNotNull() & (amount != 0) & ~logical),
+         & is_number(field("$.amount")) & (field("$.amount", "double") != 0)),
         ("/update_detail_cart", present(field("$.id"))),
         ("/del_detail_cart", present(field("$.bill_detail_id"))),
         ("/payment_insert_bill", present(field("$.user_id")) & (F.coalesce(F.size(cart), F.lit(0)) > 0)),

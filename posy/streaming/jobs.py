@@ -25,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from posy.functions.columns import line_value, month_of
 from posy.plans.carts import (CART_ADD_COLUMNS, apply_cart_totals, cart_key_totals, open_bill_per_user,
-                              open_cart_lines)
-from posy.sources.requests import field, parsed_requests_from_once, quarantined_requests, typed_requests
+                              open_cart_lines, parsed_cart_adds, typed_cart_adds)
+from posy.sources.requests import parsed_requests_from_once, quarantined_requests, typed_requests
 from posy.sources.tables import ShopTables
 from posy.streaming.common import all_rows, fresh_run, latest_per_key, start_stream, table_stream, write_batch
 
@@ -87,6 +87,20 @@ def cart_start_state(start: ShopTables) -> tuple[DataFrame, DataFrame]:
     return open_bills, open_cart_lines(start, open_bills).persist()
 
 
+def _parsed_adds(spark: SparkSession, source: str, dedup_horizon: str | None, files_per_batch: int | None) -> DataFrame:
+    log = table_stream(spark, source, "shop_requests", files_per_batch).where(F.col("route") == "/add_cart")
+    return parsed_cart_adds(_once(log, "request_id", "received_at", dedup_horizon))
+
+
+def start_cart_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True,
+                          trigger_interval: str = "1 minute", dedup_horizon: str | None = None,
+                          files_per_batch: int | None = None) -> StreamingQuery:
+    """Write add-to-cart requests that ``start_cart_stream`` can't use to ``out/quarantine``, each once with the reason."""
+    unusable = quarantined_requests(_parsed_adds(spark, source, dedup_horizon, files_per_batch))
+    return start_stream(unusable, lambda batch, batch_id: write_batch(batch, batch_id, f"{out}/quarantine"), checkpoint, "append",
+                        available_now, trigger_interval)
+
+
 def start_cart_stream(spark: SparkSession, source: str, start_tables, out: str, checkpoint: str,
                       available_now: bool = True, trigger_interval: str = "1 minute",
                       dedup_horizon: str | None = None,
@@ -102,14 +116,7 @@ def start_cart_stream(spark: SparkSession, source: str, start_tables, out: str,
     them yourself when the stream ends, else they stay cached for the session.
     """
     start = ShopTables.of(spark, start_tables)
-    log = table_stream(spark, source, "shop_requests", files_per_batch).where(F.col("route") == "/add_cart")
-    once = _once(log, "request_id", "received_at", dedup_horizon)
-    parsed = (parsed_requests_from_once(once).where(F.col("is_valid"))
-              .select("request_id", "received_at", field("$.user_id").alias("cart_user"),
-                      field("$.id_bflower").alias("id_bflower"),
-                      field("$.amount", "decimal(38,6)").alias("amount"),
-                      field("$.price", "decimal(18,2)").alias("price"), field("$.txt_send").alias("txt_send")))
-    totals = cart_key_totals(parsed)
+    totals = cart_key_totals(typed_cart_adds(_parsed_adds(spark, source, dedup_horizon, files_per_batch)))
     open_bills, cart_lines = start_state if start_state is not None else cart_start_state(start)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -128,9 +135,11 @@ def cart_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Run the cart stream over the request log in ``tables``; return the final cart lines."""
     run = fresh_run(spark, "cart_stream")
     state = cart_start_state(ShopTables.of(spark, tables))
+    unusable = start_cart_quarantine(spark, tables, f"{run}/out", f"{run}/quarantine_checkpoint")
     try:
         start_cart_stream(spark, tables, tables, f"{run}/out", f"{run}/checkpoint",
                           start_state=state).awaitTermination()
+        unusable.awaitTermination()
     finally:
         for df in state:
             df.unpersist()
