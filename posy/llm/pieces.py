@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,8 +20,8 @@ from sentencepiece import SentencePieceProcessor
 
 from posy.llm.words import in_pieces
 
-#: Words whose ids a worker remembers between batches.
-REMEMBERED = 1_000_000
+#: Words whose ids a task remembers between batches.
+REMEMBERED = 300_000
 #: Stands for a space in the model's pieces.
 MARK = "▁"
 #: A word with all but the first of the spaces before it.
@@ -86,11 +87,6 @@ class Pieces:
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
-@lru_cache(1)
-def _pieces(model: bytes) -> Pieces:
-    return Pieces(model)
-
-
 def read_model(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -104,32 +100,46 @@ def encode_pieces(spark: SparkSession, text: Column, model: bytes) -> Column:
     ``decode_pieces`` gives back the same text.  Null gives null, an empty text no ids.
     """
     shared = spark.sparkContext.broadcast(model)
-    return arrow_udf(lambda texts: in_pieces(_pieces(shared.value).encode, texts), "array<int>")(text)
+
+    def work(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = Pieces(shared.value)  # its memory ends with the task
+        for texts in batches:
+            yield in_pieces(pieces.encode, texts)
+
+    return arrow_udf(work, "array<int>")(text)
 
 
 def decode_pieces(spark: SparkSession, ids: Column, model: bytes) -> Column:
     """The text that was encoded as ``ids``; null for null."""
     shared = spark.sparkContext.broadcast(model)
 
-    def work(lists: pa.Array) -> pa.Array:
-        step = 500
-        parts = [_pieces(shared.value).decode(lists.slice(i, step)) for i in range(0, len(lists), step)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+    def work(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces, step = Pieces(shared.value), 500
+        for lists in batches:
+            parts = [pieces.decode(lists.slice(i, step)) for i in range(0, len(lists), step)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return arrow_udf(work, "string")(ids)
 
 
 def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id, piece_ids, n_pieces, restored`` for every document; ``restored`` tells whether decoding gives its text."""
+    """``doc_id, piece_ids, n_pieces, restored`` for every document; ``restored`` tells whether decoding gives its text.
+
+    A null text has null ids, an empty one no ids; both have no pieces and count as restored.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def work(texts: pa.Array) -> pa.Array:
-        pieces = _pieces(shared.value)
+    def both_ways(pieces: Pieces, texts: pa.Array) -> pa.Array:
         ids = pieces.encode(texts)
         restored = [a == b for i in range(0, len(texts), 500)
                     for a, b in zip(texts.slice(i, 500).to_pylist(), pieces.decode(ids.slice(i, 500)).to_pylist(), strict=True)]
         return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
 
-    both = arrow_udf(lambda texts: in_pieces(work, texts), "piece_ids array<int>, restored boolean")
+    def work(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = Pieces(shared.value)
+        for texts in batches:
+            yield in_pieces(partial(both_ways, pieces), texts)
+
+    both = arrow_udf(work, "piece_ids array<int>, restored boolean")
     return (docs.select("doc_id", both(F.col("text")).alias("s"))
             .select("doc_id", "s.piece_ids", F.coalesce(F.size("s.piece_ids"), F.lit(0)).alias("n_pieces"), "s.restored"))
