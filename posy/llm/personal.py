@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -240,7 +240,7 @@ def _labelled(texts: pa.Array) -> Iterator[tuple[int, str, bytes]]:
 
 
 def labelled_windows(docs: DataFrame, limit: int = EXAMPLES) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs and tags of up to ``limit`` windows, labelled by the patterns; half of them hold a span if there are as many.
+    """Inputs and tags of up to ``limit`` random windows, labelled by the patterns; half of them hold a span if there are as many.
 
     Windows with spans come a second time with the spans spelled otherwise.
     """
@@ -252,9 +252,9 @@ def labelled_windows(docs: DataFrame, limit: int = EXAMPLES) -> tuple[np.ndarray
 
     found = (docs.select(_with_numbers().alias("text")).where("text IS NOT NULL")
              .mapInArrow(work, "spans int, text string, tags binary"))
-    # By hash: the same windows whatever the order of rows.
-    rows = [r for some in ("spans > 0", "spans = 0")
-            for r in found.where(some).orderBy(F.xxhash64("text"), "text", "tags").limit(limit // 2).collect()]
+    held = {r.some: r["count"] for r in found.groupBy((F.col("spans") > 0).alias("some")).count().collect()}
+    share = F.when(F.col("spans") > 0, limit / 2 / held.get(True, 1)).otherwise(limit / 2 / held.get(False, 1))
+    rows = found.where(F.rand(0) < share).limit(limit).collect()
     texts, tags = [r.text for r in rows], [np.frombuffer(r.tags, np.uint8) for r in rows]
     rng = np.random.default_rng(0)
     for r in rows:

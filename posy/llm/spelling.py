@@ -25,7 +25,7 @@ from posy.llm.shared import stored
 
 #: Letters are counted in this many classes (by code point), so that any alphabet fits.
 CLASSES = 32
-#: Words in a cell of the upper tree, words from which that tree is built, and words in a leaf of the tree of a cell.
+#: Words in a cell of the upper tree, words from which that tree is built (about), and words in a leaf of the tree of a cell.
 CELL, SAMPLE, LEAF = 20_000, 100_000, 24
 #: Different words that a task counts before it passes them on.
 COUNTED = 200_000
@@ -158,11 +158,11 @@ def near_pairs(short: Words, long: Words) -> np.ndarray:
 def _upper_trees(words: DataFrame) -> dict[int, tuple[int, Tree]]:
     """Per word length: the number of its first cell, and the tree that deals words into cells.
 
-    Built from ``SAMPLE`` words at most.  The cut depends on the sample, what is found doesn't.
+    Built from about ``SAMPLE`` words, drawn at random.  The cells depend on the draw, what is found doesn't.
     """
-    total = words.count()
-    sample = [r.word for r in words.orderBy(F.xxhash64("word")).limit(SAMPLE).select("word").collect()]
-    per_cell = CELL * min(1.0, SAMPLE / max(total, 1))
+    share = min(1.0, SAMPLE / max(words.count(), 1))
+    sample = [r.word for r in words.where(F.rand(0) < share).collect()]
+    per_cell = CELL * share
     trees, cells = {}, 0
     for length in sorted({len(w) for w in sample}):
         trees[length] = cells, build_tree(_words([w for w in sample if len(w) == length]).counts, per_cell)
@@ -209,7 +209,8 @@ def near_words(words: DataFrame) -> DataFrame:
                               if role == "longer" or asking[i] < roles["held"][j]]
         return pa.table({"a": pa.array([a for a, _ in pairs], pa.string()), "b": pa.array([b for _, b in pairs], pa.string())})
 
-    return (words.mapInArrow(deal, "cell long, role string, word string").groupBy("cell")
+    # A task for each cell, as a search takes much longer than its few bytes suggest.
+    return (words.mapInArrow(deal, "cell long, role string, word string").repartition(first_spare + 1, "cell").groupBy("cell")
             .applyInArrow(search, "a string, b string"))
 
 
