@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posy.plans import (accounts, carts, catalog, change_feed, checkout, deletes, fulfilment, intake, integrity, materials,
-                        orders, pricing, replay, reports, staff_edits)
+from posy.plans import (accounts, carts, catalog, change_feed, checkout, customers, deletes, fulfilment, intake, integrity,
+                        materials, orders, pricing, replay, reports, service, staff_edits)
 from posy.streaming import abandoned, jobs as streams
 
 # Every query of (spark, tables) returning a DataFrame, by name.
@@ -95,6 +95,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stock_allocation": fulfilment.stock_allocation,
     "price_in_force": pricing.price_in_force,
     "staff_change_feed": change_feed.staff_change_feed,
+    "fulfilment_times": service.fulfilment_times,
+    "buyers_by_period": customers.buyers_by_period,
+    "customer_directory": customers.customer_directory,
+    "same_customers": customers.same_customers,
     "replay_requests": replay.replay_requests,
     "requests_stream_ingest": streams.requests_stream_ingest,
     "cart_stream": streams.cart_stream,

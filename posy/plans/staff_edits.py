@@ -103,19 +103,29 @@ def _order_writes(route: str) -> Column:
                      for table, key, columns in ORDER_FORMS[route] for column in columns])
 
 
+def order_forms(t: ShopTables) -> DataFrame:
+    """Each posted order form once, with what it ``writes``, ``is_valid`` and the reason if not."""
+    writes = reduce(lambda rest, route: F.when(F.col("route") == route, _order_writes(route)).otherwise(rest),
+                    ORDER_FORMS, F.lit(None))
+    numbers = F.array(*[F.lit(c) for c in _NUMBERS])
+    return _judged(_readable(t.staff_edits, list(ORDER_FORMS)).withColumn("writes", writes),
+                   ~F.exists("writes", lambda w: w["value"].isNull() & F.array_contains(numbers, w["field"])),
+                   "a number does not fit its column")
+
+
+def order_writes(forms: DataFrame) -> DataFrame:
+    """Every column that valid ``order_forms`` write: request_id, received_at, table_name, id, field, value."""
+    return forms.where("is_valid").select("request_id", "received_at", F.inline("writes")).where("id IS NOT NULL")
+
+
 def apply_order_edits(spark: SparkSession, tables, keep=None) -> StaffEdits:
     """Edits of order lines, bundles, bills and addresses; only live rows change.
 
     ``keep`` (e.g. persist) is applied to the column writes that all outputs are built from.
     """
     t = ShopTables.of(spark, tables)
-    writes = reduce(lambda rest, route: F.when(F.col("route") == route, _order_writes(route)).otherwise(rest),
-                    ORDER_FORMS, F.lit(None))
-    numbers = F.array(*[F.lit(c) for c in _NUMBERS])
-    edits = _judged(_readable(t.staff_edits, list(ORDER_FORMS)).withColumn("writes", writes),
-                    ~F.exists("writes", lambda w: w["value"].isNull() & F.array_contains(numbers, w["field"])),
-                    "a number does not fit its column")
-    each = edits.where("is_valid").select("request_id", "received_at", F.inline("writes")).where("id IS NOT NULL")
+    edits = order_forms(t)
+    each = order_writes(edits)
     last = last_per_key(each, ["table_name", "id", "field"], ["received_at", "request_id"])
     rows = reduce(DataFrame.unionByName, [
         t.table(name).where(F.col(DELETED_COL[name]).isNull())

@@ -84,16 +84,21 @@ def written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder that all executors share; it is removed when the application ends."""
+    ensure_checkpoint_dir(spark)
+    folder = run_folder(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return folder
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder that all executors share, and read back.
 
     For rows that several later steps must see alike, such as those dealt into ranges.  The
     folder is removed when the application ends.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    folder = run_folder(spark, name)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    folder = new_folder(df.sparkSession, name)
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
