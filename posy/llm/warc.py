@@ -1,17 +1,20 @@
 """Web pages in WARC archives: a Spark data source that reads and writes them.
 
-Each record is a gzip member that states its own packed length, so a reader inflates a
-record's headers first and steps over the rest of records it doesn't want.
+Each record that is written is a gzip member that states its own packed length, so a reader
+inflates a record's headers first and steps over the rest of records it doesn't want.  Gzip
+archives of other tools don't say where a record ends: they are inflated from start to end,
+but payloads that aren't wanted are dropped piece by piece.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import json
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,6 +30,8 @@ SCHEMA = ("page_id long, record_type string, url string, payload_bytes long, pay
 SHORTEST_REVISIT = 1000
 FILE_BYTES = 256 << 20
 LISTED = "_committed-"
+#: Start of the gzip extra field that holds a member's packed length.
+_STATED = struct.pack("<H2sH", 8, b"sl", 4)
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -35,7 +40,7 @@ def _member(head: bytes, body: bytes) -> bytes:
     packer = zlib.compressobj(6, zlib.DEFLATED, -15)
     packed = packer.compress(head) + packer.flush(zlib.Z_SYNC_FLUSH) + packer.compress(body) + packer.flush()
     length = 12 + 8 + len(packed) + 8
-    return (struct.pack("<4BI2BH2sHI", 31, 139, 8, 4, 0, 0, 255, 8, b"sl", 4, length) + packed
+    return (struct.pack("<4BI2B", 31, 139, 8, 4, 0, 0, 255) + _STATED + struct.pack("<I", length) + packed
             + struct.pack("<2I", zlib.crc32(body, zlib.crc32(head)), (len(head) + len(body)) & 0xFFFFFFFF))
 
 
@@ -60,6 +65,76 @@ def _page(name: str | None) -> int | None:
     return int(number) if number.lstrip("-").isdigit() else None
 
 
+def _sha1(digest: str | None) -> str | None:
+    """A labelled digest in lower-case hex; null if there is none or it is of another kind."""
+    kind, _, code = (digest or "").partition(":")
+    if kind.lower() != "sha1" or len(code) not in (32, 40):
+        return None
+    return code.lower() if len(code) == 40 else base64.b32decode(code, casefold=True).hex()
+
+
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name."""
+    named = (line.decode(errors="replace").partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in named}
+
+
+def _row(fields: dict[str, str], payload_bytes: int | None) -> dict:
+    return {"page_id": _page(fields.get("warc-record-id")), "record_type": fields.get("warc-type"),
+            "url": fields.get("warc-target-uri"), "payload_bytes": payload_bytes,
+            "payload_digest": _sha1(fields.get("warc-payload-digest")), "refers_to": _page(fields.get("warc-refers-to"))}
+
+
+def _sized_records(f) -> Iterator[tuple[dict, Callable[[], bytes]]]:
+    """Each record's headers, and a function that reads its payload, where members state their length."""
+    at, end = 0, f.size()
+    while at < end:
+        f.seek(at)
+        length = struct.unpack("<I", f.read(20)[16:])[0]
+        packed, unpacker, text = length - 28, zlib.decompressobj(-15), b""
+        while text.count(b"\r\n\r\n") < 2 and packed > 0:
+            part = f.read(min(packed, 1024))
+            packed -= len(part)
+            text += unpacker.decompress(part)
+        head, http, begun = text.split(b"\r\n\r\n", 2)
+        size = int(_fields(http.split(b"\r\n")[1:])["content-length"])
+        yield (_row(_fields(head.split(b"\r\n")[1:]), size),
+               lambda: (begun + unpacker.decompress(f.read(packed)))[:size])
+        at += length
+
+
+def _header_lines(stream, most: int = -1) -> tuple[list[bytes], int]:
+    """Lines up to an empty one, of ``most`` bytes in all, and the bytes read."""
+    lines, n = [], 0
+    while n != most and (line := stream.readline(most - n if most >= 0 else -1)):
+        n += len(line)
+        if not line.strip():
+            break
+        lines.append(line)
+    return lines, n
+
+
+def _other_records(f) -> Iterator[tuple[dict, Callable[[], bytes]]]:
+    """The same for gzip archives of any tool; an HTTP message's payload is what follows its headers."""
+    f.seek(0)
+    with gzip.GzipFile(fileobj=f) as stream:
+        while line := stream.readline():
+            if not line.strip():  # records end with empty lines
+                continue
+            fields = _fields(_header_lines(stream)[0])
+            left, http = int(fields["content-length"]), {}
+            if fields.get("content-type", "").lower().startswith("application/http"):
+                lines, n = _header_lines(stream, left)
+                left, http = left - n, _fields(lines[1:])
+            end = stream.tell() + left
+            size = left
+            if fields.get("warc-type") == "revisit":  # its payload is elsewhere
+                size = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
+            yield _row(fields, size), lambda: stream.read(left)
+            while stream.tell() < end and stream.read(min(end - stream.tell(), 1 << 20)):
+                pass
+
+
 @dataclass
 class Written(WriterCommitMessage):
     files: list[str]
@@ -128,33 +203,11 @@ class Reader(DataSourceReader):
             return
         store, _ = FileSystem.from_uri(self.folder)
         with store.open_input_file(partition.path) as f:
-            at, end = 0, f.size()
-            while at < end:
-                f.seek(at)
-                length = struct.unpack("<I", f.read(20)[16:])[0]
-                row, rest = self._headers(f, length - 28)
+            for row, payload in _sized_records(f) if f.read(16)[10:] == _STATED else _other_records(f):
                 if all(row[name] in values for name, values in self.wanted):
                     if "payload" in self.columns:
-                        row["payload"] = rest() if row["record_type"] == "response" else None
+                        row["payload"] = None if row["record_type"] == "revisit" else payload()
                     yield tuple(row.get(name) for name in self.columns)
-                at += length
-
-    @staticmethod
-    def _headers(f, packed: int):
-        """A record's headers, and a function that reads its payload."""
-        unpacker, text = zlib.decompressobj(-15), b""
-        while text.count(b"\r\n\r\n") < 2 and packed > 0:
-            part = f.read(min(packed, 1024))
-            packed -= len(part)
-            text += unpacker.decompress(part)
-        head, http, begun = text.split(b"\r\n\r\n", 2)
-        fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-        size = int(http.rsplit(b"Content-Length: ", 1)[1])
-        row = {"page_id": _page(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"],
-               "url": fields.get("WARC-Target-URI"), "payload_bytes": size,
-               "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
-               "refers_to": _page(fields.get("WARC-Refers-To"))}
-        return row, lambda: (begun + unpacker.decompress(f.read(packed)))[:size]
 
 
 class WarcSource(DataSource):
@@ -200,7 +253,12 @@ def write_archive(pages: DataFrame, folder: str) -> None:
 
 
 def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The records in ``folder``; without ``payloads`` none is inflated."""
+    """The records in ``folder``; without ``payloads`` none is kept.
+
+    Gzip archives of other tools are read too, with all their record types.  ``page_id`` and
+    ``refers_to`` are null there, as is a digest that isn't stated as SHA-1; a payload is the body of
+    an HTTP message as it was sent, or else the whole block.  A damaged archive fails the job.
+    """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     columns = SCHEMA if payloads else SCHEMA.rpartition(",")[0]

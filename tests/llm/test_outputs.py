@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import itertools
 import os
@@ -111,6 +113,37 @@ def test_archive(spark, scratch):
     assert warc.read_archive(spark, f"{scratch}/none").count() == 0
 
 
+def test_archives_of_other_tools(spark, scratch):
+    """Made-up archives as crawlers write them: one member a record, or one for all, and headers in any case."""
+    def record(kind, block, *more, content="application/http; msgtype=response"):
+        head = [f"WARC-Type: {kind}", f"Content-Type: {content}", f"content-length: {len(block)}", *more]
+        return "\r\n".join(["WARC/1.0", *head, "", ""]).encode() + block + b"\r\n\r\n"
+
+    page = "<p>é</p>\r\n\r\n<p>".encode() * 300_000
+    digest = hashlib.sha1(page).digest()
+    records = [
+        record("warcinfo", b"software: crawler\r\n", content="application/warc-fields"),
+        record("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", "WARC-Target-URI: http://a.example/"),
+        record("response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + page, "warc-target-uri:http://a.example/",
+               f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}", "WARC-Record-ID: <urn:uuid:1>"),
+        record("response", b"HTTP/1.1 204 No Content", "WARC-Payload-Digest: sha256:00"),
+        record("revisit", b"HTTP/1.1 200 OK\r\nContent-Length: 12\r\n\r\n", f"WARC-Payload-Digest: sha1:{digest.hex()}"),
+        record("resource", b"", content="text/plain")]
+    os.mkdir(f"{scratch}/crawl")
+    for name, members in (("each", records), ("whole", [b"".join(records)])):
+        with open(f"{scratch}/crawl/{name}.warc.gz", "wb") as out:
+            out.writelines(gzip.compress(m) for m in members)
+    expected = [("warcinfo", None, 19, None, b"software: crawler\r\n"), ("request", "http://a.example/", 0, None, b""),
+                ("response", "http://a.example/", len(page), digest.hex(), page), ("response", None, 0, None, b""),
+                ("revisit", None, 12, digest.hex(), None), ("resource", None, 0, None, b"")]
+    found = warc.read_archive(spark, f"{scratch}/crawl")
+    columns = ["record_type", "url", "payload_bytes", "payload_digest"]
+    rows = [(*r[:4], None if r.payload is None else bytes(r.payload)) for r in found.select(*columns, "payload").collect()]
+    assert rows == expected * 2
+    headers = warc.read_archive(spark, f"{scratch}/crawl", payloads=False).where("record_type = 'response'")
+    assert [tuple(r) for r in headers.select(*columns).collect()] == [e[:4] for e in expected if e[0] == "response"] * 2
+
+
 def test_language_model_prefers_held_out_text_in_its_own_order(spark):
     random = np.random.default_rng(1)
     nouns, verbs = [f"noun{i}" for i in range(12)], [f"verb{i}" for i in range(12)]
