@@ -42,6 +42,7 @@ class Encoder:
         self.tokenizer.model._resize_cache(0)  # each word comes once, so the model's own cache only costs time
         self.end = np.array([end_id], np.int32).tobytes()
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # words of the time before ``known``; those in use move there
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -51,9 +52,11 @@ class Encoder:
         texts = [text or "" for text in texts.to_pylist()]
         split = [[text] if self._TANGLED.search(text) else text.split(" ") for text in texts]
         words = {word for text in split for word in text[1:]}
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known = {}
-        new = list(words.difference(self.known))
+        if len(self.known) + len(words) > REMEMBERED // 2:
+            self.known, self.before = {}, self.known
+        missing = words.difference(self.known)
+        self.known |= {word: self.before[word] for word in missing.intersection(self.before)}
+        new = list(missing.difference(self.before))
         self.known |= zip(new, self._encode([" " + word for word in new]), strict=True)
         packed = [first + b"".join(map(self.known.__getitem__, text[1:])) + self.end
                   for first, text in zip(self._encode([text[0] for text in split]), split, strict=True)]

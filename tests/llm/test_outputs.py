@@ -74,6 +74,18 @@ def test_words_encode_as_they_do_within_texts():
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_words_in_use_stay_known(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 40)
+    encoder = token_files.Encoder(token_files.read_definition(model("byte_bpe_50k.json")), 2)
+    encoded = []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    texts = [" ".join(["", *PLAIN[:5], *(f"rare{i}x{j}" for j in range(8))]) for i in range(30)]
+    for text in texts:
+        assert encoder.encode(pa.array([text])).to_pylist() == [[*encoder.tokenizer.encode(text).ids, 2]]
+    assert encoded.count(f" {PLAIN[1]}") == 1 and len(encoder.known) + len(encoder.before) <= 40
+
+
 def test_pieces_restore_every_text(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     source = pieces.read_model(model("piece_bpe_32k.model"))
