@@ -1,17 +1,14 @@
 """Chat transcripts for training: every assistant turn is an example of its own.
 
-A conversation is written once, turn by turn.  The example of an assistant turn is the
-text from the conversation's start to the end of that turn, of which only the reply is
-trainable.  Examples therefore share their common prefix by position instead of copying
-it, so a conversation of any length takes room in proportion to its own length.
+The example of an assistant turn is the formatted text from the conversation's start to the
+end of that turn, of which only the reply is trainable.  Each example is written out with
+all turns before it, so that it can be shuffled and read without the others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from posy.llm.running import running_totals
-
 TURN_START, TURN_END, TRAINED_ROLE = "<|im_start|>", "<|im_end|>", "assistant"
 
 
@@ -37,13 +34,13 @@ def _unescape_role(role: Column) -> Column:
 
 
 def chat_examples(turns: DataFrame) -> DataFrame:
-    """Format ``conv_id, turn, role, text`` rows; one row per turn comes back.
+    """Training examples of ``conv_id, turn, role, text`` rows: one for each assistant turn.
 
-    ``segment`` is the formatted turn, at ``segment_start`` of the transcript that starts
-    at ``context_start``.  Rows of assistant turns are the examples: their context is the
-    transcript from ``context_start`` on, and ``loss_start`` to ``loss_end`` (exclusive)
-    is the reply, the only trainable part.  Other rows have null there.  Positions count
-    characters over all transcripts in order.
+    An example is ``context``, the formatted turns before it, followed by ``segment``, its own
+    formatted turn.  ``loss_start`` to ``loss_end`` (exclusive) are the characters of
+    ``segment`` that hold the reply, the only trainable part.  ``turns_before`` counts the turns
+    in the context.  The example with ``is_last`` holds its whole conversation; one that ends
+    with another speaker gets a row for that, with nothing to train on (``loss_start`` is null).
 
     Null roles and texts count as empty, null turns come first, turns with equal numbers
     are ordered by role and text, and repeated rows stay.  Other columns are ignored.
@@ -51,55 +48,60 @@ def chat_examples(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     head = F.concat(F.lit(TURN_START), _escape_role(role), F.lit("\n"))
     rows = turns.select("conv_id", "turn", role.alias("role"), head.alias("head"), escape(text).alias("body"))
-    rows = rows.select("conv_id", "turn", "role", F.concat("head", "body", F.lit(TURN_END + "\n")).alias("segment"),
-                       F.length("head").alias("head_chars"), F.length("body").alias("body_chars"))
-    rows = rows.withColumn("chars", F.length("segment").cast("long"))
-    placed = running_totals(rows, ["conv_id", "turn", "segment"], ["chars"])
-    starts = placed.groupBy(F.col("conv_id").alias("start_of")).agg(F.min("chars_before").alias("context_start"))
-    reply = F.when(F.col("role") == TRAINED_ROLE, F.col("chars_before") + F.col("head_chars"))
-    return (placed.join(starts, F.col("conv_id").eqNullSafe(F.col("start_of")))
-            .select("conv_id", "turn", "segment", F.col("chars_before").alias("segment_start"), "context_start",
-                    reply.alias("loss_start"), (reply + F.col("body_chars")).alias("loss_end")))
+    said = F.struct("turn", F.concat("head", "body", F.lit(TURN_END + "\n")).alias("segment"),
+                    (F.col("role") == TRAINED_ROLE).alias("trained"), F.length("head").alias("loss_start"),
+                    (F.length("head") + F.length("body")).alias("loss_end"))
+    conversations = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("said"))
+    each = conversations.select("conv_id", F.col("said.segment").alias("segments"),
+                                F.posexplode("said").alias("turns_before", "own"))
+    is_last = F.col("turns_before") == F.size("segments") - 1
+    return (each.where(F.col("own.trained") | is_last)
+            .select("conv_id", "own.turn", "turns_before", is_last.alias("is_last"),
+                    F.array_join(F.slice("segments", F.lit(1), F.col("turns_before")), "").alias("context"), "own.segment",
+                    *[F.when(F.col("own.trained"), F.col(f"own.{c}")).alias(c) for c in ("loss_start", "loss_end")]))
+
+
+def _reply() -> Column:
+    return F.expr("substring(segment, loss_start + 1, loss_end - loss_start)")
 
 
-def example_texts(formatted: DataFrame, examples: DataFrame) -> DataFrame:
-    """Spell out chosen ``examples`` (rows of ``formatted``): ``conv_id, turn, context, reply``.
+def example_texts(examples: DataFrame, chosen: DataFrame) -> DataFrame:
+    """What to show and what to train on, for the examples whose ``conv_id, turn`` are in ``chosen``.
 
-    This copies the shared prefix for each example, so it suits a batch about to be trained on.
+    ``context`` goes up to where the ``reply`` starts; both are as formatted.
     """
-    wanted = examples.where("loss_start IS NOT NULL").select(
-        F.col("context_start").alias("_from"), F.col("segment_start").alias("_at"), "turn", "conv_id",
-        F.expr("substring(segment, 1, int(loss_start - segment_start))").alias("_head"),
-        F.expr("substring(segment, int(loss_start - segment_start) + 1, int(loss_end - loss_start))").alias("reply"))
-    earlier = formatted.select(F.col("context_start").alias("_from"), "segment_start", "segment")
-    joined = wanted.join(earlier, (wanted["_from"] == earlier["_from"]) & (F.col("segment_start") < F.col("_at")), "left")
-    before = F.array_sort(F.collect_list(F.when(F.col("segment").isNotNull(), F.struct("segment_start", "segment"))))
-    return (joined.groupBy("conv_id", "turn", "_at", "_head", "reply").agg(before.alias("before"))
-            .select("conv_id", "turn", F.concat(F.array_join("before.segment", ""), F.col("_head")).alias("context"),
-                    "reply"))
-
-
-def read_turns(formatted: DataFrame) -> DataFrame:
-    """Parse formatted turns back: ``conv_id, segment_start, role, text, trained`` (the unescaped reply or null)."""
-    role = F.regexp_extract("segment", r"^<\|im_start\|>([^\n]*)\n", 1)
-    frame = len(TURN_START) + 1
-    body = F.expr(f"substring(segment, length(coded) + {frame + 1}, "
-                  f"length(segment) - length(coded) - {frame + len(TURN_END) + 1})")
-    trained = F.expr("substring(segment, int(loss_start - segment_start) + 1, int(loss_end - loss_start))")
-    return (formatted.withColumn("coded", role)
-            .select("conv_id", "segment_start", F.length("segment").alias("segment_chars"),
-                    _unescape_role(F.col("coded")).alias("role"), unescape(body).alias("text"),
-                    unescape(trained).alias("trained")))
-
-
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Per conversation, read from its formatted turns: turn count, sizes and digests of all and of trained text."""
-    in_order = F.array_sort(F.collect_list(F.struct("segment_start", "role", "text", "trained")))
-    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    trained = F.array_join(F.col("turns.trained"), "")
-    return (read_turns(formatted).groupBy("conv_id")
-            .agg(in_order.alias("turns"), F.sum("segment_chars").alias("formatted_chars"))
-            .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
-                    F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
-                    F.length(trained).cast("long").alias("loss_chars"), F.sha2(trained, 256).alias("loss_sha256"),
-                    F.col("formatted_chars")))
+    keys = chosen.select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"))
+    return (examples.where("loss_start IS NOT NULL")
+            .join(keys, F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("turn").eqNullSafe(F.col("_turn")), "left_semi")
+            .select("conv_id", "turn", F.concat("context", F.expr("substring(segment, 1, loss_start)")).alias("context"),
+                    _reply().alias("reply")))
+
+
+def read_turns(formatted: Column) -> Column:
+    """Parse formatted turns back: an array of ``role, text``."""
+    def parse(turn: Column) -> Column:
+        coded = F.substring_index(turn, "\n", 1)
+        body = F.substring(turn, F.length(coded) + 2, F.length(turn))
+        return F.struct(_unescape_role(F.substring(coded, F.lit(len(TURN_START) + 1), F.length(coded))).alias("role"),
+                        unescape(body).alias("text"))
+
+    # Every turn closes with the mark, so nothing follows the last one.
+    segments = F.split(formatted, r"<\|im_end\|>\n")
+    return F.transform(F.slice(segments, F.lit(1), F.size(segments) - 1), parse)
+
+
+def conversation_digests(examples: DataFrame) -> DataFrame:
+    """Per conversation, read from its examples: turn count, sizes and digests of all and of trained text."""
+    whole = F.when(F.col("is_last"), F.concat("context", "segment"))
+    parsed = examples.select("conv_id", "turns_before", whole.alias("whole"), unescape(_reply()).alias("reply"))
+    parsed = parsed.withColumn("turns", read_turns(F.col("whole")))
+    spoken = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    parts = parsed.select("conv_id", "turns_before", "reply", F.length("whole").cast("long").alias("formatted_chars"),
+                          F.when(F.col("whole").isNotNull(), F.size("turns")).cast("long").alias("n_turns"),
+                          F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"))
+    replies = F.sort_array(F.collect_list(F.struct("turns_before", "reply")))
+    trained = F.array_join(F.col("replies.reply"), "")
+    return (parts.groupBy("conv_id")
+            .agg(replies.alias("replies"), *[F.max(c).alias(c) for c in ("n_turns", "turns_sha256", "formatted_chars")])
+            .select("conv_id", "n_turns", "turns_sha256", F.length(trained).cast("long").alias("loss_chars"),
+                    F.sha2(trained, 256).alias("loss_sha256"), "formatted_chars"))

@@ -28,12 +28,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once to a folder all executors share and read it back.
 
     This cuts lineage, survives lost executors and keeps an expensive scan from running
-    again for each use.
+    again for each use.  ``options`` are those of Spark's parquet writer.
     """
     folder = new_folder(df.sparkSession, name)
-    df.write.mode("append").parquet(folder)
+    df.write.mode("append").options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -55,6 +55,18 @@ def test_each_reply_has_all_turns_before_it_as_context(spark):
     assert found[5].context.count("<|im_end|>") == 5 and found[5].reply == "é\n"
 
 
+def test_examples_are_written_with_all_turns_before_them(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(7, i, "assistant" if i % 2 else "user", f"says {i}") for i in range(7)],
+                                  "conv_id long, turn long, role string, text string")
+    found = {r.turn: r for r in chat.chat_examples(turns).collect()}
+    formatted = [f"<|im_start|>{'assistant' if i % 2 else 'user'}\nsays {i}<|im_end|>\n" for i in range(7)]
+    assert set(found) == {1, 3, 5, 6}
+    for turn, r in found.items():
+        assert (r.context, r.segment) == ("".join(formatted[:turn]), formatted[turn])
+        assert (r.loss_start is None) if turn == 6 else r.segment[r.loss_start:r.loss_end] == f"says {turn}"
+
+
 def test_token_files(spark, scratch):
     docs = odd_documents(spark).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     token_files.write_token_files(docs, f"{scratch}/ids", token_files.read_definition(model("byte_bpe_50k.json")), 2)
