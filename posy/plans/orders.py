@@ -304,29 +304,34 @@ def preorder_list(spark: SparkSession, tables) -> DataFrame:
                        "province", "zip_code", "code_send", "date_send")
 
 
-def _product_lines_with_recipe(t: ShopTables) -> DataFrame:
-    """Live product lines (each once) with product name, first live image and material names.
+def _live_product_lines(t: ShopTables) -> DataFrame:
+    return t.bill_detail_flower.where(F.col("id_bflower").isNotNull() & F.col("delete_up").isNull())
+
+
+def _with_product_and_recipe(lines: DataFrame, t: ShopTables) -> DataFrame:
+    """``lines`` with their product's name, first live image and material names.
 
     A line whose product has image rows but none live is dropped; a line whose
     product is missing keeps null product columns.
+
+    Products are hashed and lines stream past them: one product can hold a tenth of all
+    lines, which a merge join would sort in one task.
     """
-    lines = distinct_lines(
-        t.bill_detail_flower.where(F.col("id_bflower").isNotNull() & F.col("delete_up").isNull()),
-        ["bill_id_flower", "id_bflower", "txt_send_flower", "price", "amount"])
     products = with_images(
         t.bunch_flowers.select(F.col("id_bflower").alias("_p"), "name_code", "id_flower", "paper_id",
                                "paper_m_id", "acc_id"), t.image_all, key="_p")
     products = with_material_names(products, t).select(
         "_p", "name_code", "n_any", "n_live", F.col("live_url").alias("url_image"),
         "name_paper", "name_pm", "name", "name_acc")
-    return (lines.join(products, lines["id_bflower"] == products["_p"], "left")
+    return (lines.join(products.hint("shuffle_hash"), lines["id_bflower"] == products["_p"], "left")
             .where(keeps_after_image_filter()))
 
 
 def bill_lines_all(spark: SparkSession, tables) -> DataFrame:
     """Every live product line of every bill with first image and recipe material names."""
     t = ShopTables.of(spark, tables)
-    return _product_lines_with_recipe(t).select(
+    lines = distinct_lines(_live_product_lines(t), ["bill_id_flower", "id_bflower", "txt_send_flower", "price", "amount"])
+    return _with_product_and_recipe(lines, t).select(
         F.col("id_detail_flower").alias("id"), "bill_id_flower", "name_code", "txt_send_flower", "id_bflower",
         "url_image", "price", "amount", "name_paper", "name_pm", "name", "name_acc")
 
@@ -362,12 +367,16 @@ def bill_lines(spark: SparkSession, tables) -> DataFrame:
     url over the group's products.
     """
     t = ShopTables.of(spark, tables)
-    rows = _product_lines_with_recipe(t)
+    # One line per bill and product first, so that copies and lines without a bill are few before they meet by name.
+    lines = (_live_product_lines(t).groupBy("bill_id_flower", "id_bflower")
+             .agg(F.min(F.struct("id_detail_flower", "txt_send_flower", "price", "amount")).alias("line"))
+             .select("bill_id_flower", "id_bflower", "line.*"))
     pick = F.struct("id_detail_flower", "txt_send_flower", "id_bflower", "price", "amount", "name_paper",
                     "name_pm", "name", "name_acc")
-    grouped = (rows.groupBy("bill_id_flower", "name_code")
-               .agg(F.min_by(pick, F.col("id_detail_flower")).alias("first"),
-                    F.min("url_image").alias("url_image")))
+    # Dealt by bill before grouping: a popular product's lines would otherwise be sorted in the task that named them.
+    grouped = (_with_product_and_recipe(lines, t).repartition("bill_id_flower", "name_code")
+               .groupBy("bill_id_flower", "name_code")
+               .agg(F.min(pick).alias("first"), F.min("url_image").alias("url_image")))
     return grouped.select(
         "bill_id_flower", "name_code", F.col("first.id_detail_flower").alias("id"), "first.txt_send_flower",
         "first.id_bflower", "url_image", "first.price", "first.amount", "first.name_paper", "first.name_pm",

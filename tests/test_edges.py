@@ -184,3 +184,18 @@ def test_every_query_runs_on_empty_tables(spark, name):
     if name in {"catalog_count", "best_seller_row_count", "revenue_total_custom", "revenue_total_products",
                 "preorder_kpis", "order_kpis"} or name.startswith("stock_tiers"):
         assert len(rows) >= 1
+
+
+@pytest.mark.parametrize("query", [orders.bill_lines, orders.bill_lines_all])
+def test_lines_of_a_popular_product_are_not_sorted_to_find_it(spark, query):
+    lines = [{"id_detail_flower": f"l{i:03}", "bill_id_flower": f"b{i % 50}" if i % 3 else None, "id_bflower": "p1",
+              "amount": i} for i in range(300)]
+    t = ShopTables.from_rows(spark, {"bill_detail_flower": lines + lines[:20], "bunch_flowers": [product("p1", "Rose")]})
+    found = query(spark, t)
+    joins = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [id_bflower" in x]
+    assert joins and all("ShuffledHashJoin" in x for x in joins)
+    first = {}
+    for x in lines:
+        first.setdefault(x["bill_id_flower"] if query is orders.bill_lines else x["id_detail_flower"], x)
+    assert sorted((r.id, r.amount, r.name_code) for r in found.collect()) == sorted(
+        (x["id_detail_flower"], x["amount"], "Rose") for x in first.values())
