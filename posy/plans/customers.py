@@ -93,7 +93,7 @@ def same_people(accounts: DataFrame) -> DataFrame:
     return people.join(sizes, "least").select(F.col("node").alias("id_uc"), F.col("least").alias("person"), "accounts")
 
 
-def same_customers(spark: SparkSession, tables) -> DataFrame:
+def linked_accounts(spark: SparkSession, tables) -> DataFrame:
     """Live accounts that belong to one person."""
     return same_people(ShopTables.of(spark, tables).user_customers.where(live("user_customers")))
 
