@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posy.functions.columns import whole_number
-from posy.operators.changes import insert_rows, stable_id
+from posy.operators.changes import conform, insert_rows, stable_id
 from posy.plans.intake import cart_total, payable_checkouts, rejected_checkouts
 from posy.sources.requests import PARSED_REQUESTS_SQL_CTE
 from posy.sources.tables import ShopTables
@@ -61,13 +61,20 @@ def _bill_rows(reqs: DataFrame) -> DataFrame:
 
 @dataclass
 class CheckoutResult:
+    """New table versions; lines that were there before (``old_lines``) and created ones (``new_lines``) also apart."""
+
     summary: DataFrame
     send_flowers: DataFrame
     bill_flower: DataFrame
-    bill_detail_flower: DataFrame
+    old_lines: DataFrame
+    new_lines: DataFrame
     detail_flowers: DataFrame | None = None
     quarantine: DataFrame | None = None
 
+    @property
+    def bill_detail_flower(self) -> DataFrame:
+        return self.old_lines.unionByName(self.new_lines)
+
 
 def _moves(reqs: DataFrame) -> DataFrame:
     """Cart lines that checkouts name, each with the request that takes it along."""
@@ -107,7 +114,7 @@ def apply_checkout_products(spark: SparkSession, tables, keep=None) -> CheckoutR
         _item("$.id_product").alias("id_bflower"), whole_number(_item("$.amount")).alias("amount"),
         _item("$.price", "decimal(18,2)").alias("price"), _item("$.txt_send").alias("txt_send_flower")))
     # A line moved by several requests goes to the bill of the latest one.
-    move_to = (moved.groupBy("line_id").agg(F.max_by("request_id", F.struct("received_at", "request_id"))
+    move_to = (moves.groupBy("line_id").agg(F.max_by("request_id", F.struct("received_at", "request_id"))
                                        .alias("request_id"))
                .select(F.col("line_id").alias("_moved"),
                        stable_id(F.lit("bill"), "request_id").alias("_new_bill")))
@@ -119,7 +126,8 @@ def apply_checkout_products(spark: SparkSession, tables, keep=None) -> CheckoutR
         summary=summary,
         send_flowers=insert_rows(t.send_flowers, _address_rows(reqs)),
         bill_flower=insert_rows(t.bill_flower, _bill_rows(reqs)),
-        bill_detail_flower=insert_rows(rewired, new_lines),
+        old_lines=rewired,
+        new_lines=conform(new_lines, t.bill_detail_flower),
         quarantine=rejected_checkouts(t, "/payment_insert_bill"))
 
 
@@ -153,7 +161,8 @@ def apply_checkout_custom(spark: SparkSession, tables, keep=None) -> CheckoutRes
         summary=summary,
         send_flowers=insert_rows(t.send_flowers, _address_rows(reqs)),
         bill_flower=insert_rows(t.bill_flower, _bill_rows(reqs)),
-        bill_detail_flower=insert_rows(t.bill_detail_flower, lines),
+        old_lines=t.bill_detail_flower,
+        new_lines=conform(lines, t.bill_detail_flower),
         detail_flowers=insert_rows(t.detail_flowers, bundles),
         quarantine=rejected_checkouts(t, "/payment_insert_preorderbill"))
 

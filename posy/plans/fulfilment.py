@@ -54,11 +54,11 @@ def apply_bill_payments(spark: SparkSession, tables) -> tuple[DataFrame, DataFra
     t = ShopTables.of(spark, tables)
     reqs = bill_payment_requests(t).select("id_bill_flower", "request_id", "received_at", "total_payment",
                                            "status_send", "comment")
-    live = t.bill_flower.where(F.col("delete_up").isNull()).select(F.col("id_bill_flower").alias("_b"))
-    reqs = reqs.join(live, reqs["id_bill_flower"] == live["_b"], "left_semi")
     last = last_per_key(reqs, ["id_bill_flower"], ["received_at", "request_id"])
-    changed = last.select("id_bill_flower", "total_payment", "status_send", "comment", "request_id")
-    new_bills = update_by_key(t.bill_flower, "id_bill_flower", changed, ["total_payment", "status_send", "comment"],
+    live = t.bill_flower.where(F.col("delete_up").isNull()).select(F.col("id_bill_flower").alias("_b"))
+    changed = (last.join(live, last["id_bill_flower"] == live["_b"], "left_semi")
+               .select("id_bill_flower", "total_payment", "status_send", "comment", "request_id"))
+    new_bills = update_by_key(t.bill_flower, "id_bill_flower", last, ["total_payment", "status_send", "comment"],
                               live_col="delete_up")
     return changed, new_bills
 
