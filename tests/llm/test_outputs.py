@@ -86,6 +86,37 @@ def test_words_encode_as_they_do_within_texts():
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_common_characters_are_cut_as_the_tokenizer_cuts_them():
+    encoder = token_files.Encoder(token_files.read_definition(model("byte_bpe_50k.json")), 2)
+    characters = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    texts = [f"{c} a{c}1{c}{c}'s b{c}'{c} {c}\n{c}" for c in characters]
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(pa.array(texts)).to_pylist() == [[*e.ids, 2] for e in expected]
+    assert sum(map(encoder._is_common, characters)) > 30_000
+
+
+def test_few_calls_of_the_tokenizer_encode_many_words(monkeypatch):
+    encoder = token_files.Encoder(token_files.read_definition(model("byte_bpe_50k.json")), 2)
+    # Made-up text with a control string.
+    text = " ".join([*(f"word{i},\nnext" for i in range(3000)), "", "it's<|endoftext|>", "\U0001f600x² ½", "end"])
+    expected = [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2]]
+    calls = []
+
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    for name, value in vars(encoder).copy().items():
+        if isinstance(value, Tokenizer):
+            monkeypatch.setattr(encoder, name, Counted(value))
+    assert encoder.encode(pa.array([text])).to_pylist() == expected
+    assert len(calls) < 100
+
+
 def test_words_in_use_stay_known(monkeypatch):
     monkeypatch.setattr(token_files, "REMEMBERED", 40)
     encoder = token_files.Encoder(token_files.read_definition(model("byte_bpe_50k.json")), 2)
